@@ -10,8 +10,16 @@ session's ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from .operators import delays, monitoring, quality, reports
+from pyspark.sql import functions as F
+
+from .functions.ids import POSITION_BITS
+from .operators import cleaning, delays, monitoring, quality, reports
+from .plans import exports, ingest
+from .plans import ledger as ledger_plan
+from .plans.store import TableStore
+from .schemas import POLL_KEY, RAIL_SOURCE, TABLES, TRAIN_FIELDS, TRIP_SOURCE, UPDATE_FIELDS
+from .session import new_run_dir
+from .sources import gtfs_realtime, landing, rail_xml
 from .tables import read_table
 
 AS_OF_CONF = "feedwatch.as_of"
@@ -216,3 +224,226 @@ check_missing_train_longitude = _rail_check(quality.check_missing_train_longitud
 check_train_status = _rail_check(quality.check_train_status)
 check_missing_trip_fields = _trip_check(quality.check_missing_trip_fields)
 check_duplicate_trip_stop_time = _trip_check(quality.check_duplicate_trip_stop_time)
+
+
+# Jobs over the landed poll files.  Writing jobs put their tables, archives and
+# exports in a fresh folder under the session's shared folder.
+
+
+def _listing(spark, tables_dir):
+    return _t(spark, tables_dir, "landed_files")
+
+
+def _files(spark, tables_dir, source):
+    return landing.feed_payloads(landing.scan_landed_files(_listing(spark, tables_dir)), source)
+
+
+def scan_landed_files(spark, tables_dir):
+    return landing.scan_landed_files(_listing(spark, tables_dir))
+
+
+def decode_rail_xml(spark, tables_dir):
+    return rail_xml.decode_rail_xml(_files(spark, tables_dir, RAIL_SOURCE))
+
+
+def _decoded_trip_files(spark, tables_dir):
+    return gtfs_realtime.decode_gtfs_payloads(_files(spark, tables_dir, TRIP_SOURCE))
+
+
+def decode_trip_updates(spark, tables_dir):
+    rows = gtfs_realtime.trip_update_rows(_decoded_trip_files(spark, tables_dir))
+    return rows.select("raw_file_path", "batch_time", "entity_position", "update_position",
+                       *UPDATE_FIELDS)
+
+
+VEHICLE_COLUMNS = ["entity_id", "trip_id", "route_id", "vehicle_id", "latitude", "longitude",
+                   "timestamp_utc"]
+
+
+def decode_vehicle_positions(spark, tables_dir):
+    rows = gtfs_realtime.vehicle_rows(_decoded_trip_files(spark, tables_dir))
+    return rows.select("raw_file_path", "batch_time", "entity_position", *VEHICLE_COLUMNS)
+
+
+def feed_header_summary(spark, tables_dir):
+    return gtfs_realtime.feed_header_rows(_decoded_trip_files(spark, tables_dir))
+
+
+def standardise_train_fields(spark, tables_dir):
+    recs = decode_rail_xml(spark, tables_dir)
+    return cleaning.standardise_train_fields(recs).select("raw_file_path", "position", "fields")
+
+
+def conform_train_columns(spark, tables_dir):
+    return cleaning.conform_train_columns(standardise_train_fields(spark, tables_dir))
+
+
+def coerce_train_coordinates(spark, tables_dir):
+    return cleaning.coerce_train_coordinates(conform_train_columns(spark, tables_dir))
+
+
+def stamp_batch_rows(spark, tables_dir):
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), persist=False)
+    ledger = ledger_plan.assign_ledger(decoded.outcomes())
+    typed = cleaning.store_train_coordinates(ingest.rail_text_rows(decoded))
+    stamped = cleaning.stamp_batch_rows(typed, ledger)
+    return stamped.select("batch_id", "batch_time", "position", "train_status", "train_latitude",
+                          "train_longitude", "train_code", "train_date", "public_message",
+                          "direction")
+
+
+def _raw_rail(spark, tables_dir):
+    """Readable rail polls (one per batch_time) and their standardised raw records."""
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (RAIL_SOURCE,), persist=False)
+    polls = decoded.rail.filter(F.col("error").isNull()).select("batch_time")
+    return polls, ingest.rail_raw_records(decoded)
+
+
+def raw_train_quality_suite(spark, tables_dir):
+    return quality.raw_train_quality_suite(*_raw_rail(spark, tables_dir))
+
+
+def check_required_train_fields(spark, tables_dir):
+    return quality.check_required_train_fields(*_raw_rail(spark, tables_dir))
+
+
+def check_raw_train_coordinates(spark, tables_dir):
+    return quality.check_raw_train_coordinates(*_raw_rail(spark, tables_dir))
+
+
+def validate_rail_polls(spark, tables_dir):
+    """Dry run: check log of readable rail polls; CSVs and an error report, no tables."""
+    root = new_run_dir(spark, "validate")
+    return ingest.validate_polls(spark, _listing(spark, tables_dir), root)
+
+
+def assign_batch_ledger(spark, tables_dir):
+    """A fresh ledger for the landed polls, written to a new store and read back."""
+    root = new_run_dir(spark, "ledger")
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), persist=False)
+    ledger = ledger_plan.assign_ledger(decoded.outcomes(),
+                                       archive_root=ingest.IngestLayout(root).archive)
+    store = TableStore(spark, ingest.IngestLayout(root).tables).declare()
+    store.write("batches", ledger.withColumn("created_at", F.localtimestamp()), "batch")
+    return store.read("batches").select(*ledger_plan.LEDGER_COLUMNS)
+
+
+def record_failed_polls(spark, tables_dir):
+    """Failed polls as ledger rows; their raw files are kept in a quarantine archive."""
+    root = new_run_dir(spark, "failed")
+    listing = _listing(spark, tables_dir)
+    decoded = ledger_plan.DecodedPolls(listing, persist=False)
+    failed = ledger_plan.failed_polls(decoded.outcomes())
+    quarantined = listing.join(
+        decoded.outcomes().filter(F.col("status") == "failed")
+        .select(F.col("landed_path").alias("path")), "path", "left_semi")
+    exports.archive_payloads(spark, quarantined, f"{root}/quarantine")
+    return failed
+
+
+def append_new_polls(spark, tables_dir):
+    """Merge landed polls into a copy of the stored ledger; return the appended ledger rows."""
+    root = new_run_dir(spark, "append")
+    store = TableStore(spark, ingest.IngestLayout(root).tables).declare()
+    store.write("batches", _t(spark, tables_dir, "batches"), "existing")
+    result = ingest.ingest_polls(spark, _listing(spark, tables_dir), root, run_id="landed")
+    return (result.store.read("batches", with_run=True).filter(F.col("run_id") == "landed")
+            .select(*POLL_KEY, "status", "record_count", "batch_id"))
+
+
+def append_fact_tables(spark, tables_dir):
+    """Append the stored tables into an empty six-table store and summarise what reads back."""
+    root = new_run_dir(spark, "store")
+    store = TableStore(spark, root).declare()
+    store.append("batches", _t(spark, tables_dir, "batches"), "load")
+    for name in ("trains", "updates", "checks"):
+        rows = _t(spark, tables_dir, name)
+        store.append(name, rows.drop(store.id_column(name), "created_at"), "load")
+    summaries = []
+    for name in TABLES:
+        id_col = store.id_column(name)
+        summaries.append(store.read(name).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct(id_col).alias("distinct_ids"),
+            F.count_if(F.col(id_col).isNull()).alias("null_ids"))
+            .select(F.lit(name).alias("table_name"), "row_count", "distinct_ids", "null_ids"))
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def archive_raw_payloads(spark, tables_dir):
+    root = new_run_dir(spark, "archive")
+    archive = exports.archive_payloads(spark, _listing(spark, tables_dir), root)
+    return exports.archive_summary(archive)
+
+
+def export_records_csv(spark, tables_dir):
+    """Per-poll CSVs of rail records (raw text) and trip rows; rail files read back."""
+    root = new_run_dir(spark, "records")
+    return ingest.export_records(spark, _listing(spark, tables_dir), root)
+
+
+def export_quality_csv(spark, tables_dir):
+    root = new_run_dir(spark, "checks-csv")
+    checks = _t(spark, tables_dir, "checks")
+    exports.export_csv(checks.withColumn("batch", F.col("batch_id")), "batch",
+                       ingest.CHECK_CSV_COLUMNS, "check_id", root)
+    back = exports.read_csv_export(spark, root, ingest.CHECK_CSV_DDL, "batch")
+    return back.select(*ingest.CHECK_CSV_COLUMNS)
+
+
+def _ingest(spark, tables_dir, feeds, label):
+    root = new_run_dir(spark, label)
+    return ingest.ingest_polls(spark, _listing(spark, tables_dir), root, feeds=feeds,
+                               keep_decoded=True)
+
+
+def ingest_rail_polls(spark, tables_dir):
+    """Rail polls into ledger, train snapshots and checks; the stored snapshots read back."""
+    result = _ingest(spark, tables_dir, (RAIL_SOURCE,), "rail")
+    trains = result.store.read("trains")
+    position = (F.col("snapshot_id").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))).cast("int")
+    return trains.select("batch_time", position.alias("position"), *TRAIN_FIELDS)
+
+
+def ingest_trip_polls(spark, tables_dir):
+    """Trip polls into ledger, stop-time updates and checks; the stored rows with positions."""
+    result = _ingest(spark, tables_dir, (TRIP_SOURCE,), "trips")
+    rows = ingest.update_rows(result.decoded, result.ledger, F.localtimestamp())
+    stored = result.store.read("updates").select("trip_update_id")
+    return (rows.join(stored, "trip_update_id", "left_semi")
+            .select("batch_time", "entity_position", "update_position", *UPDATE_FIELDS))
+
+
+def ingest_vehicle_positions(spark, tables_dir):
+    """Vehicle positions into the vehicles table; rows returned with exact float coordinates."""
+    result = _ingest(spark, tables_dir, (TRIP_SOURCE,), "vehicles")
+    rows = ingest.vehicle_position_rows(result.decoded, result.ledger, F.localtimestamp())
+    stored = result.store.read("vehicles").select("vehicle_position_id")
+    return (rows.join(stored, "vehicle_position_id", "left_semi")
+            .select("batch_time", "entity_position", "entity_id", "trip_id", "route_id",
+                    "start_time", "start_date", "vehicle_id", "latitude", "longitude",
+                    "timestamp_utc"))
+
+
+def _suite_job(spark, tables_dir, source, label):
+    """A check suite over the stored facts, written with check ids to a fresh checks table."""
+    batches = _t(spark, tables_dir, "batches")
+    if source == RAIL_SOURCE:
+        suite = quality.train_quality_suite(batches, _t(spark, tables_dir, "trains"), ordinal=True)
+    else:
+        suite = quality.trip_quality_suite(batches, _t(spark, tables_dir, "updates"), ordinal=True)
+    store = TableStore(spark, new_run_dir(spark, label)).declare()
+    store.write("checks", ingest.with_check_ids(suite).withColumn("created_at", F.localtimestamp()),
+                "suite")
+    return store.read("checks").select(*quality.CHECK_COLUMNS)
+
+
+def train_quality_suite(spark, tables_dir):
+    return _suite_job(spark, tables_dir, RAIL_SOURCE, "train-checks")
+
+
+def trip_quality_suite(spark, tables_dir):
+    return _suite_job(spark, tables_dir, TRIP_SOURCE, "trip-checks")

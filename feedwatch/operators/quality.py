@@ -157,29 +157,32 @@ def _suite_rows(polls: DataFrame, key: list[str], rules: tuple[Rule, ...],
     arr = F.when(rows == 0, F.array(total, empty)).otherwise(F.array(total, *checks))
     if gated:
         arr = F.transform(F.filter(arr, lambda s: s["_keep"]), lambda s: s.dropFields("_keep"))
+    # Number the checks of each poll in suite order; stored check ids use it.
+    arr = F.transform(arr, lambda s, i: s.withField("check_ordinal", i + 1))
     return polls.select(*key, F.inline(arr))
 
 
 def _ledger_suite(batches: DataFrame, facts: DataFrame, source: str,
-                  rules: tuple[Rule, ...]) -> DataFrame:
+                  rules: tuple[Rule, ...], ordinal: bool = False) -> DataFrame:
     polls = (batches.filter((F.col("status") == "success") & (F.col("source_name") == source))
              .select("batch_id", "source_name", "batch_time"))
     counts = rule_counts(facts, ["batch_id"], rules)
     joined = polls.join(counts, "batch_id", "left")
     return _suite_rows(joined, ["batch_id", "source_name", "batch_time"], rules,
-                       EMPTY_CHECK[source]).select(*CHECK_COLUMNS)
+                       EMPTY_CHECK[source]).select(*CHECK_COLUMNS,
+                                                   *(["check_ordinal"] if ordinal else []))
 
 
-def train_quality_suite(batches: DataFrame, trains: DataFrame,
-                        source: str = RAIL_SOURCE) -> DataFrame:
+def train_quality_suite(batches: DataFrame, trains: DataFrame, source: str = RAIL_SOURCE,
+                        ordinal: bool = False) -> DataFrame:
     """Rail checks per successful poll: total_rows, then empty_api_response or five checks."""
-    return _ledger_suite(batches, trains, source, TRAIN_RULES)
+    return _ledger_suite(batches, trains, source, TRAIN_RULES, ordinal)
 
 
-def trip_quality_suite(batches: DataFrame, updates: DataFrame,
-                       source: str = TRIP_SOURCE) -> DataFrame:
+def trip_quality_suite(batches: DataFrame, updates: DataFrame, source: str = TRIP_SOURCE,
+                       ordinal: bool = False) -> DataFrame:
     """Trip checks per successful poll: total_rows, then empty_feed_response or four checks."""
-    return _ledger_suite(batches, updates, source, TRIP_RULES)
+    return _ledger_suite(batches, updates, source, TRIP_RULES, ordinal)
 
 
 def _only(suite: DataFrame, *names: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if folder:
+            sc.setCheckpointDir(folder)
     if not folder:
-        raise ValueError("spark.checkpoint.dir is not set; feedwatch writes its tables under it")
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; feedwatch writes its tables "
+                             "under it, and it must be a folder every executor can reach")
+        # A single-machine session (tests, a laptop) may use a local folder.
+        folder = tempfile.mkdtemp(prefix="feedwatch-")
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
