@@ -447,3 +447,51 @@ def train_quality_suite(spark, tables_dir):
 
 def trip_quality_suite(spark, tables_dir):
     return _suite_job(spark, tables_dir, TRIP_SOURCE, "trip-checks")
+
+
+# Streaming jobs over the tables folder: each table file is one arrival, read
+# by a file-source stream with a checkpoint; the result is read back after
+# the stream has processed everything available.
+
+def _stream_dirs(spark, label):
+    root = new_run_dir(spark, label)
+    return root, f"{root}/checkpoint"
+
+
+def _table_stream(spark, tables_dir, name):
+    """Files of one table in the tables folder, read as a stream."""
+    return (spark.readStream.option("pathGlobFilter", f"{name}.parquet")
+            .schema(_t(spark, tables_dir, name).schema).parquet(tables_dir))
+
+
+def stream_ingest_polls(spark, tables_dir):
+    """Ingest the landed files as a stream; per poll: outcome, fact and check rows."""
+    from .streaming import ingest as stream_ingest
+    root, checkpoint = _stream_dirs(spark, "stream-ingest")
+    stream = stream_ingest.listing_stream(spark, tables_dir, 1, glob="landed_files.parquet")
+    stream_ingest.start_stream_ingest(stream, root, checkpoint).awaitTermination()
+    return stream_ingest.ingest_report(spark, root)
+
+
+def streaming_route_delay(spark, tables_dir):
+    from .streaming import monitors
+    root, checkpoint = _stream_dirs(spark, "stream-delay")
+    updates = _table_stream(spark, tables_dir, "updates")
+    monitors.start_route_delay(updates, f"{root}/result", checkpoint).awaitTermination()
+    return monitors.route_delay_result(spark, f"{root}/result")
+
+
+def streaming_feed_freshness(spark, tables_dir, as_of=None):
+    from .streaming import monitors
+    root, checkpoint = _stream_dirs(spark, "stream-fresh")
+    batches = _table_stream(spark, tables_dir, "batches")
+    monitors.start_feed_freshness(batches, f"{root}/result", checkpoint).awaitTermination()
+    return monitors.feed_freshness_result(spark, f"{root}/result", _as_of(spark, as_of))
+
+
+def streaming_volume_anomaly(spark, tables_dir):
+    from .streaming import monitors
+    root, checkpoint = _stream_dirs(spark, "stream-volume")
+    batches = _table_stream(spark, tables_dir, "batches")
+    monitors.start_volume_anomaly(batches, root, checkpoint).awaitTermination()
+    return monitors.volume_anomaly_result(spark, root)

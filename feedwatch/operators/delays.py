@@ -41,7 +41,7 @@ def _mean(sum_col: str, n_col: str) -> F.Column:
     return F.when(F.col(n_col) > 0, F.col(sum_col).cast("double") / F.col(n_col))
 
 
-def _delay_stats(sums: DataFrame, key: str, count_name: str = "stop_update_count") -> DataFrame:
+def delay_stats(sums: DataFrame, key: str, count_name: str = "stop_update_count") -> DataFrame:
     return sums.select(
         key, F.col("stop_update_count").alias(count_name),
         _mean("_sum_arr", "_n_arr").alias("avg_arrival_delay_seconds"),
@@ -52,12 +52,12 @@ def _delay_stats(sums: DataFrame, key: str, count_name: str = "stop_update_count
 
 def delay_by_route(updates: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per route over all polls: update count, mean and maximum delays, late counts."""
-    return _delay_stats(delay_sums(updates, "route_id", late_seconds), "route_id")
+    return delay_stats(delay_sums(updates, "route_id", late_seconds), "route_id")
 
 
 def delay_by_stop(updates: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per stop over all polls: the same figures as delay_by_route."""
-    return _delay_stats(delay_sums(updates, "stop_id", late_seconds), "stop_id")
+    return delay_stats(delay_sums(updates, "stop_id", late_seconds), "stop_id")
 
 
 def _delay_rank(sums: DataFrame, key: str, min_sample: int) -> DataFrame:
@@ -160,5 +160,5 @@ def latest_stop_estimates(updates: DataFrame) -> DataFrame:
 def route_delay_latest_estimates(updates: DataFrame,
                                  late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Route delay figures counting each trip stop once, at its latest estimate."""
-    return _delay_stats(delay_sums(latest_stop_estimates(updates), "route_id", late_seconds),
+    return delay_stats(delay_sums(latest_stop_estimates(updates), "route_id", late_seconds),
                         "route_id", count_name="stop_count")
