@@ -29,8 +29,8 @@ class DecodedPolls:
 
     def __init__(self, listing: DataFrame,
                  feeds: tuple[str, ...] = (RAIL_SOURCE, TRIP_SOURCE), persist: bool = True):
-        scanned = landing.scan_landed_files(listing).filter(F.col("source_name").isin(*feeds))
-        polls = landing.distinct_polls(scanned)
+        polls = landing.scan_landed_files(landing.distinct_listing(listing))
+        polls = landing.spread(polls.filter(F.col("source_name").isin(*feeds)))
         self.rail = rail_xml.parse_rail_payloads(landing.feed_payloads(polls, RAIL_SOURCE))
         self.trips = gtfs_realtime.decode_gtfs_payloads(landing.feed_payloads(polls, TRIP_SOURCE))
         if persist:

@@ -40,9 +40,8 @@ def scan_landed_files(listing: DataFrame) -> DataFrame:
     return poll_files(listing).drop("content")
 
 
-def poll_files(listing: DataFrame) -> DataFrame:
-    """scan_landed_files plus ``content``, the file's bytes whatever its kind."""
-    name = F.regexp_extract("path", r"([^/]*)$", 1)
+def _poll_key(name: F.Column) -> list[F.Column]:
+    """source_name, endpoint_name, batch_time, _suffix and _feed (recognised) from a file name."""
     stem = F.regexp_extract(name, _NAME, 1)
     stamp = F.regexp_extract(name, _NAME, 2)
     suffix = F.regexp_extract(name, _NAME, 3)
@@ -55,32 +54,60 @@ def poll_files(listing: DataFrame) -> DataFrame:
         endpoint = F.when(is_feed, F.lit(ep)).otherwise(endpoint)
         recognised = recognised | is_feed
     batch_time = F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz")
-    is_err = suffix == "err"
+    return [source.alias("source_name"), endpoint.alias("endpoint_name"),
+            batch_time.alias("batch_time"), suffix.alias("_suffix"),
+            (recognised & batch_time.isNotNull()).alias("_feed")]
+
+
+def poll_files(listing: DataFrame) -> DataFrame:
+    """scan_landed_files plus ``content``, the file's bytes whatever its kind."""
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    keyed = listing.select("path", "length", "content", *_poll_key(name)).filter(F.col("_feed"))
+    is_err = F.col("_suffix") == "err"
     fetch_error = (F.when(is_err, F.make_valid_utf8(F.col("content").cast("string")))
                    .when(F.col("length") == 0, F.lit(EMPTY_PAYLOAD)))
-    return (listing.filter(recognised)
-            .select(source.alias("source_name"), endpoint.alias("endpoint_name"),
-                    batch_time.alias("batch_time"), F.col("path").alias("raw_file_path"),
-                    F.when(~is_err, F.col("content")).alias("payload"),
-                    fetch_error.alias("fetch_error"), "content")
-            .filter(F.col("batch_time").isNotNull()))
-
-
-def distinct_polls(payloads: DataFrame) -> DataFrame:
-    """One payload row per poll (source, endpoint, batch_time) among landed copies.
-
-    A copy with a non-empty payload is preferred over a failed fetch, then the
-    smallest path.  The choice is made on the listing columns alone, so no
-    payload bytes are aggregated; the payload rows are then kept by a
-    semi-join on the chosen paths (one small row per poll, which adaptive
-    execution broadcasts when it is small enough).
+    return keyed.select("source_name", "endpoint_name", "batch_time",
+                        F.col("path").alias("raw_file_path"),
+                        F.when(~is_err, F.col("content")).alias("payload"),
+                        fetch_error.alias("fetch_error"), "content")
+
+
+def distinct_listing(listing: DataFrame) -> DataFrame:
+    """The listing with one file per poll (source, endpoint, batch_time).
+
+    Of several copies of a poll, a non-empty payload file is preferred over a
+    failed fetch (.err) or an empty file, then the smallest path.  The choice
+    reads only the path and length columns of polls landed more than once,
+    and the copies not chosen are removed with an anti-join against that
+    small set, which adaptive execution broadcasts after measuring it; payload
+    bytes are never shuffled or read twice for deduplication.
+    """
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    keys = (listing.select("path", "length")
+            .select("path", "length", *_poll_key(name)).filter(F.col("_feed")))
+    rank = F.when((F.col("_suffix") == "err") | (F.col("length") == 0), 1).otherwise(0)
+    meta = keys.select(*POLL_KEY, "path", rank.alias("_rank"))
+    repeated = (meta.groupBy(*POLL_KEY)
+                .agg(F.count(F.lit(1)).alias("_copies"),
+                     F.min(F.struct("_rank", "path"))["path"].alias("_keep"))
+                .filter(F.col("_copies") > 1))
+    rejected = (meta.join(repeated, POLL_KEY)
+                .filter(F.col("path") != F.col("_keep"))
+                .select("path"))
+    return listing.join(rejected, "path", "left_anti")
+
+
+def spread(payloads: DataFrame, key: str = "raw_file_path") -> DataFrame:
+    """Spread payload rows over the cluster's cores when the scan gives fewer partitions.
+
+    Decoding is CPU-bound per file, while adaptive execution sizes partitions
+    by bytes; a large landing scan already has enough partitions and is left
+    alone, a small one is hash-partitioned by file.
     """
-    rank = F.when(F.col("fetch_error").isNull(), 0).otherwise(1)
-    chosen = (payloads.select(*POLL_KEY, "raw_file_path", rank.alias("_rank"))
-              .groupBy(*POLL_KEY)
-              .agg(F.min(F.struct("_rank", "raw_file_path"))["raw_file_path"]
-                   .alias("raw_file_path")))
-    return payloads.join(chosen, [*POLL_KEY, "raw_file_path"], "left_semi")
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
+        return payloads
+    return payloads.repartition(cores, key)
 
 
 def feed_payloads(payloads: DataFrame, source: str) -> DataFrame:
