@@ -60,13 +60,18 @@ _ENUMS = {
 _PACKAGE = "feedwatch.gtfs_realtime"
 
 
-_CLASSES: dict[str, type] = {}
+# Built message classes are cached on a process-local module object, never in
+# a global of this module: the decoder is pickled by value and must not carry
+# a protobuf class with it.
+_CACHE_MODULE = "_feedwatch_gtfs_realtime_classes"
 
 
 def feed_message_class():
-    """The FeedMessage class, built from the descriptor above once per worker."""
-    if "FeedMessage" in _CLASSES:
-        return _CLASSES["FeedMessage"]
+    """The FeedMessage class, built from the descriptor above once per process."""
+    import types
+    cache = sys.modules.get(_CACHE_MODULE)
+    if cache is not None:
+        return cache.FeedMessage
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
     proto = descriptor_pb2.FileDescriptorProto(name="feedwatch_gtfs_realtime.proto",
@@ -84,7 +89,9 @@ def feed_message_class():
     pool = descriptor_pool.DescriptorPool()
     pool.Add(proto)
     cls = message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{_PACKAGE}.FeedMessage"))
-    _CLASSES["FeedMessage"] = cls
+    cache = types.ModuleType(_CACHE_MODULE)
+    cache.FeedMessage = cls
+    sys.modules[_CACHE_MODULE] = cache
     return cls
 
 
