@@ -130,7 +130,12 @@ def approx_distinct_trips_per_route(spark, tables_dir):
 
 
 def latest_stop_estimates(spark, tables_dir):
-    return delays.latest_stop_estimates(_t(spark, tables_dir, "updates"))
+    """The latest-estimate state table, upserted micro-batch by micro-batch from the updates."""
+    from .streaming import monitors
+    root, checkpoint = _stream_dirs(spark, "estimates")
+    monitors.start_latest_estimates(_table_stream(spark, tables_dir, "updates"), f"{root}/state",
+                                    checkpoint).awaitTermination()
+    return monitors.latest_estimates_result(spark, f"{root}/state")
 
 
 def route_delay_latest_estimates(spark, tables_dir):
@@ -242,6 +247,11 @@ def scan_landed_files(spark, tables_dir):
     return landing.scan_landed_files(_listing(spark, tables_dir))
 
 
+def landing_latency(spark, tables_dir):
+    """Minutes between each poll file's poll time and its landing time."""
+    return landing.landing_latency(_listing(spark, tables_dir))
+
+
 def decode_rail_xml(spark, tables_dir):
     return rail_xml.decode_rail_xml(_files(spark, tables_dir, RAIL_SOURCE))
 

@@ -124,3 +124,20 @@ def spread(payloads: DataFrame, key: str = "raw_file_path") -> DataFrame:
 
 def feed_payloads(payloads: DataFrame, source: str) -> DataFrame:
     return payloads.filter(F.col("source_name") == source)
+
+
+def landing_latency(listing: DataFrame, zone: str = "Europe/Dublin") -> DataFrame:
+    """How long each poll file took to land after its poll time.
+
+    The poll time is local wall-clock time in ``zone``; the landing time is
+    the file's UTC modification time, shown in the same zone.  Late files
+    delay ingestion and freshness, so this is watched per file.
+    """
+    files = listing.select("path", "modified_at", *_poll_key(
+        F.regexp_extract("path", r"([^/]*)$", 1))).filter(F.col("_feed"))
+    landed = F.from_utc_timestamp(F.col("modified_at"), zone).cast("timestamp_ntz")
+    delay = (F.timestamp_diff("SECOND", F.col("batch_time"), landed).cast("double")
+             / F.lit(60.0))
+    return files.select("source_name", "endpoint_name", "batch_time",
+                        F.col("path").alias("raw_file_path"), landed.alias("landed_at"),
+                        delay.alias("landing_delay_minutes"))

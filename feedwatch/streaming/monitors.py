@@ -106,3 +106,41 @@ def start_volume_anomaly(batches: DataFrame, root: str, checkpoint: str,
 
 def volume_anomaly_result(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{root}/verdicts")
+
+
+def start_latest_estimates(updates: DataFrame, state: str, checkpoint: str,
+                           available_now: bool = True, processing_time: str | None = None
+                           ) -> StreamingQuery:
+    """Upsert each micro-batch of stop-time updates into the latest-estimate state table.
+
+    The state keeps one row per (trip, service date, stop).  A micro-batch
+    is reduced to its own latest rows, merged with the newest state version by
+    the same order-independent rule, and written as the next version, so the
+    result does not depend on how polls are split into micro-batches.
+    """
+    spark = updates.sparkSession
+
+    def body(batch: DataFrame, epoch_id: int) -> None:
+        fresh = delays.estimate_rows(batch)
+        previous = _previous_version(spark, state, epoch_id)
+        merged = delays.merge_estimates(fresh) if previous is None else \
+            delays.merge_estimates(previous, fresh)
+        _write_version(merged, state, epoch_id)
+    return _start(updates, body, checkpoint, "append", available_now, processing_time)
+
+
+def _previous_version(spark: SparkSession, result: str, epoch_id: int) -> DataFrame | None:
+    """The newest version written before ``epoch_id`` (a replayed epoch ignores its own)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(result)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return None
+    df = spark.read.parquet(result).filter(F.col(VERSION) < F.lit(epoch_id))
+    newest = df.agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        return None
+    return df.filter(F.col(VERSION) == F.lit(newest)).drop(VERSION)
+
+
+def latest_estimates_result(spark: SparkSession, state: str) -> DataFrame:
+    return read_latest(spark, state).select(*delays.ESTIMATE_COLUMNS)

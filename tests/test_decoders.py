@@ -213,3 +213,17 @@ def test_landed_trip_polls_decode_or_report(spark, data_root, folder):
                for f in files)
     assert any(f.decode_error is None for f in files)
     assert any(f.decode_error is not None for f in files)
+
+
+def test_landing_latency(spark):
+    import datetime as dt
+    from feedwatch.schemas import LISTING
+    # Made-up listing: a summer poll (local time one hour ahead of UTC) and a winter one.
+    rows = [("landing/rail/rail_current_trains_20240701_120000.xml",
+             dt.datetime(2024, 7, 1, 11, 3, tzinfo=dt.timezone.utc), 1, b"x"),
+            ("landing/trips/trip_updates_20240301_120000.err",
+             dt.datetime(2024, 3, 1, 14, 0, 30, tzinfo=dt.timezone.utc), 1, b"x"),
+            ("landing/trips/_SUCCESS", dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), 0, b"")]
+    out = landing.landing_latency(spark.createDataFrame(rows, LISTING)).orderBy("batch_time")
+    assert [(r.source_name, r.landing_delay_minutes) for r in out.collect()] == [
+        ("gtfsr_api", 120.5), ("rail_api", 3.0)]
