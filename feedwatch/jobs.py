@@ -412,19 +412,30 @@ def _ingest(spark, tables_dir, feeds, label):
 
 def ingest_rail_polls(spark, tables_dir):
     """Rail polls into ledger, train snapshots and checks; the stored snapshots read back."""
-    result = _ingest(spark, tables_dir, (RAIL_SOURCE,), "rail")
+    root = new_run_dir(spark, "rail")
+    result = ingest.ingest_polls(spark, _listing(spark, tables_dir), root, feeds=(RAIL_SOURCE,))
     trains = result.store.read("trains")
     position = (F.col("snapshot_id").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))).cast("int")
     return trains.select("batch_time", position.alias("position"), *TRAIN_FIELDS)
 
 
+def _written_result(spark, result, rows):
+    """Write a job's result rows next to its tables, release the decode, read them back."""
+    path = f"{result.layout.root}/result"
+    rows.write.mode("overwrite").parquet(path)
+    if result.decoded is not None:
+        result.decoded.unpersist()
+    return spark.read.parquet(path)
+
+
 def ingest_trip_polls(spark, tables_dir):
     """Trip polls into ledger, stop-time updates and checks; the stored rows with positions."""
     result = _ingest(spark, tables_dir, (TRIP_SOURCE,), "trips")
     rows = ingest.update_rows(result.decoded, result.ledger, F.localtimestamp())
     stored = result.store.read("updates").select("trip_update_id")
-    return (rows.join(stored, "trip_update_id", "left_semi")
-            .select("batch_time", "entity_position", "update_position", *UPDATE_FIELDS))
+    return _written_result(spark, result, rows.join(stored, "trip_update_id", "left_semi")
+                           .select("batch_time", "entity_position", "update_position",
+                                   *UPDATE_FIELDS))
 
 
 def ingest_vehicle_positions(spark, tables_dir):
@@ -432,10 +443,10 @@ def ingest_vehicle_positions(spark, tables_dir):
     result = _ingest(spark, tables_dir, (TRIP_SOURCE,), "vehicles")
     rows = ingest.vehicle_position_rows(result.decoded, result.ledger, F.localtimestamp())
     stored = result.store.read("vehicles").select("vehicle_position_id")
-    return (rows.join(stored, "vehicle_position_id", "left_semi")
-            .select("batch_time", "entity_position", "entity_id", "trip_id", "route_id",
-                    "start_time", "start_date", "vehicle_id", "latitude", "longitude",
-                    "timestamp_utc"))
+    return _written_result(spark, result, rows.join(stored, "vehicle_position_id", "left_semi")
+                           .select("batch_time", "entity_position", "entity_id", "trip_id",
+                                   "route_id", "start_time", "start_date", "vehicle_id",
+                                   "latitude", "longitude", "timestamp_utc"))
 
 
 def _suite_job(spark, tables_dir, source, label):
