@@ -121,6 +121,10 @@ def dashboard_trip_quality_flags(spark, tables_dir):
     return delays.trip_quality_flags(_t(spark, tables_dir, "updates"))
 
 
+def route_delay_by_hour(spark, tables_dir):
+    return delays.route_delay_by_hour(_t(spark, tables_dir, "updates"))
+
+
 def route_delay_percentiles(spark, tables_dir):
     return delays.route_delay_percentiles(_t(spark, tables_dir, "updates"))
 
@@ -275,6 +279,12 @@ def decode_vehicle_positions(spark, tables_dir):
     return rows.select("raw_file_path", "batch_time", "entity_position", *VEHICLE_COLUMNS)
 
 
+def vehicle_position_jumps(spark, tables_dir):
+    """Implausible jumps between consecutive positions of a vehicle, over all landed polls."""
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (TRIP_SOURCE,), persist=False)
+    return monitoring.vehicle_position_jumps(gtfs_realtime.vehicle_rows(decoded.trips))
+
+
 def feed_header_summary(spark, tables_dir):
     return gtfs_realtime.feed_header_rows(_decoded_trip_files(spark, tables_dir))
 
@@ -422,7 +432,7 @@ def ingest_rail_polls(spark, tables_dir):
 def _written_result(spark, result, rows):
     """Write a job's result rows next to its tables, release the decode, read them back."""
     path = f"{result.layout.root}/result"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     if result.decoded is not None:
         result.decoded.unpersist()
     return spark.read.parquet(path)

@@ -162,3 +162,21 @@ def route_delay_latest_estimates(updates: DataFrame,
     """Route delay figures counting each trip stop once, at its latest estimate."""
     return delay_stats(delay_sums(latest_stop_estimates(updates), "route_id", late_seconds),
                         "route_id", count_name="stop_count")
+
+
+def route_delay_by_hour(updates: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per route and local hour of the poll: update count, mean delays and late counts.
+
+    Separates peak-hour lateness from off-peak; like delay_by_route, every
+    poll's report of a stop counts.
+    """
+    hourly = updates.withColumn("poll_hour", F.hour("batch_time"))
+    sums = (hourly.filter(not_space_blank(F.col("route_id")))
+            .groupBy("route_id", "poll_hour")
+            .agg(F.count(F.lit(1)).alias("stop_update_count"),
+                 F.avg("arrival_delay_seconds").alias("avg_arrival_delay_seconds"),
+                 F.avg("departure_delay_seconds").alias("avg_departure_delay_seconds"),
+                 _late("arrival_delay_seconds", late_seconds).alias("arrivals_over_5_mins_late"),
+                 _late("departure_delay_seconds", late_seconds)
+                 .alias("departures_over_5_mins_late")))
+    return sums

@@ -242,3 +242,39 @@ def reconcile_ledger_counts(batches: DataFrame, trains: DataFrame, updates: Data
                   & (F.col("record_count") == F.col("checked_rows")))
     return out.select("batch_id", "source_name", "record_count", "stored_rows", "checked_rows",
                       F.when(consistent, 1).otherwise(0).alias("consistent"))
+
+
+EARTH_RADIUS_KM = 6371.0088
+MAX_SPEED_KMH = 150.0
+
+
+def vehicle_position_jumps(vehicles: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """Consecutive reported positions of a vehicle that imply more than ``max_speed_kmh``.
+
+    Positions are de-duplicated per (vehicle, timestamp, coordinates), since
+    every poll repeats a vehicle's latest position; pairs are consecutive in
+    timestamp order, and only pairs with time passing between them count.
+    Distances are great-circle (haversine).  The window is per vehicle, whose
+    positions number one per poll at most.
+    """
+    points = (vehicles.filter((F.trim("vehicle_id") != "") & (F.col("timestamp_utc") > 0)
+                              & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select("vehicle_id", "timestamp_utc", "latitude", "longitude").distinct())
+    w = Window.partitionBy("vehicle_id").orderBy("timestamp_utc", "latitude", "longitude")
+    prev = (points.withColumn("from_timestamp_utc", F.lag("timestamp_utc").over(w))
+            .withColumn("from_latitude", F.lag("latitude").over(w))
+            .withColumn("from_longitude", F.lag("longitude").over(w))
+            .filter(F.col("from_timestamp_utc").isNotNull()
+                    & (F.col("timestamp_utc") > F.col("from_timestamp_utc"))))
+    lat1, lat2 = F.radians("from_latitude"), F.radians("latitude")
+    dlat = lat2 - lat1
+    dlon = F.radians("longitude") - F.radians("from_longitude")
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(dlon / 2), 2)
+    distance = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    hours = (F.col("timestamp_utc") - F.col("from_timestamp_utc")).cast("double") / F.lit(3600.0)
+    return (prev.withColumn("distance_km", distance)
+            .withColumn("speed_kmh", F.col("distance_km") / hours)
+            .filter(F.col("speed_kmh") > max_speed_kmh)
+            .select("vehicle_id", "from_timestamp_utc", F.col("timestamp_utc").alias("to_timestamp_utc"),
+                    "from_latitude", "from_longitude", "latitude", "longitude", "distance_km",
+                    "speed_kmh"))

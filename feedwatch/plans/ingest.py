@@ -235,7 +235,7 @@ def validate_polls(spark: SparkSession, listing: DataFrame, root: str) -> DataFr
     exports.export_csv(numbered, "poll", quality.LOG_COLUMNS, "_order", f"{root}/checks")
     (decoded.rail.filter(F.col("error").isNotNull())
      .select("batch_time", "raw_file_path", "error")
-     .write.mode("overwrite").json(f"{root}/errors"))
+     .write.mode("errorifexists").json(f"{root}/errors"))
     back = exports.read_csv_export(spark, f"{root}/checks", LOG_CSV_DDL, "poll")
     return back.select(*quality.LOG_COLUMNS)
 

@@ -154,3 +154,25 @@ def test_outage_gaps(spark):
     out = monitoring.feed_outage_gaps(_batches(spark, rows)).collect()
     assert [(r.gap_start, r.gap_end, r.gap_minutes) for r in out] == [
         (T0 + dt.timedelta(minutes=30), T0 + dt.timedelta(minutes=61), 31.0)]
+
+
+def test_vehicle_position_jumps(spark):
+    # Made-up positions: V1 moves 1 km in 60 s (60 km/h), then jumps about 111 km in
+    # 60 s; its repeated report is counted once; V2 has a blank id, V3 an unset time.
+    rows = [("V1", 1000, 53.0, -6.0), ("V1", 1000, 53.0, -6.0), ("V1", 1060, 53.009, -6.0),
+            ("V1", 1120, 54.009, -6.0), (" ", 1000, 53.0, -6.0), (" ", 1060, 55.0, -6.0),
+            ("V3", 0, 53.0, -6.0), ("V3", 60, 55.0, -6.0)]
+    vehicles = spark.createDataFrame(
+        rows, "vehicle_id string, timestamp_utc long, latitude double, longitude double")
+    out = monitoring.vehicle_position_jumps(vehicles).collect()
+    assert [(r.vehicle_id, r.from_timestamp_utc, r.to_timestamp_utc) for r in out] == [
+        ("V1", 1060, 1120)]
+    assert abs(out[0].distance_km - 111.2) < 0.5
+
+
+def test_route_delay_by_hour(spark):
+    rows = [(1, "T", "R1", "S", 1, 400, 0, 10, 0), (1, "T", "R1", "S", 2, 100, 0, None, 0),
+            (1, "T", " ", "S", 3, 100, 0, 10, 0)]
+    updates = _updates(spark, rows)
+    out = [tuple(r) for r in delays.route_delay_by_hour(updates).collect()]
+    assert out == [("R1", 12, 2, 250.0, 10.0, 1, 0)]
