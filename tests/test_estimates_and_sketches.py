@@ -72,3 +72,19 @@ def test_distinct_trips_within_five_percent(spark, updates):
         g = got[(r.route_id, r.start_date)]
         assert g.stop_updates == r.n
         assert abs(g.distinct_trips - r.d) <= 0.05 * r.d
+
+
+def test_streamed_estimates_equal_one_pass(spark, updates):
+    import tempfile
+
+    from feedwatch.streaming import monitors
+    root = tempfile.mkdtemp(prefix="feedwatch-estimates-")
+    for part in range(3):
+        (updates.filter(F.col("batch_id") % 3 == part).coalesce(1)
+         .write.parquet(f"{root}/updates/arrival={part}"))
+    stream = (spark.readStream.option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", "1").schema(updates.schema)
+              .parquet(f"{root}/updates"))
+    monitors.start_latest_estimates(stream, f"{root}/state", f"{root}/ckpt").awaitTermination()
+    streamed = monitors.latest_estimates_result(spark, f"{root}/state")
+    assert _rows(streamed) == _rows(delays.latest_stop_estimates(updates))
