@@ -37,6 +37,9 @@ def _schema(columns: str) -> T.StructType:
 # normalised): one row per landed file.
 LISTING = _schema("path STRING, modified_at TIMESTAMP, length BIGINT, content BINARY")
 
+# The columns of Spark's binaryFile source.
+BINARY_FILE = _schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+
 # One row per poll file: the input relation of every decoder.
 PAYLOADS = _schema(
     "source_name STRING, endpoint_name STRING, batch_time TIMESTAMP_NTZ, "

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import ingest
 from ..plans.store import TableStore
-from ..schemas import LISTING, POLL_KEY
+from ..schemas import BINARY_FILE, LISTING, POLL_KEY
 
 EPOCH_LABEL = "epoch-{:012d}"
 
@@ -35,7 +35,8 @@ def listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "binaryFile":
-        return (reader.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return (reader.format("binaryFile").schema(BINARY_FILE)
+                .option("recursiveFileLookup", "true").load(path)
                 .select("path", F.col("modificationTime").alias("modified_at"), "length",
                         "content"))
     return reader.schema(LISTING).parquet(path)

@@ -160,3 +160,30 @@ def test_stream_matches_batch(spark, ingested):
     assert {k: v[:2] for k, v in report.items()} == batch
     assert all(v[1] == v[2] for v in report.values())
     assert sorted(v[3] for v in report.values()) == [0, 0, 0, 0, 2, 5, 6]
+
+
+def test_landing_folder_batch_and_stream(spark):
+    import os
+
+    from feedwatch.sources import landing
+    root = tempfile.mkdtemp(prefix="feedwatch-landing-")
+    folder = os.path.join(root, "landing", "rail", "2024", "03", "01")
+    os.makedirs(folder)
+    # Made-up poll files on disk: two readable polls and a failed fetch.
+    files = {"rail_current_trains_20240301_100000.xml": RAIL_A,
+             "rail_current_trains_20240301_102000.xml": EMPTY_ROOT,
+             "rail_current_trains_20240301_100500.err": b"timeout"}
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    listing = landing.read_landing(spark, os.path.join(root, "landing"))
+    scanned = {r.raw_file_path.split("/")[-1]: r for r in
+               landing.scan_landed_files(listing).collect()}
+    assert set(scanned) == set(files)
+    assert scanned["rail_current_trains_20240301_100500.err"].fetch_error == "timeout"
+    stream = stream_ingest.listing_stream(spark, os.path.join(root, "landing"), fmt="binaryFile")
+    stream_ingest.start_stream_ingest(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    report = sorted((r.batch_time.strftime("%H%M%S"), r.status, r.record_count, r.check_rows)
+                    for r in stream_ingest.ingest_report(spark, f"{root}/out").collect())
+    assert report == [("100000", "success", 2, 6), ("100500", "failed", 0, 0),
+                      ("102000", "success", 0, 2)]
