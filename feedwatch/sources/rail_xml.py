@@ -9,9 +9,17 @@ documents come back as a corrupt record, which becomes the poll's error.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The fallback reader runs on executors without feedwatch installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROW_TAG = "Train"
 
 _OPTIONS = {
@@ -33,6 +41,11 @@ def parse_rail_payloads(payloads: DataFrame, row_tag: str = ROW_TAG) -> DataFram
     Columns: the payload columns without the bytes, ``records`` (array of
     field maps, empty maps for records without fields, NULL values for empty
     elements) and ``error`` (fetch error, or a decode error for malformed XML).
+
+    ``from_xml`` reads every well-formed document on the JVM.  A document it
+    cannot map (a record holding text instead of fields, mixed content) is
+    read again by the standard library's XML parser inside ``mapInArrow``; only
+    documents that parser rejects as well are malformed.
     """
     schema = f"`{row_tag}` array<map<string,string>>, _corrupt_record string"
     text = F.col("payload").cast("string")
@@ -44,13 +57,57 @@ def parse_rail_payloads(payloads: DataFrame, row_tag: str = ROW_TAG) -> DataFram
                                      lambda k, v: F.nullif(v, F.lit(""))))
     error = (F.when(F.col("fetch_error").isNotNull(), F.col("fetch_error"))
              .when(F.col("payload").isNull(), F.lit("no payload"))
-             .when(~valid, F.lit("malformed XML: the payload is not valid UTF-8"))
-             .when(parsed["_corrupt_record"].isNotNull(),
-                   F.lit("malformed XML: the document is not well-formed")))
-    return (payloads.select("*", parsed.alias("_parsed"))
-            .select(*[c for c in payloads.columns if c != "payload"],
-                    F.when(error.isNull(), cleaned).alias("records"),
-                    error.alias("error")))
+             .when(~valid, F.lit("malformed XML: the payload is not valid UTF-8")))
+    keep = [c for c in payloads.columns if c != "payload"]
+    staged = payloads.select(*keep, "payload", error.alias("error"),
+                             parsed["_corrupt_record"].isNotNull().alias("_rejected"),
+                             cleaned.alias("_records"))
+    direct = (staged.filter(F.col("error").isNotNull() | ~F.col("_rejected"))
+              .select(*keep, F.when(F.col("error").isNull(), F.col("_records")).alias("records"),
+                      "error"))
+    rejected = staged.filter(F.col("error").isNull() & F.col("_rejected")).select(*keep, "payload")
+    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                        for f in payloads.schema.fields if f.name in keep)
+    reread = rejected.mapInArrow(_reread(keep, row_tag),
+                                 f"{key_ddl}, records array<map<string,string>>, error string")
+    return direct.unionByName(reread)
+
+
+def tree_records(data: bytes, row_tag: str = ROW_TAG):
+    """(records, error) of one document with the standard library's XML parser.
+
+    One field map per child of the root named ``row_tag`` (namespace removed);
+    each field is its child's local tag name mapped to its text, NULL when
+    empty, the last repeated tag winning.
+    """
+    import xml.etree.ElementTree as ET
+    try:
+        root = ET.fromstring(data)
+    except ET.ParseError as exc:
+        return None, f"malformed XML: {exc}"
+    records = []
+    for child in root:
+        if child.tag.rsplit("}", 1)[-1] != row_tag:
+            continue
+        fields = {}
+        for field in child:
+            text = "".join(field.itertext())
+            fields[field.tag.rsplit("}", 1)[-1]] = text if text != "" else None
+        records.append(list(fields.items()))
+    return records, None
+
+
+def _reread(keys: list[str], row_tag: str):
+    record_type = pa.list_(pa.map_(pa.string(), pa.string()))
+
+    def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [tree_records(data, row_tag) for data in batch.column("payload").to_pylist()]
+            arrays = [batch.column(k) for k in keys]
+            arrays.append(pa.array([r for r, _ in results], type=record_type))
+            arrays.append(pa.array([e for _, e in results], type=pa.string()))
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keys, "records", "error"])
+    return reread
 
 
 def rail_records(parsed: DataFrame) -> DataFrame:

@@ -40,6 +40,8 @@ DOCS = {
     "prefixed": b'<r:Trains xmlns:r="urn:x"><r:Train><r:TRAINCODE>C</r:TRAINCODE></r:Train>'
                 b"</r:Trains>",
     "empty_root": b"<Trains></Trains>",
+    "text_record": b"<Trains><Train>hello</Train><Train><A>1</A></Train></Trains>",
+    "mixed_record": b"<Trains><Train>pre<A>1</A>post</Train>\n  <Train>\n  </Train></Trains>",
     "truncated": b"<Trains><Train><TrainCode>A</TrainCode>",
     "not_utf8": b"<Trains><Train><A>\xff\xfe</A></Train></Trains>",
 }
