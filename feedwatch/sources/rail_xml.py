@@ -3,8 +3,10 @@
 A poll is a root element holding one child per train, and each train one
 child per field.  ``from_xml`` parses every payload on the JVM into an array
 of maps from field tag to text: namespaces are ignored, text is not trimmed,
-entities are decoded and a repeated tag keeps its last value.  Malformed
-documents come back as a corrupt record, which becomes the poll's error.
+entities are decoded and a repeated tag keeps its last value.  Documents
+``from_xml`` rejects are read again with the standard library's parser
+(rare: records holding text instead of fields); what that parser rejects
+too is malformed and becomes the poll's error.
 """
 
 from __future__ import annotations
