@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import percent
+from ..functions.windows import split_window
 from ..schemas import RAIL_SOURCE
 
 FRESH_MINUTES = 10
@@ -126,14 +127,15 @@ def batch_volume_anomaly(batches: DataFrame, history: int = HISTORY) -> DataFram
     """Each success against the mean of up to ``history`` earlier successes of its feed.
 
     A trailing ROWS frame per feed, ordered by poll time then id, so a late
-    backfilled row takes its place by poll time.
+    backfilled row takes its place by poll time.  The frame is split over
+    range partitions of (feed, time), so no feed is one task.
     """
-    w = (Window.partitionBy(*FEED).orderBy("batch_time", "batch_id")
-         .rowsBetween(-history, -1))
-    framed = (_successes(batches)
-              .select("batch_id", *FEED, "batch_time", "record_count")
-              .withColumn("_hist_sum", F.sum("record_count").over(w))
-              .withColumn("_hist_n", F.count("record_count").over(w)))
+    def trailing(df: DataFrame, w) -> DataFrame:
+        frame = w.rowsBetween(-history, -1)
+        return (df.withColumn("_hist_sum", F.sum("record_count").over(frame))
+                .withColumn("_hist_n", F.count("record_count").over(frame)))
+    rows = _successes(batches).select("batch_id", *FEED, "batch_time", "record_count")
+    framed = split_window(rows, FEED, ["batch_time", "batch_id"], history, trailing)
     return volume_columns(framed)
 
 
@@ -213,8 +215,10 @@ def daily_feed_availability(batches: DataFrame) -> DataFrame:
 def feed_outage_gaps(batches: DataFrame, minutes: int = OUTAGE_MINUTES) -> DataFrame:
     """Stretches longer than ``minutes`` between consecutive distinct success times of a feed."""
     times = _successes(batches).select(*FEED, "batch_time").distinct()
-    w = Window.partitionBy(*FEED).orderBy("batch_time")
-    return (times.withColumn("gap_start", F.lag("batch_time").over(w))
+
+    def previous(df: DataFrame, w) -> DataFrame:
+        return df.withColumn("gap_start", F.lag("batch_time").over(w))
+    return (split_window(times, FEED, ["batch_time"], 1, previous)
             .filter(F.col("gap_start").isNotNull())
             .select(*FEED, "gap_start", F.col("batch_time").alias("gap_end"),
                     _minutes_between(F.col("gap_start"), F.col("batch_time"))
