@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exact import percent
@@ -258,16 +258,18 @@ def vehicle_position_jumps(vehicles: DataFrame, max_speed_kmh: float = MAX_SPEED
     Positions are de-duplicated per (vehicle, timestamp, coordinates), since
     every poll repeats a vehicle's latest position; pairs are consecutive in
     timestamp order, and only pairs with time passing between them count.
-    Distances are great-circle (haversine).  The window is per vehicle, whose
-    positions number one per poll at most.
+    Distances are great-circle (haversine).  The one-row look-back runs over
+    range partitions, so a vehicle reported in every poll is not one task.
     """
     points = (vehicles.filter((F.trim("vehicle_id") != "") & (F.col("timestamp_utc") > 0)
                               & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
               .select("vehicle_id", "timestamp_utc", "latitude", "longitude").distinct())
-    w = Window.partitionBy("vehicle_id").orderBy("timestamp_utc", "latitude", "longitude")
-    prev = (points.withColumn("from_timestamp_utc", F.lag("timestamp_utc").over(w))
-            .withColumn("from_latitude", F.lag("latitude").over(w))
-            .withColumn("from_longitude", F.lag("longitude").over(w))
+    def previous(df: DataFrame, w) -> DataFrame:
+        return (df.withColumn("from_timestamp_utc", F.lag("timestamp_utc").over(w))
+                .withColumn("from_latitude", F.lag("latitude").over(w))
+                .withColumn("from_longitude", F.lag("longitude").over(w)))
+    prev = (split_window(points, ["vehicle_id"], ["timestamp_utc", "latitude", "longitude"], 1,
+                         previous)
             .filter(F.col("from_timestamp_utc").isNotNull()
                     & (F.col("timestamp_utc") > F.col("from_timestamp_utc"))))
     lat1, lat2 = F.radians("from_latitude"), F.radians("latitude")
