@@ -87,7 +87,13 @@ def assign_ledger(outcomes: DataFrame, existing: DataFrame | None = None, base_i
     """
     new = outcomes
     if existing is not None:
-        new = new.join(existing.select(*POLL_KEY).distinct(), POLL_KEY, "left_anti")
+        # New polls span a short time; only ledger rows inside that span can
+        # match, and the bounds reach the Parquet scan of the ledger.
+        lo, hi = outcomes.agg(F.min("batch_time"), F.max("batch_time")).first()
+        recorded = existing.select(*POLL_KEY)
+        if lo is not None:
+            recorded = recorded.filter(F.col("batch_time").between(F.lit(lo), F.lit(hi)))
+        new = new.join(recorded.distinct(), POLL_KEY, "left_anti")
     ok = F.col("status") == "success"
     shaped = new.select(
         *POLL_KEY,
