@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exact import percent
+from ..functions.times import minutes_between
 from ..functions.windows import split_window
 from ..schemas import RAIL_SOURCE
 
@@ -35,8 +36,8 @@ def _as_of(as_of: dt.datetime | str | Column | None) -> Column:
 
 
 def _minutes_between(start: Column, end: Column) -> Column:
-    """Fractional minutes from start to end (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
+    """Fractional minutes from start to end (negative when end is earlier), zone-free."""
+    return minutes_between(start, end)
 
 
 def _successes(batches: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import minutes_between
 from ..schemas import (POLL_KEY, RAIL_ENDPOINT, RAIL_SOURCE, RAIL_STEM, TRIP_ENDPOINT,
                        TRIP_SOURCE, TRIP_STEM)
 
@@ -40,6 +41,19 @@ def scan_landed_files(listing: DataFrame) -> DataFrame:
     return poll_files(listing).drop("content")
 
 
+def stamp_time(stamp: F.Column) -> F.Column:
+    """``yyyyMMdd_HHmmss`` as local wall-clock TIMESTAMP_NTZ, NULL when not a valid time.
+
+    Built from the digits, so no session time zone (and no daylight-saving
+    gap) is involved.
+    """
+    def part(start: int, length: int) -> F.Column:
+        return F.substring(stamp, start, length).try_cast("int")
+    return F.when(stamp.rlike(r"^[0-9]{8}_[0-9]{6}$"),
+                  F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2),
+                                           part(12, 2), part(14, 2)))
+
+
 def _poll_key(name: F.Column) -> list[F.Column]:
     """source_name, endpoint_name, batch_time, _suffix and _feed (recognised) from a file name."""
     stem = F.regexp_extract(name, _NAME, 1)
@@ -53,7 +67,7 @@ def _poll_key(name: F.Column) -> list[F.Column]:
         source = F.when(is_feed, F.lit(src)).otherwise(source)
         endpoint = F.when(is_feed, F.lit(ep)).otherwise(endpoint)
         recognised = recognised | is_feed
-    batch_time = F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz")
+    batch_time = stamp_time(stamp)
     return [source.alias("source_name"), endpoint.alias("endpoint_name"),
             batch_time.alias("batch_time"), suffix.alias("_suffix"),
             (recognised & batch_time.isNotNull()).alias("_feed")]
@@ -135,9 +149,12 @@ def landing_latency(listing: DataFrame, zone: str = "Europe/Dublin") -> DataFram
     """
     files = listing.select("path", "modified_at", *_poll_key(
         F.regexp_extract("path", r"([^/]*)$", 1))).filter(F.col("_feed"))
-    landed = F.from_utc_timestamp(F.col("modified_at"), zone).cast("timestamp_ntz")
-    delay = (F.timestamp_diff("SECOND", F.col("batch_time"), landed).cast("double")
-             / F.lit(60.0))
+    # The landing instant as UTC wall clock, then as wall clock in the zone;
+    # neither step depends on the session time zone.
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros("modified_at"),
+                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    landed = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    delay = minutes_between(F.col("batch_time"), landed)
     return files.select("source_name", "endpoint_name", "batch_time",
                         F.col("path").alias("raw_file_path"), landed.alias("landed_at"),
                         delay.alias("landing_delay_minutes"))

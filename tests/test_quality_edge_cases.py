@@ -176,3 +176,18 @@ def test_route_delay_by_hour(spark):
     updates = _updates(spark, rows)
     out = [tuple(r) for r in delays.route_delay_by_hour(updates).collect()]
     assert out == [("R1", 12, 2, 250.0, 10.0, 1, 0)]
+
+
+def test_spans_ignore_the_session_time_zone(spark):
+    # Wall-clock poll times across the night clocks go forward in Dublin.
+    rows = [(1, "rail_api", dt.datetime(2024, 3, 31, 0, 30), 5, "success"),
+            (2, "rail_api", dt.datetime(2024, 3, 31, 2, 30), 5, "success")]
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Dublin")
+    try:
+        fresh = monitoring.latest_ingestion_freshness(
+            _batches(spark, rows[:1]), dt.datetime(2024, 3, 31, 2, 30)).collect()
+        gaps = monitoring.feed_outage_gaps(_batches(spark, rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert fresh[0].minutes_since_last_success == 120.0
+    assert [g.gap_minutes for g in gaps] == [120.0]
