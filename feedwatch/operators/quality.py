@@ -189,6 +189,11 @@ def _only(suite: DataFrame, *names: str) -> DataFrame:
     return suite.filter(F.col("check_name").isin(*names))
 
 
+def _subset(rules: tuple[Rule, ...], *names: str) -> tuple[Rule, ...]:
+    """Only the named rules, so a single check does not pay for the others' grouping."""
+    return tuple(r for r in rules if r.name in names)
+
+
 def check_total_rows(batches: DataFrame, trains: DataFrame, updates: DataFrame) -> DataFrame:
     """total_rows of every successful poll of both feeds, 0 when nothing is stored."""
     return _only(_both_feeds(batches, trains, updates), "total_rows")
@@ -200,11 +205,17 @@ def check_empty_batch(batches: DataFrame, trains: DataFrame, updates: DataFrame)
 
 
 def _both_feeds(batches, trains, updates) -> DataFrame:
-    return train_quality_suite(batches, trains).unionByName(trip_quality_suite(batches, updates))
+    return (_ledger_suite(batches, trains, RAIL_SOURCE, ())
+            .unionByName(_ledger_suite(batches, updates, TRIP_SOURCE, ())))
 
 
 def _rail_only(batches, trains, name) -> DataFrame:
-    return _only(train_quality_suite(batches, trains), name)
+    return _only(_ledger_suite(batches, trains, RAIL_SOURCE, _subset(TRAIN_RULES, name)), name)
+
+
+def _trip_only(batches, updates, *names) -> DataFrame:
+    return _only(_ledger_suite(batches, updates, TRIP_SOURCE, _subset(TRIP_RULES, *names)),
+                 *names)
 
 
 def check_missing_train_code(batches, trains) -> DataFrame:
@@ -228,12 +239,11 @@ def check_train_status(batches, trains) -> DataFrame:
 
 
 def check_missing_trip_fields(batches, updates) -> DataFrame:
-    return _only(trip_quality_suite(batches, updates),
-                 "missing_trip_id", "missing_route_id", "missing_stop_id")
+    return _trip_only(batches, updates, "missing_trip_id", "missing_route_id", "missing_stop_id")
 
 
 def check_duplicate_trip_stop_time(batches, updates) -> DataFrame:
-    return _only(trip_quality_suite(batches, updates), "duplicate_trip_stop_time")
+    return _trip_only(batches, updates, "duplicate_trip_stop_time")
 
 
 # Raw validation on decoded records (fields MAP<STRING,STRING> with
