@@ -285,6 +285,12 @@ def vehicle_position_jumps(spark, tables_dir):
     return monitoring.vehicle_position_jumps(gtfs_realtime.vehicle_rows(decoded.trips))
 
 
+def vehicle_id_reuse(spark, tables_dir):
+    """Vehicle ids reported on several trips in one poll, over the distinct landed polls."""
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (TRIP_SOURCE,), persist=False)
+    return monitoring.vehicle_id_reuse(gtfs_realtime.vehicle_rows(decoded.trips))
+
+
 def feed_header_summary(spark, tables_dir):
     return gtfs_realtime.feed_header_rows(_decoded_trip_files(spark, tables_dir))
 

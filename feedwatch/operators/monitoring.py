@@ -285,3 +285,17 @@ def vehicle_position_jumps(vehicles: DataFrame, max_speed_kmh: float = MAX_SPEED
             .select("vehicle_id", "from_timestamp_utc", F.col("timestamp_utc").alias("to_timestamp_utc"),
                     "from_latitude", "from_longitude", "latitude", "longitude", "distance_km",
                     "speed_kmh"))
+
+
+def vehicle_id_reuse(vehicles: DataFrame) -> DataFrame:
+    """Vehicle ids reported on more than one trip within one poll.
+
+    One id standing for several vehicles breaks position tracking and the
+    jump check.  Groups are (poll, vehicle id), a handful of rows each.
+    """
+    return (vehicles.filter(F.trim("vehicle_id") != "")
+            .groupBy("batch_time", "vehicle_id")
+            .agg(F.count(F.lit(1)).alias("positions"),
+                 F.count_distinct("trip_id").alias("distinct_trips"),
+                 F.array_sort(F.collect_set("trip_id")).alias("trip_ids"))
+            .filter(F.col("distinct_trips") > 1))

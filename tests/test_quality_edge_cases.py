@@ -191,3 +191,14 @@ def test_spans_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert fresh[0].minutes_since_last_success == 120.0
     assert [g.gap_minutes for g in gaps] == [120.0]
+
+
+def test_vehicle_id_reuse(spark):
+    # Made-up positions: V1 on two trips in one poll, V2 twice on one trip, blank ids ignored.
+    t = dt.datetime(2024, 3, 1, 10, 0)
+    rows = [(t, "V1", "T1"), (t, "V1", "T2"), (t, "V2", "T3"), (t, "V2", "T3"), (t, "", "T4"),
+            (t, "", "T5"), (t + dt.timedelta(minutes=5), "V1", "T1")]
+    vehicles = spark.createDataFrame(rows, "batch_time timestamp_ntz, vehicle_id string, "
+                                           "trip_id string")
+    out = [tuple(r) for r in monitoring.vehicle_id_reuse(vehicles).collect()]
+    assert out == [(t, "V1", 2, 2, ["T1", "T2"])]
