@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ..session import new_run_dir
 
@@ -37,6 +39,11 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def arrow_schema(columns: str | StructType) -> pa.Schema:
+    """The Arrow schema of columns, such as ``doc_id long, text string``."""
+    return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that a chunk holds about ``most`` bytes of text.
@@ -57,23 +64,20 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]],
-              schema: str, column: str = "text") -> DataFrame:
+              schema: str | StructType, column: str = "text") -> DataFrame:
     """Apply a vectorised function to chunks of rows with their whole texts.
 
     ``make`` runs once in each task and returns the function, which turns a
     chunk into the columns of ``schema``.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for chunk in text_chunks(batches, column):
             out = apply(chunk)
             yield pa.RecordBatch.from_arrays(
-                [v if isinstance(v := out[f.name], pa.Array) else pa.array(v, f.type)
+                [v.cast(f.type) if isinstance(v := out[f.name], pa.Array) else pa.array(v, f.type)
                  for f in fields], schema=fields)
 
     return df.mapInArrow(run, schema)

@@ -53,6 +53,7 @@ class Words:
     """Words of a chunk: byte bounds in ``data``, hashes, and each row's range of words."""
 
     data: np.ndarray
+    begins: np.ndarray  # the bytes of row r, and a space, begin at begins[r]
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
@@ -79,7 +80,7 @@ def words_of(texts: pa.Array, lower: bool) -> Words:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values(lower)[data] * power[:len(data)], out=total[1:])
     hashes = mixed((total[ends] - total[starts]) * inverse[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, begins))
+    return Words(data, begins, starts, ends, hashes, np.searchsorted(starts, begins))
 
 
 def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
