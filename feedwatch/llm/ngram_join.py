@@ -145,18 +145,17 @@ def _shared_prefixes(texts: DataFrame, grouped: DataFrame, n: int, percent: int)
     frequent = often["token"].to_numpy().astype(np.int64).view(np.uint64)
     by_value = np.argsort(frequent)
     order = (len(frequent) - by_value).astype(np.int64)  # the most frequent last
-    prefixes = (map_texts(texts, _prefixes(n, percent, frequent[by_value], order),
-                          "node long, size int, tokens array<long>")
-                .where("node is not null").dropDuplicates(["node"])
-                .join(grouped.select("node", "root"), "node", "left")
-                .select("node", "size", F.size("tokens").alias("length"),
-                        F.coalesce("root", "node").alias("own"), F.explode("tokens").alias("token"))
-                .repartition("token"))
-    # Both uses of the prefixes read one shuffle by shingle.
-    across = _tokens_across(prefixes)
+    prefixes = stored(map_texts(texts, _prefixes(n, percent, frequent[by_value], order),
+                                "node long, size int, tokens array<long>")
+                      .where("node is not null").dropDuplicates(["node"]), "prefixes")
+    rows = prefixes.select("node", F.explode("tokens").alias("token"))
+    repeated = rows.groupBy("token").agg(F.count("*").alias("many")).where("many > 1").select("token")
     least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / EXTRA_EVERY)
-    return stored(prefixes.join(across.hint("shuffle_hash"), "token")
-                  .select("node", "size", "length", least.alias("least"), "own", "token"), "matrix")
+    sizes = prefixes.select("node", "size", F.size("tokens").alias("length"), least.alias("least"))
+    rows = (rows.join(repeated, "token").join(sizes, "node").join(grouped, "node", "left")
+            .select("node", "size", "length", "least", F.coalesce("root", "node").alias("own"), "token"))
+    rows = stored(rows, "repeated-shingles")
+    return stored(rows.join(_tokens_across(rows), "token").select(rows.columns), "matrix")
 
 
 def _pairs_across(rows: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
