@@ -1,35 +1,31 @@
-"""Windows over a bounded number of preceding rows, split across range partitions.
+"""Windows over a bounded number of preceding rows, split by a value such as the day.
 
 A window partitioned only by a coarse key (a feed) puts all of that key's
 rows into one task.  When the frame looks back at most ``lookback`` rows, the
-rows can instead be range-partitioned on (key, order) and each range
-computed on its own, once it is given a halo: the last ``lookback`` rows of
-the same key from earlier ranges.  Halos come from a table of per-range
-tails (at most ``lookback`` rows per range and key, so its size is bounded
-by the partition count), joined back on equality of key and tail index.
+rows of each day can instead be computed on their own, once they are given a
+halo: the last ``lookback`` rows of the same key from earlier days.  Halos come
+from a table of the days' last rows, joined back on key and place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def split_window(df: DataFrame, keys: list[str], order: list[str], lookback: int,
-                 add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
-                 partitions: int | None = None) -> DataFrame:
+                 part: Column, add_columns: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
     """Apply ``add_columns(frame, window)`` as if the window were partitioned by ``keys``.
 
     ``window`` is partitioned and ordered for the caller; frames built on it
     must look back at most ``lookback`` rows and never forward.  ``order``
-    should be unique within a key.
+    should be unique within a key, and ``part`` a value of the row that never
+    falls as the order rises.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     cols = df.columns
-    ranged = (df.repartitionByRange(n, *keys, *order)
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = df.withColumn("_range", part)
     # The last `lookback` rows of every (range, key) segment.
     backwards = Window.partitionBy("_range", *keys).orderBy(*[F.col(c).desc() for c in order])
     tails = (ranged.withColumn("_back", F.row_number().over(backwards))

@@ -496,16 +496,18 @@ def _stream_dirs(spark, label):
 
 
 def _table_stream(spark, tables_dir, name):
-    """Files of one table in the tables folder, read as a stream."""
-    return (spark.readStream.option("pathGlobFilter", f"{name}.parquet")
-            .schema(_t(spark, tables_dir, name).schema).parquet(tables_dir))
+    """Files of one table in the tables folder, read as a stream.
+
+    The table is a file, or a folder of part files as Spark writes it.
+    """
+    return spark.readStream.schema(_t(spark, tables_dir, name).schema).parquet(f"{tables_dir}/{name}.parquet*")
 
 
 def stream_ingest_polls(spark, tables_dir):
     """Ingest the landed files as a stream; per poll: outcome, fact and check rows."""
     from .streaming import ingest as stream_ingest
     root, checkpoint = _stream_dirs(spark, "stream-ingest")
-    stream = stream_ingest.listing_stream(spark, tables_dir, 1, glob="landed_files.parquet")
+    stream = stream_ingest.listing_stream(spark, f"{tables_dir}/landed_files.parquet*", 1)
     stream_ingest.start_stream_ingest(stream, root, checkpoint).awaitTermination()
     return stream_ingest.ingest_report(spark, root)
 

@@ -136,7 +136,8 @@ def batch_volume_anomaly(batches: DataFrame, history: int = HISTORY) -> DataFram
         return (df.withColumn("_hist_sum", F.sum("record_count").over(frame))
                 .withColumn("_hist_n", F.count("record_count").over(frame)))
     rows = _successes(batches).select("batch_id", *FEED, "batch_time", "record_count")
-    framed = split_window(rows, FEED, ["batch_time", "batch_id"], history, trailing)
+    framed = split_window(rows, FEED, ["batch_time", "batch_id"], history,
+                          F.to_date("batch_time"), trailing)
     return volume_columns(framed)
 
 
@@ -219,7 +220,7 @@ def feed_outage_gaps(batches: DataFrame, minutes: int = OUTAGE_MINUTES) -> DataF
 
     def previous(df: DataFrame, w) -> DataFrame:
         return df.withColumn("gap_start", F.lag("batch_time").over(w))
-    return (split_window(times, FEED, ["batch_time"], 1, previous)
+    return (split_window(times, FEED, ["batch_time"], 1, F.to_date("batch_time"), previous)
             .filter(F.col("gap_start").isNotNull())
             .select(*FEED, "gap_start", F.col("batch_time").alias("gap_end"),
                     _minutes_between(F.col("gap_start"), F.col("batch_time"))
@@ -270,7 +271,7 @@ def vehicle_position_jumps(vehicles: DataFrame, max_speed_kmh: float = MAX_SPEED
                 .withColumn("from_latitude", F.lag("latitude").over(w))
                 .withColumn("from_longitude", F.lag("longitude").over(w)))
     prev = (split_window(points, ["vehicle_id"], ["timestamp_utc", "latitude", "longitude"], 1,
-                         previous)
+                         F.floor(F.col("timestamp_utc") / 86400), previous)
             .filter(F.col("from_timestamp_utc").isNotNull()
                     & (F.col("timestamp_utc") > F.col("from_timestamp_utc"))))
     lat1, lat2 = F.radians("from_latitude"), F.radians("latitude")

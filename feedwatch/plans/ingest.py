@@ -11,6 +11,7 @@ same run (a retried job or a replayed micro-batch) writes the same rows once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,15 +114,17 @@ class IngestResult:
     decoded: DecodedPolls | None = None
 
 
-def ingest_polls(spark: SparkSession, listing: DataFrame, root: str, run_id: str = "batch",
+def ingest_polls(spark: SparkSession, listing: DataFrame, root: str, run_id: str | None = None,
                  feeds: tuple[str, ...] = (RAIL_SOURCE, TRIP_SOURCE), exports_on: bool = True,
                  created_at: Column | None = None, keep_decoded: bool = False) -> IngestResult:
     """Ingest a listing of landed files into the store under ``root``.
 
     Polls already in the store's ledger (same source, endpoint and time) are
     skipped with their facts and checks; new polls get ids above the current
-    maximum.  Rerunning with the same ``run_id`` replaces that run's rows.
+    maximum.  Each call is a run of its own, added to what the store holds;
+    rerunning with a ``run_id`` given before replaces that run's rows.
     """
+    run_id = run_id or f"run-{uuid.uuid4().hex}"
     layout = IngestLayout(root.rstrip("/"))
     store = TableStore(spark, layout.tables).declare()
     created = created_at if created_at is not None else F.localtimestamp()

@@ -30,7 +30,7 @@ class DecodedPolls:
     def __init__(self, listing: DataFrame,
                  feeds: tuple[str, ...] = (RAIL_SOURCE, TRIP_SOURCE), persist: bool = True):
         polls = landing.scan_landed_files(landing.distinct_listing(listing))
-        polls = landing.spread(polls.filter(F.col("source_name").isin(*feeds)))
+        polls = polls.filter(F.col("source_name").isin(*feeds))
         self.rail = rail_xml.parse_rail_payloads(landing.feed_payloads(polls, RAIL_SOURCE))
         self.trips = gtfs_realtime.decode_gtfs_payloads(landing.feed_payloads(polls, TRIP_SOURCE))
         if persist:
@@ -92,7 +92,8 @@ def assign_ledger(outcomes: DataFrame, existing: DataFrame | None = None, base_i
         lo, hi = outcomes.agg(F.min("batch_time"), F.max("batch_time")).first()
         recorded = existing.select(*POLL_KEY)
         if lo is not None:
-            recorded = recorded.filter(F.col("batch_time").between(F.lit(lo), F.lit(hi)))
+            recorded = recorded.filter(F.col("batch_time").between(
+                *(F.lit(str(t)).cast("timestamp_ntz") for t in (lo, hi))))
         new = new.join(recorded.distinct(), POLL_KEY, "left_anti")
     ok = F.col("status") == "success"
     shaped = new.select(
@@ -101,8 +102,8 @@ def assign_ledger(outcomes: DataFrame, existing: DataFrame | None = None, base_i
         F.when(ok, processed if processed is not None else F.lit(None)).cast("string")
         .alias("processed_file_path"),
         "record_count", "status", "error_message", "landed_path")
-    return consecutive_ids(shaped, ["batch_time", "source_name", "endpoint_name"], base_id,
-                           "batch_id").select(*LEDGER_COLUMNS, "landed_path")
+    return consecutive_ids(shaped, ["batch_time", "source_name", "endpoint_name"],
+                           F.to_date("batch_time"), base_id, "batch_id").select(*LEDGER_COLUMNS, "landed_path")
 
 
 def failed_polls(outcomes: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ _MESSAGES = {
                        (3, "departure", 1, 11, "StopTimeEvent"), (4, "stop_id", 1, 9, None)],
     "StopTimeEvent": [(1, "delay", 1, 5, None), (2, "time", 1, 3, None), (3, "uncertainty", 1, 5, None)],
     "TripDescriptor": [(1, "trip_id", 1, 9, None), (2, "start_time", 1, 9, None),
-                       (3, "start_date", 1, 9, None), (4, "schedule_relationship", 1, 14, "ScheduleRelationship"),
+                       (3, "start_date", 1, 9, None), (4, "schedule_relationship", 1, 5, None),
                        (5, "route_id", 1, 9, None), (6, "direction_id", 1, 13, None)],
     "VehicleDescriptor": [(1, "id", 1, 9, None), (2, "label", 1, 9, None), (3, "license_plate", 1, 9, None)],
     "VehiclePosition": [(1, "trip", 1, 11, "TripDescriptor"), (2, "position", 1, 11, "Position"),
@@ -54,8 +54,6 @@ _MESSAGES = {
 # Enum values of the format.
 _ENUMS = {
     "Incrementality": [("FULL_DATASET", 0), ("DIFFERENTIAL", 1)],
-    "ScheduleRelationship": [("SCHEDULED", 0), ("ADDED", 1), ("UNSCHEDULED", 2), ("CANCELED", 3),
-                             ("REPLACEMENT", 5), ("DUPLICATED", 6), ("DELETED", 7)],
 }
 _PACKAGE = "feedwatch.gtfs_realtime"
 
@@ -135,14 +133,25 @@ def _event(stu, name):
 
 
 def decode_feed(data: bytes) -> dict:
-    """Decode one FeedMessage payload into plain values; errors are returned, not raised."""
+    """Decode one FeedMessage payload into plain values; errors are returned, not raised.
+
+    Text that is not UTF-8 and numbers beyond their column's type are errors of
+    the payload too.
+    """
     from google.protobuf.message import DecodeError
 
-    feed = feed_message_class()()
     try:
-        feed.ParseFromString(data)
-    except (DecodeError, ValueError, RuntimeError) as exc:
+        decoded = _plain_values(data)
+        for name, kind in DECODED_FIELDS:
+            pa.array([decoded[name]], type=kind)
+    except (DecodeError, ValueError, RuntimeError, OverflowError, pa.ArrowException) as exc:
         return {"decode_error": f"not a GTFS-Realtime FeedMessage: {exc}"}
+    return decoded
+
+
+def _plain_values(data: bytes) -> dict:
+    feed = feed_message_class()()
+    feed.ParseFromString(data)
     trip_updates, vehicles = [], []
     ordinal = 0
     for pos, entity in enumerate(feed.entity, start=1):

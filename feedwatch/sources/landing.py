@@ -111,31 +111,6 @@ def distinct_listing(listing: DataFrame) -> DataFrame:
     return listing.join(rejected, "path", "left_anti")
 
 
-def spread(payloads: DataFrame, key: str = "raw_file_path") -> DataFrame:
-    """Spread payload rows over the cluster's cores when the input is only a few splits.
-
-    Decoding is CPU-bound per file, while scans and adaptive execution size
-    partitions by bytes.  A landing scan of many files, or of files large
-    enough for many splits, is left as it is (no shuffle); a small one is
-    hash-partitioned by file.  The decision reads file metadata only.
-    """
-    spark = payloads.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = payloads.inputFiles()
-    if len(files) >= cores:
-        return payloads
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    if total // max(split, 1) + 1 >= cores:
-        return payloads
-    return payloads.repartition(cores, key)
-
-
 def feed_payloads(payloads: DataFrame, source: str) -> DataFrame:
     return payloads.filter(F.col("source_name") == source)
 

@@ -1,8 +1,8 @@
 """Continuous ingestion of newly landed poll files.
 
 A file-source stream of the landing listing feeds ``foreachBatch``; each
-micro-batch runs the batch ingestion with the micro-batch id as its run
-label.  The stream's checkpoint records which files were processed, the
+micro-batch runs the batch ingestion with the stream and the micro-batch
+id as its run label.  The stream's checkpoint records which files were processed, the
 ledger (written last in each micro-batch) records which polls are stored,
 and a replayed micro-batch rewrites only its own run's rows, so stopping and
 restarting at any point ends with each poll stored once.
@@ -10,6 +10,8 @@ restarting at any point ends with each poll stored once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from ..plans import ingest
 from ..plans.store import TableStore
 from ..schemas import BINARY_FILE, LISTING, POLL_KEY
 
-EPOCH_LABEL = "epoch-{:012d}"
+EPOCH_LABEL = "stream-{}-epoch-{:012d}"
 
 
 def listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -42,10 +44,15 @@ def listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.schema(LISTING).parquet(path)
 
 
-def ingest_micro_batch(root: str):
-    """The foreachBatch body: ingest one micro-batch of listing rows into the store at root."""
+def ingest_micro_batch(root: str, checkpoint: str):
+    """The foreachBatch body: ingest one micro-batch of listing rows into the store at root.
+
+    Run labels carry the stream's identity, its checkpoint, so that several
+    streams can fill one store.
+    """
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
     def run(batch: DataFrame, epoch_id: int) -> None:
-        ingest.ingest_polls(batch.sparkSession, batch, root, run_id=EPOCH_LABEL.format(epoch_id))
+        ingest.ingest_polls(batch.sparkSession, batch, root, run_id=EPOCH_LABEL.format(stream, epoch_id))
     return run
 
 
@@ -53,7 +60,7 @@ def start_stream_ingest(stream: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
                         body=None) -> StreamingQuery:
     """Start ingesting a listing stream into the store at ``root``."""
-    writer = (stream.writeStream.foreachBatch(body or ingest_micro_batch(root))
+    writer = (stream.writeStream.foreachBatch(body or ingest_micro_batch(root, checkpoint))
               .option("checkpointLocation", checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

@@ -9,7 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from feedwatch.functions.ids import consecutive_ids
 from feedwatch.plans import exports, ingest
+from feedwatch.plans.store import TableStore
 from feedwatch.schemas import LISTING
 from feedwatch.streaming import ingest as stream_ingest
 from test_decoders import _feed
@@ -187,3 +189,22 @@ def test_landing_folder_batch_and_stream(spark):
                     for r in stream_ingest.ingest_report(spark, f"{root}/out").collect())
     assert report == [("100000", "success", 2, 6), ("100500", "failed", 0, 0),
                       ("102000", "success", 0, 2)]
+
+
+def test_ids_are_consecutive_over_many_polls(spark):
+    times = spark.range(20_000).select(
+        F.timestamp_add("MINUTE", F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("t"))
+    numbered = consecutive_ids(times, ["t"], F.to_date("t"), base=5)
+    row = numbered.agg(F.count_distinct("row_id"), F.min("row_id"), F.max("row_id")).first()
+    assert tuple(row) == (20_000, 6, 20_005)
+    assert numbered.where("row_id = 1446").first()["t"].isoformat() == "2024-01-02T00:00:00"
+
+
+def test_each_call_adds_a_run_and_an_empty_rerun_clears_its_own(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path)).declare()
+    rows = spark.createDataFrame([(1, 1), (2, 2)], "snapshot_id long, batch_id long")
+    store.write("trains", rows, "first")
+    store.write("trains", rows.where("batch_id = 1"), "second")
+    assert store.read("trains").count() == 3
+    store.write("trains", rows.where("batch_id = 9"), "first")
+    assert store.read("trains").count() == 1

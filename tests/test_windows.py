@@ -17,13 +17,13 @@ def _trailing(df, w):
             .withColumn("p", F.lag("t").over(w)))
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7, 40])
-def test_split_window_matches_plain_window(spark, partitions):
-    rng = random.Random(partitions)
+@pytest.mark.parametrize("length", [1, 7, 60, 1000])
+def test_split_window_matches_plain_window(spark, length):
+    rng = random.Random(length)
     # Made-up series: one key with most rows, sparse keys, NULL values.
     rows = [("hot" if rng.random() < 0.7 else f"k{rng.randint(0, 5)}", t,
              None if rng.random() < 0.1 else rng.randint(0, 100)) for t in range(400)]
     df = spark.createDataFrame(rows, "k string, t int, v int")
     plain = _trailing(df, Window.partitionBy("k").orderBy("t"))
-    split = split_window(df, ["k"], ["t"], 5, _trailing, partitions=partitions)
+    split = split_window(df, ["k"], ["t"], 5, F.floor(F.col("t") / length), _trailing)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
