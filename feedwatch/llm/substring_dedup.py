@@ -24,7 +24,7 @@ from .words import mixed, run_hashes, words_of
 
 ANCHOR_WORDS = 12
 SHARD_WORDS = 400_000  # words of text in an index, on average
-SEEDED = 16  # words of a window that the suffix sort has already matched
+PACKED = 3  # words that the suffix sort compares at first; it doubles them until they exceed a window
 
 
 class WaveletTree:
@@ -63,32 +63,34 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, times: np.ndarray, si
     ``times`` says how often the passage at each position stands for an equal one.
     """
     kinds, symbols = np.unique(text, return_inverse=True)
-    end = len(text)
-    ranks, depth, first = symbols.astype(np.int64), 1, None
-    while depth < size:  # sort suffixes by ever more of their first words
-        ahead = np.zeros(end, np.int64)
-        ahead[:max(0, end - depth)] = ranks[depth:] + 1
-        order = np.argsort(ranks * (end + 2) + ahead, kind="stable")
-        key = ranks[order] * (end + 2) + ahead[order]
-        new = np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1))
-        ranks = np.empty(end, np.int64)
-        ranks[order] = np.repeat(new, np.diff(np.append(new, end)))
+    end, bits = len(text), int(len(kinds)).bit_length()
+    following = np.zeros(end + PACKED, np.int64)
+    following[:end] = symbols + 1
+    packed = sum(following[k:k + end] << bits * (PACKED - 1 - k) for k in range(PACKED))
+    depth = PACKED
+    while True:  # rank suffixes by ever more of their first words
+        order = np.argsort(packed)
+        rises = np.flatnonzero(np.diff(packed[order], prepend=-1))
+        if depth >= size:
+            break
+        ranks, bounds, ranked = np.empty(end, np.int64), np.append(rises, end), depth
+        ranks[order] = np.repeat(rises, np.diff(bounds))
+        packed = ranks * (end + 1)
+        packed[:max(0, end - depth)] += ranks[depth:] + 1
         depth *= 2
-        if depth == SEEDED:
-            first, bounds = ranks, np.append(new, end)
     tree = WaveletTree(symbols[order - 1], len(kinds))
     below = np.concatenate(([0], np.cumsum(np.bincount(symbols, minlength=len(kinds)))))
     weight = np.concatenate(([0], np.cumsum(times[order])))
-    active = np.arange(len(starts))
-    tail = starts + size - (SEEDED if first is not None else 0)
-    low = first[tail] if first is not None else np.zeros(len(starts), np.int64)
-    high = bounds[np.searchsorted(bounds, low, side="right")] if first is not None else np.full(len(starts), end)
-    for _ in range(size - (SEEDED if first is not None else 0)):
-        tail = tail - 1
+    # The last ranks but one give the rows that match a window's last words.
+    active, tail = np.arange(len(starts)), starts + size - ranked
+    low = ranks[tail]
+    high = bounds[np.searchsorted(bounds, low, side="right")]
+    for _ in range(size - ranked):
+        more = weight[high] - weight[low] > 1
+        active, tail, low, high = active[more], tail[more] - 1, low[more], high[more]
         word = symbols[tail]
         low, high = (below[word] + tree.rank(word, x) for x in (low, high))
-        more = weight[high] - weight[low] > 1
-        active, tail, low, high = active[more], tail[more], low[more], high[more]
+    active = active[weight[high] - weight[low] > 1]
     found = np.zeros(len(starts), bool)
     found[active] = True
     return found
@@ -151,33 +153,49 @@ def _search(size: int):
         begins = words.rows[:-1] + np.arange(len(frame))
         starts = np.flatnonzero(np.arange(len(text)) + size <= (gaps[row]))
         found = repeated_windows(text, starts, frame["times"].to_numpy()[row], size)
-        hit = pd.DataFrame({"row": row[starts[found]], "at": (starts - begins[row[starts]])[found]})
-        spans = hit.groupby("row")["at"].agg(list)
+        at, row = (starts - begins[row[starts]])[found], row[starts[found]]
+        new = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+        last = at[np.append(new[1:], len(at)) - 1] if len(at) else at
+        spans = pd.DataFrame({"row": row[new], "at": list(np.stack((at[new], last), 1))}
+                             ).groupby("row")["at"].agg(lambda pairs: np.concatenate(list(pairs)))
         return frame.loc[spans.index, ["anchor", "segment"]].assign(repeated=spans)
     return run
 
 
+def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join runs of windows that follow each other; a document keeps a few pairs of starts."""
+    for frame in frames:
+        out = []
+        for pairs in frame["repeated"]:
+            runs = np.sort(np.asarray(pairs).reshape(-1, 2), axis=0)  # the runs do not overlap
+            new = np.append(True, runs[1:, 0] > runs[:-1, 1] + 1)
+            out.append(np.stack((runs[new, 0], runs[np.append(new[1:], True), 1]), 1).ravel())
+        yield pd.DataFrame({"key": frame["key"], "repeated": out})
+
+
 def _covered(docs: DataFrame, size: int) -> DataFrame:
-    """``key, repeated``: the starts of each text's windows that occur elsewhere too."""
+    """``key, repeated``: first and last starts of each text's windows that occur elsewhere too."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
-    segments = map_texts(keyed, _segments(size), "anchor long, segment long, key long, first int, last int"
-                         ).repartition("anchor")
-    # Both uses of the segments read one shuffle by anchor.
+    segments = stored(map_texts(keyed, _segments(size),
+                                "anchor long, segment long, key long, first int, last int"), "segments")
     often = segments.groupBy("anchor").agg(F.count("*").alias("many")).where("many > 1").select("anchor")
-    shared = stored(segments.join(often.hint("shuffle_hash"), "anchor"), "segments")
+    shared = stored(segments.join(often, "anchor"), "shared-segments")
     one = shared.groupBy("anchor", "segment").agg(
         F.count("*").alias("times"), F.min(F.struct("key", "first", "last")).alias("one"))
     wanted = stored(one.groupBy("one.key").agg(F.collect_list(
         F.struct("anchor", "segment", "times", "one.first", "one.last")).alias("wanted")), "wanted")
-    passages = stored(map_texts(keyed.join(if_small(wanted), "key"), _passages(size),
-                                "anchor long, segment long, times long, passage binary").dropDuplicates(["anchor", "segment"]), "passages")
-    words = passages.agg(F.sum(F.length("passage"))).first()[0] or 0
-    shards = 1 + words // (6 * SHARD_WORDS)
+    some = keyed.join(if_small(wanted.select("key")), "key", "left_semi")
+    passages = stored(map_texts(some.join(wanted, "key"), _passages(size),
+                                "anchor long, segment long, times long, passage binary")
+                      .dropDuplicates(["anchor", "segment"]), "passages")
+    size_of_all = passages.agg(F.sum(F.length("passage"))).first()[0] or 0
+    shards = 1 + size_of_all // (6 * SHARD_WORDS)
     found = (passages.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
              .applyInPandas(_search(size), "anchor long, segment long, repeated array<int>"))
-    return stored(shared.join(stored(found, "repeated"), ["anchor", "segment"])
+    spans = (shared.join(stored(found, "repeated"), ["anchor", "segment"])
                   .select("key", F.expr("transform(repeated, x -> x + first)").alias("at"))
-                  .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("repeated")), "covered")
+                  .groupBy("key").agg(F.flatten(F.collect_list("at")).alias("repeated")))
+    return stored(spans.mapInPandas(_merged, "key long, repeated array<int>"), "covered")
 
 
 def _kept(size: int):
@@ -190,8 +208,8 @@ def _kept(size: int):
                 removed.append(0)
                 continue
             edge = np.zeros(b - a + 1, np.int64)
-            np.add.at(edge, np.array(starts), 1)
-            np.add.at(edge, np.array(starts) + size, -1)
+            np.add.at(edge, np.array(starts[::2]), 1)
+            np.add.at(edge, np.array(starts[1::2]) + size, -1)
             gone = np.cumsum(edge[:-1]) > 0
             bounds = np.append(words.starts[a:b], words.begins[row + 1] - 1)
             change = np.flatnonzero(np.diff(gone, prepend=True, append=True))
@@ -209,7 +227,7 @@ def _judged(docs: DataFrame, size: int) -> DataFrame:
                        F.xxhash64("doc_id", "text").alias("key"))
     schema = rows.select("row", "text", F.lit(0).cast("long").alias("n_words"),
                          F.lit(0).cast("long").alias("n_removed")).schema
-    return map_texts(rows.join(if_small(_covered(docs, size)), "key", "left").select("row", "text", "repeated"),
+    return map_texts(rows.join(if_small(_covered(docs, size), "repeated"), "key", "left").select("row", "text", "repeated"),
                      _kept(size), schema)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from ..session import new_run_dir
 
-# A join side of at most this many short rows (some 50 MB hashed) is sent to
-# every executor; a larger one is joined by shuffling both sides.
-BROADCAST_ROWS = 500_000
+# A join side of at most this many short rows and array elements (some 50 MB
+# each) is sent to every executor; a larger one is joined by shuffling both sides.
+BROADCAST_ROWS, BROADCAST_ELEMENTS = 500_000, 4_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,9 +34,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if its counted size allows it."""
-    return F.broadcast(df) if df.count() <= rows else df
+def if_small(df: DataFrame, array: str | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if its counted size allows it.
+
+    Its rows are short, but for one column of integers if ``array`` names it.
+    """
+    elements = F.sum(F.size(array)) if array else F.lit(0)
+    rows, values = df.agg(F.count("*"), elements).first()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS and (values or 0) <= BROADCAST_ELEMENTS else df
 
 
 def arrow_schema(columns: str | StructType) -> pa.Schema:
