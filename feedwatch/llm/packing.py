@@ -10,8 +10,10 @@ belongs to its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,11 +23,15 @@ from pyspark.sql import functions as F
 
 from .tables import map_texts, stored
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 # About so many pieces are ranked together in one group.
 RANKED_TOGETHER = 50_000
 
 
+# A space at either end or beside other white space; NUL marks the cuts.
+_LOOSE_SPACE = re.compile(r"^ |\s | \s| $|\0")
+
+
 class CachedTokenizer:
     """Token ids as little-endian unsigned 32-bit bytes, remembering words already seen.
 
@@ -48,12 +54,9 @@ class CachedTokenizer:
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split: list[list[str] | None] = []
+        split: list[list[str]] = []
         for text in texts:
-            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-            plain = all(len(w) > 1 and not w[1].isspace() for w in words[1:]) and \
-                not any(w[-1:].isspace() for w in words[:-1])
-            split.append(words if plain else [text])
+            split.append([text] if _LOOSE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0"))
         wanted = {w for words in split for w in words} - self._known.keys()
         if len(self._known) + len(wanted) > CACHED_WORDS:
             self._known.clear()
@@ -64,6 +67,12 @@ class CachedTokenizer:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
+@cache
+def _tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer for all tasks of a worker process, which share its words."""
+    return CachedTokenizer(path)
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id: int = 2) -> DataFrame:
     """``doc_id, piece, start, length, ids``: the token ids of every document in pieces.
 
@@ -74,7 +83,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def make():
-        tokenizer = CachedTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
 
         def apply(chunk: pa.RecordBatch) -> dict:
             rows: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids")}
