@@ -24,9 +24,8 @@ def standardise_train_fields(records: DataFrame, renames: dict[str, str] = RAIL_
                              column: str = "fields") -> DataFrame:
     """Trim and lower-case every key of the field map, then rename the known rail tags.
 
-    from_xml keeps one value per distinct tag, so two tags differing only in
-    case (or in surrounding spaces) reach here as separate keys; the key seen
-    last in the record wins, as in document order.
+    Tags differing only in case (or in surrounding spaces) reach here as
+    separate keys, in the order of their last occurrence; the last one wins.
     """
     entries = F.map_entries(F.col(column))
 

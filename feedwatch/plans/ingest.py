@@ -88,7 +88,7 @@ def vehicle_position_rows(decoded: DecodedPolls, ledger: DataFrame,
     return stamped.select(row_id(F.col("batch_id"), F.col("entity_position"))
                           .alias("vehicle_position_id"),
                           "batch_id", "entity_position", "entity_id", "trip_id", "route_id",
-                          "start_time", "start_date", "schedule_relationship", "vehicle_id",
+                          "start_time", "start_date", "vehicle_id",
                           "latitude", "longitude", "timestamp_utc", "batch_time",
                           created_at.alias("created_at"))
 

@@ -1,115 +1,80 @@
-"""Decoding rail XML polls with Spark's built-in XML parser.
+"""Decoding rail XML polls: one row per record of every readable payload.
 
 A poll is a root element holding one child per train, and each train one
-child per field.  ``from_xml`` parses every payload on the JVM into an array
-of maps from field tag to text: namespaces are ignored, text is not trimmed,
-entities are decoded and a repeated tag keeps its last value.  Documents
-``from_xml`` rejects are read again with the standard library's parser
-(rare: records holding text instead of fields); what that parser rejects
-too is malformed and becomes the poll's error.
+child per field.  Payloads are parsed once, where they are read, by the
+standard library's XML parser in Arrow batches: it accepts exactly the
+well-formed documents, follows their declared encoding and keeps the order of
+elements.  A document that it rejects becomes the error of its poll.
 """
 
 from __future__ import annotations
 
 import sys
+import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The fallback reader runs on executors without feedwatch installed.
+# The parser runs on executors without feedwatch installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROW_TAG = "Train"
 
-_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "excludeAttribute": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
+def _local_name(tag: str) -> str:
+    return tag.rsplit("}", 1)[-1]
 
 
-def _empty_map() -> Column:
-    return F.create_map().cast("map<string,string>")
+def document_records(data: bytes) -> tuple[list | None, str | None]:
+    """(records, error) of one document; one of them is None.
 
-
-def parse_rail_payloads(payloads: DataFrame, row_tag: str = ROW_TAG) -> DataFrame:
-    """Per poll file: the records array (NULL when unreadable) and the error, if any.
-
-    Columns: the payload columns without the bytes, ``records`` (array of
-    field maps, empty maps for records without fields, NULL values for empty
-    elements) and ``error`` (fetch error, or a decode error for malformed XML).
-
-    ``from_xml`` reads every well-formed document on the JVM.  A document it
-    cannot map (a record holding text instead of fields, mixed content) is
-    read again by the standard library's XML parser inside ``mapInArrow``; only
-    documents that parser rejects as well are malformed.
+    A record is a child of the root, as (local tag name, text) pairs of its own
+    children.  An empty element has the text None.  A repeated tag keeps its last
+    value and place, so pairs are in the order of last occurrence.
     """
-    schema = f"`{row_tag}` array<map<string,string>>, _corrupt_record string"
-    text = F.col("payload").cast("string")
-    valid = F.is_valid_utf8(text)
-    parsed = F.from_xml(F.when(valid, text), schema, _OPTIONS)
-    cleaned = F.transform(
-        F.coalesce(parsed[row_tag], F.array().cast("array<map<string,string>>")),
-        lambda m: F.transform_values(F.coalesce(m, _empty_map()),
-                                     lambda k, v: F.nullif(v, F.lit(""))))
-    error = (F.when(F.col("fetch_error").isNotNull(), F.col("fetch_error"))
-             .when(F.col("payload").isNull(), F.lit("no payload"))
-             .when(~valid, F.lit("malformed XML: the payload is not valid UTF-8")))
-    keep = [c for c in payloads.columns if c != "payload"]
-    staged = payloads.select(*keep, "payload", error.alias("error"),
-                             parsed["_corrupt_record"].isNotNull().alias("_rejected"),
-                             cleaned.alias("_records"))
-    direct = (staged.filter(F.col("error").isNotNull() | ~F.col("_rejected"))
-              .select(*keep, F.when(F.col("error").isNull(), F.col("_records")).alias("records"),
-                      "error"))
-    rejected = staged.filter(F.col("error").isNull() & F.col("_rejected")).select(*keep, "payload")
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                        for f in payloads.schema.fields if f.name in keep)
-    reread = rejected.mapInArrow(_reread(keep, row_tag),
-                                 f"{key_ddl}, records array<map<string,string>>, error string")
-    return direct.unionByName(reread)
-
-
-def tree_records(data: bytes, row_tag: str = ROW_TAG):
-    """(records, error) of one document with the standard library's XML parser.
-
-    One field map per child of the root named ``row_tag`` (namespace removed);
-    each field is its child's local tag name mapped to its text, NULL when
-    empty, the last repeated tag winning.
-    """
-    import xml.etree.ElementTree as ET
     try:
         root = ET.fromstring(data)
-    except ET.ParseError as exc:
+    except (ET.ParseError, LookupError, ValueError) as exc:  # also unknown encodings
         return None, f"malformed XML: {exc}"
     records = []
     for child in root:
-        if child.tag.rsplit("}", 1)[-1] != row_tag:
-            continue
-        fields = {}
+        fields: dict[str, str | None] = {}
         for field in child:
-            text = "".join(field.itertext())
-            fields[field.tag.rsplit("}", 1)[-1]] = text if text != "" else None
+            name = _local_name(field.tag)
+            fields.pop(name, None)
+            fields[name] = "".join(field.itertext()) or None
         records.append(list(fields.items()))
     return records, None
 
 
-def _reread(keys: list[str], row_tag: str):
+def parse_rail_payloads(payloads: DataFrame) -> DataFrame:
+    """Per poll file: the records array (NULL when unreadable) and the error, if any.
+
+    Columns: the payload columns without the bytes, ``records`` (array of
+    field maps, empty maps for records without fields, NULL values for empty
+    elements) and ``error`` (fetch error, or a decode error for malformed XML).
+    """
+    keep = [f for f in payloads.schema.fields if f.name != "payload"]
     record_type = pa.list_(pa.map_(pa.string(), pa.string()))
 
-    def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [tree_records(data, row_tag) for data in batch.column("payload").to_pylist()]
-            arrays = [batch.column(k) for k in keys]
-            arrays.append(pa.array([r for r, _ in results], type=record_type))
-            arrays.append(pa.array([e for _, e in results], type=pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, names=[*keys, "records", "error"])
-    return reread
+            records, errors = [], []
+            for data, failed in zip(batch.column("payload"), batch.column("fetch_error").to_pylist()):
+                found, error = None, failed
+                if error is None:
+                    found, error = (document_records(data.as_py()) if data.is_valid
+                                    else (None, "no payload"))
+                records.append(found)
+                errors.append(error)
+            arrays = [batch.column(f.name) for f in keep]
+            yield pa.RecordBatch.from_arrays(
+                [*arrays, pa.array(records, record_type), pa.array(errors, pa.string())],
+                names=[*[f.name for f in keep], "records", "error"])
+
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep)
+    return payloads.mapInArrow(parse, f"{kept}, records array<map<string,string>>, error string")
 
 
 def rail_records(parsed: DataFrame) -> DataFrame:
@@ -120,7 +85,7 @@ def rail_records(parsed: DataFrame) -> DataFrame:
             .select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), "fields"))
 
 
-def decode_rail_xml(payloads: DataFrame, row_tag: str = ROW_TAG) -> DataFrame:
+def decode_rail_xml(payloads: DataFrame) -> DataFrame:
     """Records of every readable rail payload, copies decoded separately."""
-    return rail_records(parse_rail_payloads(payloads, row_tag)).select(
+    return rail_records(parse_rail_payloads(payloads)).select(
         "raw_file_path", "batch_time", "position", "fields")

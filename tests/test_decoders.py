@@ -19,13 +19,13 @@ def _element_tree_records(data: bytes):
     """Brute-force reading of a rail poll: one dict per child of the root, or None if malformed."""
     try:
         root = ET.fromstring(data)
-    except ET.ParseError:
+    except (ET.ParseError, LookupError):
         return None
     records = []
     for child in root:
         fields = {}
         for field in child:
-            fields[field.tag.split("}")[-1]] = field.text if field.text != "" else None
+            fields[field.tag.split("}")[-1]] = "".join(field.itertext()) or None
         records.append(fields)
     return records
 
@@ -44,6 +44,12 @@ DOCS = {
     "mixed_record": b"<Trains><Train>pre<A>1</A>post</Train>\n  <Train>\n  </Train></Trains>",
     "truncated": b"<Trains><Train><TrainCode>A</TrainCode>",
     "not_utf8": b"<Trains><Train><A>\xff\xfe</A></Train></Trains>",
+    "text_after": b"<Trains><Train><A>1</A></Train></Trains>more",
+    "second_root": b"<Trains><Train><A>1</A></Train></Trains><Trains/>",
+    "other_tags": b"<Trains><Train><A>1</A></Train><Note><A>2</A></Note><Train><A>3</A></Train></Trains>",
+    "latin_1": b'<?xml version="1.0" encoding="ISO-8859-1"?><Trains><Train><A>\xe9</A></Train></Trains>',
+    "unknown_encoding": b'<?xml version="1.0" encoding="none-such"?><Trains><Train><A>1</A></Train></Trains>',
+    "nested_markup": b"<Trains><Train><A>late <b>very</b> late</A></Train></Trains>",
 }
 
 
@@ -98,6 +104,23 @@ def test_standardise_is_case_blind(spark):
     assert out == [{"train_code": "B", "direction": "N"}, {"train_code": "C"}]
 
 
+def test_last_of_tags_that_differ_in_case_wins(spark):
+    # A made-up record with enough fields to shuffle a map that forgets their order.
+    others = b"".join(b"<F%d>x</F%d>" % (i, i) for i in range(6))
+    docs = {"up": b"<T><R><traincode>1</traincode>" + others + b"<TrainCode>2</TrainCode></R></T>",
+            "down": b"<T><R><TrainCode>1</TrainCode>" + others + b"<traincode>2</traincode></R></T>",
+            "again": b"<T><R><TrainCode>1</TrainCode><traincode>3</traincode><TrainCode>2</TrainCode></R></T>"}
+    out = cleaning.standardise_train_fields(rail_xml.decode_rail_xml(_payloads(spark, docs))).collect()
+    assert [r.fields["train_code"] for r in out] == ["2", "2", "2"]
+
+
+def test_rail_payloads_are_scanned_once(spark, data_root):
+    listing = read_table(spark, os.path.join(data_root, "sf0.001"), "landed_files")
+    records = rail_xml.decode_rail_xml(landing.feed_payloads(landing.scan_landed_files(listing), "rail_api"))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 # A minimal protobuf wire writer for made-up GTFS-Realtime messages.
 
 def _varint(n: int) -> bytes:
