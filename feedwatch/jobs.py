@@ -346,6 +346,7 @@ def validate_rail_polls(spark, tables_dir):
 def assign_batch_ledger(spark, tables_dir):
     """A fresh ledger for the landed polls, written to a new store and read back."""
     root = new_run_dir(spark, "ledger")
+    exports.archive_payloads(spark, _listing(spark, tables_dir), ingest.IngestLayout(root).archive)
     decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), persist=False)
     ledger = ledger_plan.assign_ledger(decoded.outcomes(),
                                        archive_root=ingest.IngestLayout(root).archive)

@@ -22,6 +22,7 @@ from ..operators import cleaning, quality
 from ..schemas import POLL_KEY, RAIL_SOURCE, TRAIN_FIELDS, TRIP_SOURCE, UPDATE_FIELDS
 from ..sources import gtfs_realtime, rail_xml
 from . import exports
+from .exports import poll_label
 from .ledger import DecodedPolls, assign_ledger
 from .store import RUN_COLUMN, TableStore
 
@@ -46,10 +47,6 @@ class IngestLayout:
         return f"{self.root}/exports"
 
 
-def poll_label(batch_time: Column) -> Column:
-    return F.date_format(batch_time, "yyyyMMdd_HHmmss")
-
-
 def rail_raw_records(decoded: DecodedPolls) -> DataFrame:
     """Standardised records of readable rail polls: POLL_KEY, position, fields."""
     recs = rail_xml.rail_records(decoded.rail)
@@ -220,18 +217,16 @@ def export_records(spark: SparkSession, listing: DataFrame, root: str) -> DataFr
 def validate_polls(spark: SparkSession, listing: DataFrame, root: str) -> DataFrame:
     """Dry-run validation of rail polls: check log per readable poll, nothing stored.
 
-    Writes per-poll CSVs of the standardised raw records and of the check
-    log, and an error report of unreadable polls; the run carries on past
+    Writes per-poll CSVs of the standardised raw records, with the columns that
+    arrived, and of the check log, and an error report of unreadable polls; the run carries on past
     them.  Returns the check log read back from its CSV files.
     """
     decoded = DecodedPolls(listing, (RAIL_SOURCE,), persist=False)
     readable = decoded.rail.filter(F.col("error").isNull())
     polls = readable.select("batch_time", poll_label(F.col("batch_time")).alias("poll"))
     records = rail_raw_records(decoded)
-    raw = records.select("batch_time", "position",
-                         *[F.col("fields")[c].alias(c) for c in RAW_RECORD_COLUMNS])
-    exports.export_csv(raw.withColumn("poll", poll_label(F.col("batch_time"))), "poll",
-                       RAW_RECORD_COLUMNS, "position", f"{root}/records", groups=polls)
+    exports.export_fields_csv(records.withColumn("poll", poll_label(F.col("batch_time"))), polls,
+                              "poll", "position", f"{root}/records", TRAIN_FIELDS)
     log = quality.raw_train_quality_suite(polls, records)
     numbered = log.withColumn("poll", poll_label(F.col("batch_time"))).withColumn(
         "_order", F.xxhash64("check_name"))
@@ -243,6 +238,4 @@ def validate_polls(spark: SparkSession, listing: DataFrame, root: str) -> DataFr
     return back.select(*quality.LOG_COLUMNS)
 
 
-# Raw record CSVs carry the required fields the validator reads, as text.
-RAW_RECORD_COLUMNS = list(TRAIN_FIELDS)
 LOG_CSV_DDL = "batch_time timestamp_ntz, check_name string, issue_count bigint, status string"

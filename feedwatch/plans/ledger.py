@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import consecutive_ids
 from ..schemas import POLL_KEY, RAIL_SOURCE, TRIP_SOURCE
 from ..sources import gtfs_realtime, landing, rail_xml
+from .exports import archive_location
 
 OUTCOME_COLUMNS = [*POLL_KEY, "landed_path", "status", "record_count", "error_message"]
 LEDGER_COLUMNS = ["batch_id", *POLL_KEY, "raw_file_path", "processed_file_path",
@@ -65,16 +66,6 @@ def _status(error: Column) -> Column:
     return F.when(error.isNull(), F.lit("success")).otherwise(F.lit("failed")).alias("status")
 
 
-def archive_location(archive_root: str | None) -> Column:
-    """Where a poll's payload sits in the archive (NULL without an archive)."""
-    if archive_root is None:
-        return F.lit(None).cast("string")
-    name = F.regexp_extract("landed_path", r"([^/]*)$", 1)
-    return F.concat(F.lit(f"{archive_root.rstrip('/')}/source_name="), F.col("source_name"),
-                    F.lit("/poll_date="), F.date_format("batch_time", "yyyy-MM-dd"),
-                    F.lit("/"), name)
-
-
 def assign_ledger(outcomes: DataFrame, existing: DataFrame | None = None, base_id: int = 0,
                   archive_root: str | None = None,
                   processed: Column | None = None) -> DataFrame:
@@ -82,8 +73,8 @@ def assign_ledger(outcomes: DataFrame, existing: DataFrame | None = None, base_i
 
     A poll is recorded when ``existing`` has a row with its source, endpoint
     and time, whatever that row's status.  New ids rise with (batch_time,
-    source_name, endpoint_name).  raw_file_path is the archive location of a
-    successful poll, NULL for a failed one.
+    source_name, endpoint_name).  raw_file_path is the archive folder with a
+    successful poll's payload, NULL for a failed one or without an archive.
     """
     new = outcomes
     if existing is not None:
@@ -96,9 +87,10 @@ def assign_ledger(outcomes: DataFrame, existing: DataFrame | None = None, base_i
                 *(F.lit(str(t)).cast("timestamp_ntz") for t in (lo, hi))))
         new = new.join(recorded.distinct(), POLL_KEY, "left_anti")
     ok = F.col("status") == "success"
+    archived = F.lit(None) if archive_root is None else archive_location(archive_root)
     shaped = new.select(
         *POLL_KEY,
-        F.when(ok, archive_location(archive_root)).alias("raw_file_path"),
+        F.when(ok, archived).cast("string").alias("raw_file_path"),
         F.when(ok, processed if processed is not None else F.lit(None)).cast("string")
         .alias("processed_file_path"),
         "record_count", "status", "error_message", "landed_path")

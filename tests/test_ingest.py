@@ -113,6 +113,21 @@ def test_archive_keeps_every_file_exactly(spark, ingested):
     assert {r.raw_file_path: r.payload_sha256 for r in archive} == want
 
 
+def test_ledger_leads_to_payloads(spark, ingested):
+    result, *_ = ingested
+    row = result.store.read("batches").filter("batch_id = 1").first()
+    assert {bytes(r.payload) for r in spark.read.parquet(row.raw_file_path).collect()} == {RAIL_A}
+
+
+def test_csv_tells_empty_text_from_null(spark):
+    root = tempfile.mkdtemp(prefix="feedwatch-empty-")
+    rows = [(1, 1, "", None), (1, 2, None, ""), (1, 3, " ", 'a "b"\n,'), (1, 4, "NULL", "\\")]
+    exports.export_csv(spark.createDataFrame(rows, "g int, id int, a string, b string"), "g",
+                       ["id", "a", "b"], "id", root)
+    back = exports.read_csv_export(spark, root, "id int, a string, b string", "g").orderBy("id")
+    assert [(1, r.id, r.a, r.b) for r in back.collect()] == rows
+
+
 def test_records_csv_round_trip(spark):
     listing, _ = _listing(spark)
     root = tempfile.mkdtemp(prefix="feedwatch-csv-")
@@ -141,6 +156,11 @@ def test_validation_log(spark):
                                                      ("102000", "empty_api_response")}
     errors = spark.read.json(f"{root}/errors").count()
     assert errors == 3
+    records = spark.read.options(**exports.CSV_READ).csv(f"{root}/records/poll=20240301_100000")
+    assert records.columns == ["train_status", "train_latitude", "train_longitude", "train_code",
+                               "public_message", "direction", "extra"]
+    assert [(r.public_message, r.extra) for r in records.collect()] == [
+        ('late, "very"\nsee  you ', None), (None, "1")]
 
 
 def test_stream_matches_batch(spark, ingested):
