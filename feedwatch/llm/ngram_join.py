@@ -135,9 +135,11 @@ def _tokens_across(rows: DataFrame) -> DataFrame:
 
 
 def _shared_prefixes(texts: DataFrame, grouped: DataFrame, n: int, percent: int) -> DataFrame:
-    """``node, size, length, least, own, token``: prefix shingles that more than one group has.
+    """``node, size, length, least, own, token, early``: prefix shingles that more than one group has.
 
-    ``own`` is the node's group and ``length`` its whole prefix's.  Similar nodes have ``least`` of these shingles in common.
+    ``own`` is the node's group and ``length`` its whole prefix's.  Similar
+    nodes have ``least`` of these shingles in common, and those are ``early``
+    in the smaller node: a partner of at least its own size shares more of it.
     """
     often = (map_texts(texts, _repeated_shingles(n), "token long, times long")
              .groupBy("token").agg(F.sum("times").alias("times"))
@@ -148,12 +150,15 @@ def _shared_prefixes(texts: DataFrame, grouped: DataFrame, n: int, percent: int)
     prefixes = stored(map_texts(texts, _prefixes(n, percent, frequent[by_value], order),
                                 "node long, size int, tokens array<long>")
                       .where("node is not null").dropDuplicates(["node"]), "prefixes")
-    rows = prefixes.select("node", F.explode("tokens").alias("token"))
+    overlap = F.ceil(F.col("size") * (2 * percent) / (100 + percent))
+    first = F.col("size") - overlap + 1 + F.floor(F.col("size") / EXTRA_EVERY)
+    rows = (prefixes.select("node", first.alias("first"), F.posexplode("tokens").alias("at", "token"))
+            .select("node", "token", (F.col("at") < F.col("first")).alias("early")))
     repeated = rows.groupBy("token").agg(F.count("*").alias("many")).where("many > 1").select("token")
     least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / EXTRA_EVERY)
     sizes = prefixes.select("node", "size", F.size("tokens").alias("length"), least.alias("least"))
     rows = (rows.join(repeated, "token").join(sizes, "node").join(grouped, "node", "left")
-            .select("node", "size", "length", "least", F.coalesce("root", "node").alias("own"), "token"))
+            .select("node", "size", "length", "least", F.coalesce("root", "node").alias("own"), "token", "early"))
     rows = stored(rows, "repeated-shingles")
     return stored(rows.join(_tokens_across(rows), "token").select(rows.columns), "matrix")
 
@@ -163,7 +168,9 @@ def _pairs_across(rows: DataFrame, grouped: DataFrame, percent: int) -> DataFram
 
     Prefix shingles that no other group has cannot be common to a pair, so the
     rest of a node (``most``) bounds its overlap.  A group keeps the best bound
-    and the smallest size of the members behind each entry of its union.
+    and the smallest size of the members behind each entry of its union.  A
+    node looks for members no larger than itself, so the union needs only
+    their early shingles.
     """
     rows = (rows.drop("own").join(grouped, "node", "left")
             .withColumn("own", F.coalesce("root", "node")).drop("root"))
@@ -174,15 +181,17 @@ def _pairs_across(rows: DataFrame, grouped: DataFrame, percent: int) -> DataFram
                          & (100 * F.col("most") >= percent * F.col("size"))).drop("hits"), "matrix")
 
     def possible(most, size):
-        return ((100 + percent) * F.least("most", most) >= percent * (F.col("size") + F.col(size)))
+        return ((F.col(size) <= F.col("size"))
+                & ((100 + percent) * F.least("most", most) >= percent * (F.col("size") + F.col(size))))
 
-    matrix = rows.groupBy("token", F.col("own").alias("group")).agg(
+    early = rows.where("early")
+    matrix = early.groupBy("token", F.col("own").alias("group")).agg(
         F.max("most").alias("groups_most"), F.min("size").alias("groups_size"))
     opened = (rows.join(matrix, "token").where("own <> group")
               .where(possible("groups_most", "groups_size"))
               .groupBy("node", "least", "group").agg(F.count("*").alias("hits"))
               .where("hits >= least").select("node", "group"))
-    members = rows.select("token", F.col("own").alias("group"), F.col("node").alias("member"),
+    members = early.select("token", F.col("own").alias("group"), F.col("node").alias("member"),
                           F.col("size").alias("members_size"), F.col("most").alias("members_most"))
     return (rows.join(stored(opened, "opened"), "node").join(members, ["token", "group"])
             .where(possible("members_most", "members_size"))
