@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import if_small, map_texts, stored
+from .tables import if_small, map_texts, stored, stored_meanwhile
 from .words import mixed, shingle_sets
 
 MIN_HASHES = 24
@@ -99,15 +99,15 @@ def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percen
     wanted = stored(wanted.join(nodes, "node").select("node", "first_id"), "wanted")
     some = texts.join(if_small(wanted.select(F.col("first_id").alias("doc_id")).distinct()),
                       "doc_id", "left_semi")
-    sets = stored(map_texts(some, _sets(n), "node long, tokens array<long>")
-                  .join(if_small(wanted.select("node")), "node", "left_semi")
-                  .dropDuplicates(["node"]), "sets")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
-            .withColumn("common", F.size(F.array_intersect("x", "y"))))
-    return stored(both.where(100 * F.col("common")
-                             >= percent * (F.size("x") + F.size("y") - F.col("common")))
-                  .select("a", "b"), "links")
+    needed = (map_texts(some, _sets(n), "node long, tokens array<long>")
+              .join(if_small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]))
+    with stored_meanwhile(needed, "sets") as sets:
+        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
+                .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
+                .withColumn("common", F.size(F.array_intersect("x", "y"))))
+        return stored(both.where(100 * F.col("common")
+                                 >= percent * (F.size("x") + F.size("y") - F.col("common")))
+                      .select("a", "b"), "links")
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -147,19 +147,20 @@ def _shared_prefixes(texts: DataFrame, grouped: DataFrame, n: int, percent: int)
     frequent = often["token"].to_numpy().astype(np.int64).view(np.uint64)
     by_value = np.argsort(frequent)
     order = (len(frequent) - by_value).astype(np.int64)  # the most frequent last
-    prefixes = stored(map_texts(texts, _prefixes(n, percent, frequent[by_value], order),
-                                "node long, size int, tokens array<long>")
-                      .where("node is not null").dropDuplicates(["node"]), "prefixes")
+    cut = (map_texts(texts, _prefixes(n, percent, frequent[by_value], order),
+                     "node long, size int, tokens array<long>")
+           .where("node is not null").dropDuplicates(["node"]))
     overlap = F.ceil(F.col("size") * (2 * percent) / (100 + percent))
     first = F.col("size") - overlap + 1 + F.floor(F.col("size") / EXTRA_EVERY)
-    rows = (prefixes.select("node", first.alias("first"), F.posexplode("tokens").alias("at", "token"))
-            .select("node", "token", (F.col("at") < F.col("first")).alias("early")))
-    repeated = rows.groupBy("token").agg(F.count("*").alias("many")).where("many > 1").select("token")
     least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / EXTRA_EVERY)
-    sizes = prefixes.select("node", "size", F.size("tokens").alias("length"), least.alias("least"))
-    rows = (rows.join(repeated, "token").join(sizes, "node").join(grouped, "node", "left")
-            .select("node", "size", "length", "least", F.coalesce("root", "node").alias("own"), "token", "early"))
-    rows = stored(rows, "repeated-shingles")
+    with stored_meanwhile(cut, "prefixes") as prefixes:
+        rows = (prefixes.select("node", first.alias("first"), F.posexplode("tokens").alias("at", "token"))
+                .select("node", "token", (F.col("at") < F.col("first")).alias("early")))
+        repeated = rows.groupBy("token").agg(F.count("*").alias("many")).where("many > 1").select("token")
+        sizes = prefixes.select("node", "size", F.size("tokens").alias("length"), least.alias("least"))
+        rows = stored(rows.join(repeated, "token").join(sizes, "node").join(grouped, "node", "left")
+                      .select("node", "size", "length", "least", F.coalesce("root", "node").alias("own"),
+                              "token", "early"), "repeated-shingles")
     return stored(rows.join(_tokens_across(rows), "token").select(rows.columns), "matrix")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +35,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the written folder is deleted when the ``with`` block ends.
+
+    What the block derives from the table has to be written inside the block.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"llm-{label}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def if_small(df: DataFrame, array: str | None = None) -> DataFrame:
     """Mark a stored table for broadcast if its counted size allows it.
 
