@@ -190,11 +190,12 @@ def _pairs_across(rows: DataFrame, grouped: DataFrame, percent: int) -> DataFram
         F.max("most").alias("groups_most"), F.min("size").alias("groups_size"))
     opened = (rows.join(matrix, "token").where("own <> group")
               .where(possible("groups_most", "groups_size"))
-              .groupBy("node", "least", "group").agg(F.count("*").alias("hits"))
-              .where("hits >= least").select("node", "group"))
+              .groupBy("node", "size", "most", "least", "group").agg(F.collect_list("token").alias("tokens"))
+              .where(F.size("tokens") >= F.col("least")))
+    opened = stored(opened, "opened").withColumn("token", F.explode("tokens")).drop("tokens")
     members = early.select("token", F.col("own").alias("group"), F.col("node").alias("member"),
                           F.col("size").alias("members_size"), F.col("most").alias("members_most"))
-    return (rows.join(stored(opened, "opened"), "node").join(members, ["token", "group"])
+    return (opened.join(members, ["token", "group"])
             .where(possible("members_most", "members_size"))
             .groupBy("node", "member", "least").agg(F.count("*").alias("hits"))
             .where("hits >= least")
