@@ -27,8 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each family of near copies."""
-    return _without(docs, ngram_join.similar_documents(docs).where("doc_id <> component_id"))
+    """Keep one row of each family of near copies: the one with the smallest doc_id.
+
+    Rows without a doc_id come last, and of rows with the same doc_id one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), "row_key")
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    families = ngram_join.similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    first = (families.select(F.col("doc_id").alias("row_key"), "component_id")
+             .join(rows.select("row_key", order.alias("order")), "row_key")
+             .groupBy("component_id").agg(F.min("order").alias("first")).select("first.row_key"))
+    return rows.join(if_small(stored(first, "first-rows")), "row_key", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
