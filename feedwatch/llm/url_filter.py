@@ -3,6 +3,7 @@
 Trust flows from hosts that an allow rule names along their links, and distrust
 from hosts that a block rule names against the direction of links, to the hosts
 that link to them.  Both are personalised PageRanks over the graph of hosts.
+Distrust only counts where enough of a host's own links lead to blocked hosts.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from .tables import stored
 
 DAMPING, MOST_ROUNDS, SETTLED = 0.85, 20, 1e-4
+# How much of a link's exposure to blocked hosts is left one link further away.
+FADING = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 
@@ -55,14 +58,36 @@ def _weighted(edges: DataFrame) -> DataFrame:
         "source", "target", (F.col("links") / F.col("all_links")).alias("weight")), "links")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: float = 1.0) -> DataFrame:
+def _exposures(links: DataFrame, blocked: DataFrame) -> DataFrame:
+    """``host, exposure``: the share of a host's links that lead to ``blocked`` hosts, which have 1.
+
+    Links that lead there through other hosts count ``FADING`` times less for
+    each link on the way, so the values settle within a few rounds.
+    """
+    fixed = stored(blocked.select("host", F.lit(1.0).alias("exposure")), "blocked")
+    found, change = fixed, 0.0 if links.isEmpty() else 1.0
+    while change > SETTLED:
+        passed = (links.join(found.withColumnRenamed("host", "target"), "target").groupBy(F.col("source").alias("host"))
+                  .agg(F.sum(FADING * F.col("weight") * F.col("exposure")).alias("exposure")))
+        newer = stored(passed.join(fixed, "host", "left_anti").unionByName(fixed), "exposures")
+        change = (newer.join(found.withColumnRenamed("exposure", "old"), "host", "left")
+                  .agg(F.max(F.col("exposure") - F.coalesce("old", F.lit(0.0)))).first()[0] or 0.0)
+        found = newer
+    return found
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: float = 1.0,
+               least: float = 0.05) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for each row of ``pages``.
 
     ``pages`` has ``page_id, url, html``; ``rules`` are pairs such as
     ``("block", "example.net/en/")``.  A rule fits its host and all subdomains
     where the path starts with the rule's, and the longest fitting rule decides.
     Without one, a host is blocked if its distrust exceeds ``threshold`` times
-    its trust, so hosts that no seed reaches are allowed.  A null url, or one
+    its trust and its exposure is at least ``least``: half the share of its links
+    that lead straight to blocked hosts, a quarter of those one host further, and
+    so on.  Links within the host count as harmless, and so does a page without
+    links.  Hosts that no seed reaches are allowed.  A null url, or one
     without ``://``, has an empty host and path.  Repeated rows are judged alike
     and count as repeated links; other columns are ignored.
     """
@@ -74,17 +99,19 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: fl
         rule, action = F.when(fits, text).otherwise(rule), F.when(fits, verdict).otherwise(action)
     judged = placed.withColumn("rule", rule).withColumn("action", action)
 
-    edges = stored(placed.where("host <> ''").select("host", F.explode(F.regexp_extract_all(
+    every = stored(placed.where("host <> ''").select("host", F.explode_outer(F.regexp_extract_all(
         "html", F.lit(_LINK), F.lit(1))).alias("target"))
         .select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target"))
-        .where("source <> target").groupBy("source", "target").agg(F.count("*").alias("links")), "edges")
+        .groupBy("source", "target").agg(F.count("*").alias("links")), "edges")
+    edges = every.where("source <> target")
     seeds = stored(judged.where("action is not null").select("host", "action").distinct(), "rule-hosts")
     trust = _ranks(_weighted(edges), seeds.where("action = 'allow'")).withColumnRenamed("rank", "trust")
     back = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     distrust = _ranks(_weighted(back), seeds.where("action = 'block'")).withColumnRenamed("rank", "distrust")
-    known = trust.join(distrust, "host", "full")
-    trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
-    by_links = F.when(distrust > threshold * trust, "block").otherwise("allow")
+    exposure = _exposures(_weighted(every).where("source <> target"), seeds.where("action = 'block'"))
+    known = trust.join(distrust, "host", "full").join(exposure, "host", "full")
+    trust, distrust, exposure = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust", "exposure"))
+    by_links = F.when((distrust > threshold * trust) & (exposure >= least), "block").otherwise("allow")
     return (judged.drop("html").join(stored(known, "host-ranks"), "host", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("action", by_links).alias("verdict"),
                     trust.alias("trust"), distrust.alias("distrust")))
