@@ -32,11 +32,14 @@ _SPACE = 32
 
 @cache
 def _symbols() -> np.ndarray:
-    """Letters in lower case, and a space for anything else; 0 marks the gap between texts."""
-    table = np.full(1 << 16, _SPACE, np.uint64)
-    for i in range(1 << 16):
+    """Letters in lower case, and a space for anything else; 0 marks the gap between texts.
+
+    Letters beyond the basic plane share the symbol 1.
+    """
+    table = np.full(0x110000, _SPACE, np.uint64)
+    for i in range(len(table)):
         if chr(i).isalpha():
-            table[i] = min(ord(chr(i).lower()[0]), 0xFFFF)
+            table[i] = min(ord(chr(i).lower()[0]), 0xFFFF) if i < 1 << 16 else 1
     table[0] = 0
     return table
 
@@ -44,13 +47,11 @@ def _symbols() -> np.ndarray:
 def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The last four symbols at each position of all texts, packed in 64 bits, and their rows.
 
-    Digits, marks and white space count as one space; characters beyond the
-    basic plane share a symbol.
+    Digits, marks, emoji and white space count as one space.
     """
     gap = "\0" * (ORDER - 1)
     joined = gap + gap.join((t or "").replace("\0", " ") for t in texts) + gap
-    points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.where(points < 1 << 16, _symbols()[np.minimum(points, 0xFFFF)], np.uint64(1))
+    symbols = _symbols()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
     lengths = np.array([len(t or "") + ORDER - 1 for t in texts])
     rows = np.concatenate((np.zeros(ORDER - 1, np.int64), np.repeat(np.arange(len(texts)), lengths)))
     keep = np.ones(len(symbols), bool)
