@@ -1,29 +1,34 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language's model predicts a character from the three before it.  Its
-counts come from every training text, combined in Spark.  All languages share
-sorted arrays of character runs, with the finished probability for each
-language beside them, so one binary search serves all models.  A text gets the
-language whose model needs the fewest bits per character.
+counts come from every training text, and Spark turns all of them into
+probabilities.  All languages share tables of character runs, with the finished
+probability for each language beside them, so one search serves all models.
+The tables lie in files of bounded size in the shared folder, and tasks read the
+files they need.  A text gets the language whose model needs the fewest bits per
+character.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from .tables import map_texts, stored
 
 ORDER = 4
-# The model holds at most this many probabilities for runs of full length, from
-# the most frequent runs of each language; rarer runs are predicted from shorter
-# ones, as unseen runs are.
-MODEL_ENTRIES = 1 << 23
+# Numbers in one file of a model (about), and files that a Python worker keeps in
+# memory.  A larger model has more files; it never loses runs.
+FILE_VALUES, KEPT_FILES = 1 << 21, 16
 # Texts to calibrate rejection on, and the share of them to accept.
 CALIBRATION_ROWS, ACCEPTED_SHARE = 4_000, 0.995
 UNKNOWN = "und"
@@ -75,31 +80,59 @@ def _counted(chunk: pa.RecordBatch) -> dict:
     return out
 
 
+@lru_cache(KEPT_FILES)
+def _loaded(folder: str, file: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of one file and a row of values for each."""
+    store, path = fs.FileSystem.from_uri(folder)
+    path = f"{path}/file={file}"
+    if store.get_file_info(path).type == fs.FileType.NotFound:  # no key belongs there
+        return np.zeros(0, np.int64), np.zeros((0, 1), np.float32)
+    table = pq.read_table(path, columns=["key", "values"], filesystem=store, partitioning=None).sort_by("key")
+    return table["key"].to_numpy(), pc.list_flatten(table["values"]).to_numpy().reshape(table.num_rows, -1)
+
+
+@dataclass
+class Table:
+    """Values for each language by run of characters, dealt over files by the run's remainder."""
+
+    folder: str
+    files: int
+
+    def find(self, codes: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row of values for each code, ones if it has none, and whether it has."""
+        keys = codes.view(np.int64)
+        out, found = np.ones((len(keys), languages)), np.zeros(len(keys), bool)
+        file = keys % self.files
+        for i in np.unique(file).tolist():
+            at = np.flatnonzero(file == i)
+            known, values = _loaded(self.folder, i)
+            if len(known):
+                where = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
+                same = known[where] == keys[at]
+                out[at[same]], found[at[same]] = values[where[same]], True
+        return out, found
+
+
 @dataclass
 class Model:
-    """By order from 1: sorted runs and their probabilities; sorted contexts and their weights."""
+    """By order from 1: the probabilities of runs, and what their contexts leave to shorter runs."""
 
     languages: list[str]
-    runs: list[np.ndarray]
-    chances: list[np.ndarray]  # a column for each language
-    contexts: list[np.ndarray]
-    weights: list[np.ndarray]  # what a context leaves to shorter runs
+    chances: list[Table]
+    weights: list[Table]
     rest: float  # chance of a symbol that no training text has
     limits: np.ndarray | None = None  # nats per character, by language
 
     def chance(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Each language's probability of the last symbol, given the ones before it."""
+        many = len(self.languages)
         if not order:
-            return np.full((len(codes), len(self.languages)), self.rest)
-        runs = self.runs[order - 1]
-        at = np.minimum(np.searchsorted(runs, codes), len(runs) - 1)
-        out, missed = self.chances[order - 1][at], np.flatnonzero(runs[at] != codes)
+            return np.full((len(codes), many), self.rest)
+        out, found = self.chances[order - 1].find(codes, many)
+        missed = codes[~found]
         if len(missed):
-            short = codes[missed] & np.uint64((1 << 16 * (order - 1)) - 1)
-            before, contexts = codes[missed] >> np.uint64(16), self.contexts[order - 1]
-            at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-            weight = np.where((contexts[at] == before)[:, None], self.weights[order - 1][at], 1)
-            out[missed] = weight * self.chance(short, order - 1)
+            weight, _ = self.weights[order - 1].find(missed >> np.uint64(16), many)
+            out[~found] = weight * self.chance(missed & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
         return out
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,61 +141,76 @@ class Model:
         total, many = np.zeros((len(texts), len(self.languages))), np.bincount(rows, minlength=len(texts))
         lettered = np.bincount(rows, (codes & np.uint64(0xFFFF)) != _SPACE, len(texts)) > 0
         if len(codes):
-            bits, first = -np.log(self.chance(codes)), np.flatnonzero(np.diff(rows, prepend=-1))
+            runs, which = np.unique(codes, return_inverse=True)
+            bits, first = -np.log(self.chance(runs))[which], np.flatnonzero(np.diff(rows, prepend=-1))
             total[rows[first]] = np.add.reduceat(bits, first, axis=0, dtype=np.float64)
         return total / np.maximum(many, 1)[:, None], lettered
 
 
-def _level(tables: list[tuple[np.ndarray, np.ndarray]], order: int, model: Model) -> None:
-    """Add an order to the model: each language's sorted runs and their counts."""
-    ones = sum((t == 1).sum() for _, t in tables)
-    twos = sum((t == 2).sum() for _, t in tables)
+def _by_language(rows: DataFrame, key: str, value: Column, languages: list[str], other: float) -> DataFrame:
+    """``key, values``: an array of each language's value, or ``other`` where it has none."""
+    each = [F.coalesce(F.max(F.when(F.col("lang") == x, value)), F.lit(other)) for x in languages]
+    return rows.groupBy(F.col(key).alias("key")).agg(F.array(*each).cast("array<float>").alias("values"))
+
+
+def _table(rows: DataFrame, languages: int) -> Table:
+    """Deal the stored ``key, values`` over files that tasks can read one by one."""
+    files = 1 + rows.count() * languages // FILE_VALUES
+    folder = new_run_dir(rows.sparkSession, "llm-language-model")
+    (rows.withColumn("file", F.pmod("key", F.lit(files))).repartition(files, "file")
+     .write.partitionBy("file").parquet(folder))
+    return Table(folder, files)
+
+
+def _level(counts: DataFrame, order: int, shorter: DataFrame | None, model: Model) -> DataFrame:
+    """Add an order to the model from ``lang, run, times``; returns its probabilities.
+
+    ``shorter`` has those of the order below.
+    """
+    ones, twos = counts.agg(F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)).first()
     discount = min(0.95, max(0.1, ones / max(1, ones + 2 * twos)))
-    runs = np.unique(np.concatenate([r for r, _ in tables]))
-    contexts = np.unique(runs >> np.uint64(16))
-    where = np.searchsorted(contexts, runs >> np.uint64(16))
-    shorter = model.chance(runs & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
-    chances, weights = np.zeros_like(shorter), np.ones((len(contexts), len(tables)))
-    for k, (own, times) in enumerate(tables):
-        counts = np.zeros(len(runs))
-        counts[np.searchsorted(runs, own)] = times
-        total = np.bincount(where, counts, len(contexts))
-        kinds = np.bincount(where, counts > 0, len(contexts))
-        seen = total > 0
-        weights[seen, k] = discount * kinds[seen] / total[seen]
-        chances[:, k] = (np.maximum(counts - discount, 0) / np.maximum(total, 1)[where]
-                         + weights[where, k] * shorter[:, k])
-    for kept, new in zip((model.runs, model.chances, model.contexts, model.weights),
-                         (runs, chances, contexts, weights)):
-        kept.append(new)
-
-
-def train(docs: DataFrame, entries: int = MODEL_ENTRIES) -> Model:
+    before = F.shiftrightunsigned("run", 16)
+    counts = counts.withColumn("context", before)
+    totals = stored(counts.groupBy("lang", "context")
+                    .agg(F.sum("times").alias("total"), F.count("*").alias("kinds")), "contexts")
+    weights = stored(_by_language(totals, "context", discount * F.col("kinds") / F.col("total"),
+                                  model.languages, 1.0), "weights")
+    own = _by_language(counts.join(totals, ["lang", "context"]), "run",
+                       F.greatest(F.col("times") - discount, F.lit(0.0)) / F.col("total"), model.languages, 0.0)
+    runs = (own.select(F.col("key").alias("run"), F.col("values").alias("own"))
+            .join(weights.select(F.col("key").alias("context"), F.col("values").alias("weight")),
+                  F.col("context") == before))
+    if shorter is None:
+        runs = runs.withColumn("less", F.array_repeat(F.lit(model.rest), len(model.languages)))
+    else:
+        runs = runs.join(shorter.select(F.col("key").alias("short"), F.col("values").alias("less")),
+                         F.col("short") == F.col("run").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1)))
+    left = F.zip_with("weight", "less", lambda a, b: a * b)
+    chances = stored(runs.select(F.col("run").alias("key"), F.zip_with("own", left, lambda a, b: a + b)
+                                 .cast("array<float>").alias("values")), "chances")
+    model.weights.append(_table(weights, len(model.languages)))
+    model.chances.append(_table(chances, len(model.languages)))
+    return chances
+
+
+def train(docs: DataFrame) -> Model:
     """Learn the languages of ``docs`` (``doc_id, text, lang``); rows with a null are left out."""
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     counts = stored(map_texts(known, lambda: _counted, "lang string, run long, times long")
                     .groupBy("lang", "run").agg(F.sum("times").alias("times")), "character-runs")
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
-    model = Model(languages, [], [], [], [], 1.0)
+    model = Model(languages, [], [], 1.0)
     if not languages:
         return model
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "run"))
-    kept = (counts.withColumn("rank", rank).where(F.col("rank") <= max(1, entries // len(languages)**2))
-            .select("lang", "run", "times").toPandas())
-    levels, tables = [], []
-    for lang in languages:
-        own = kept[kept["lang"] == lang]
-        runs = own["run"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(runs)
-        tables.append((runs[order], own["times"].to_numpy(np.float64)[order]))
-    for order in range(ORDER, 0, -1):
-        levels.append(tables)  # a shorter run counts how many different symbols stand before it
-        tables = [tuple(np.unique(r & np.uint64((1 << 16 * (order - 1)) - 1), return_counts=True))
-                  for r, _ in tables]
-    symbols = len(np.unique(np.concatenate([r for r, _ in levels[-1]])))
-    model.rest = 1 / (symbols + 1)
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):  # a shorter run counts how many different symbols stand before it
+        short = F.col("run").bitwiseAND(F.lit((1 << 16 * order) - 1))
+        levels.append(stored(levels[-1].groupBy("lang", short.alias("run")).agg(F.count("*").alias("times")),
+                             "character-runs"))
+    model.rest = 1 / (levels[-1].select("run").distinct().count() + 1)
+    shorter = None
     for order, level in enumerate(reversed(levels), 1):
-        _level(level, order, model)
+        shorter = _level(level, order, shorter, model)
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
     scored = identify(sample, model).join(sample.select("doc_id", "lang"), "doc_id").toPandas()
     right = scored[scored["lang"] == scored["predicted"]].groupby("predicted")["entropy"]
