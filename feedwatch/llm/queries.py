@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import (archives, chat_format, decontamination, language, neighbours, ngram_join, packing, quality,
-               substring_dedup, url_filter)
+from . import (archives, chat_format, decontamination, fill_in_middle, language, neighbours, ngram_join, packing,
+               prefix_trie, quality, simhash, substring_dedup, url_filter)
 from .tables import read, stored
 
 QUALITY_LIMIT = 0.3
@@ -112,3 +114,44 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.coalesce(F.concat_ws(" ", words), F.lit("")), 256).alias("kept_sha256"))
+
+
+def _joined_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each node's comma-joined conv_ids; rows are sorted by node and conv_id."""
+    def row(node: str, total) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [total.hexdigest()]})
+
+    current = total = None
+    for batch in batches:
+        for node, conv_id in zip(*(c.to_pylist() for c in batch.columns)):
+            if node != current:
+                if total:
+                    yield row(current, total)
+                current, total = node, hashlib.sha256(str(conv_id).encode())
+            else:
+                total.update(f",{conv_id}".encode())
+    if total:
+        yield row(current, total)
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations have in common from their first turn on, with digests of those that end alike."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digests = (ends.where("conv_id is not null").select("node", "conv_id").repartition("node")
+               .sortWithinPartitions("node", "conv_id").mapInArrow(_joined_ids, "node string, ends_sha256 string"))
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of documents whose SimHash fingerprints are at most three bits apart."""
+    return simhash.similar_fingerprints(read(spark, tables_dir, "documents"))
+
+
+def documents_with_moved_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in the middle, and of the text rebuilt from that."""
+    done = fill_in_middle.restored(fill_in_middle.rearranged(read(spark, tables_dir, "documents")))
+    return done.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       "output_sha256", F.col("text_sha256").alias("restored_sha256"))
