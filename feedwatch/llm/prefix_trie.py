@@ -168,8 +168,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     own = parts.where("task is null").select(_NODE_COLUMNS)
     sums = ("n_convs", "n_children", "n_leaves", "every", "once")
     twice = pairs.mapInArrow(_counted_twice(arrow_schema(_NODE)), _NODE)
-    nodes = stored(own.unionByName(twice).groupBy("node", "parent", "depth").agg(F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in sums))
-                   .withColumn("saved_bytes", F.col("every") - F.col("once")).drop("every", "once"), "nodes")
+    nodes = (own.unionByName(twice).groupBy("node", "parent", "depth")
+             .agg(F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in sums)))
+    nodes = stored(nodes.withColumn("saved_bytes", F.col("every") - F.col("once")).drop("every", "once"), "nodes")
     parents = nodes.where("n_children > 0").select(F.col("node").alias("parent"),
                                                    F.col("conv_id").alias("parent_conv_id"))
     return (nodes.join(parents, "parent", "left"),

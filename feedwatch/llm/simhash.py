@@ -73,9 +73,10 @@ def _fingerprints(n: int):
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``meet, left_out, fingerprint``: where to meet others, and the bits left out there.
+    """``meet, left_out, changed``: where to meet others, the bits left out there and the changed bit's number.
 
-    ``meet`` holds a number for the block and whether a bit may be changed, then the kept bits.
+    ``meet`` holds a number for the block and whether a bit may be changed, then
+    the kept bits.  Bits are numbered from 1; 0 stands for none.
     """
     for batch in batches:
         own = batch.column("fingerprint").to_numpy().view(np.uint64)
@@ -83,12 +84,21 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turned = (own >> np.uint64(first)) | (own << np.uint64((64 - first) % 64))
             left_out = (turned & np.uint64((1 << width) - 1)).astype(np.int32)
             kept = (turned >> np.uint64(width)).astype(np.int64)
-            changes = np.array([0] + [1 << i for i in range(64 - width)])
-            near = (kept[:, None] ^ changes) + (k << _KEPT)
+            near = (kept[:, None] ^ np.array([0] + [1 << i for i in range(64 - width)])) + (k << _KEPT)
             meet = np.column_stack([near, kept + (k + len(_BLOCKS) << _KEPT)])
+            changed = np.append(np.arange(near.shape[1], dtype=np.int8), np.int8(0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(meet.ravel()), pa.array(np.repeat(left_out, meet.shape[1])),
-                 pa.array(np.repeat(own.view(np.int64), meet.shape[1]))], ["meet", "left_out", "fingerprint"])
+                 pa.array(np.tile(changed, len(own)))], ["meet", "left_out", "changed"])
+
+
+def _fingerprints_of(meet: np.ndarray, left_out: np.ndarray, changed: np.ndarray) -> np.ndarray:
+    """The fingerprints that emitted the variants."""
+    block = (meet >> _KEPT) % len(_BLOCKS)
+    first, width = np.array(_BLOCKS, np.uint64).T[:, block]
+    kept = (meet & (1 << _KEPT) - 1) ^ (np.int64(1) << changed.astype(np.int64) >> 1)
+    turned = (kept.astype(np.uint64) << width) | left_out.astype(np.uint64)
+    return ((turned << first) | (turned >> (np.uint64(64) - first) % np.uint64(64))).view(np.int64)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -109,8 +119,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray
         yield [np.concatenate(c) for c in zip(*held)]
 
 
-def _linked(meet: np.ndarray, left_out: np.ndarray, own: np.ndarray) -> np.ndarray:
+def _linked(meet: np.ndarray, left_out: np.ndarray, changed: np.ndarray) -> np.ndarray:
     """Pairs of fingerprints that tie together all of a group that are ``DISTANCE`` bits or less apart."""
+    own = _fingerprints_of(meet, left_out, changed)
     new = np.ones(len(meet), bool)
     new[1:] = (meet[1:] != meet[:-1]) | (left_out[1:] != left_out[:-1])
     # Equal variants: all are linked to the first, which then stands for them.
@@ -143,8 +154,8 @@ def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
 
     Every pair is that close.  Of many that are all close to each other, enough pairs are returned to connect them.
     """
-    meeting = fingerprints.mapInArrow(_variants, "meet long, left_out int, fingerprint long")
-    pairs = (meeting.repartition("meet").sortWithinPartitions("meet", "left_out", "fingerprint")
+    meeting = fingerprints.mapInArrow(_variants, "meet long, left_out int, changed tinyint")
+    pairs = (meeting.repartition("meet").sortWithinPartitions("meet", "left_out", "changed")
              .mapInArrow(_pairs, "a long, b long").distinct())
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE)
 
