@@ -21,3 +21,8 @@ def wall_clock_micros(ts: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from start to end (negative when end is earlier)."""
     return (wall_clock_micros(end) - wall_clock_micros(start)).cast("double") / F.lit(60_000_000.0)
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant (TIMESTAMP) as wall-clock time in UTC, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

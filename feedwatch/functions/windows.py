@@ -46,3 +46,21 @@ def split_window(df: DataFrame, keys: list[str], order: list[str], lookback: int
     combined = ranged.withColumn("_halo", F.lit(False)).unionByName(halo)
     window = Window.partitionBy("_range", *keys).orderBy(*order)
     return add_columns(combined, window).filter(~F.col("_halo")).drop("_range", "_halo")
+
+
+def latest_before(times: DataFrame, shown: DataFrame, column: str = "batch_time") -> DataFrame:
+    """Each of the distinct ``times`` with ``shown_at``, the latest of the distinct times ``shown`` up to it.
+
+    Times before the first one shown are left out.  Both tables are cut by day: a
+    day's times see those shown on that day and the last one shown before it.
+    """
+    day = F.to_date(column)
+    own = shown.select(day.alias("_day"), F.col(column).alias("shown_at"))
+    last = own.groupBy("_day").agg(F.max("shown_at").alias("shown_at"))
+    wanted = times.withColumn("_day", day)
+    # Days are few, so one window over them may look back as far as it has to.
+    days = wanted.select("_day").distinct().join(last, "_day", "full")
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_day", F.max("shown_at").over(earlier).alias("shown_at")).where("shown_at is not null")
+    return (wanted.join(own.unionByName(carried), "_day").where(F.col("shown_at") <= F.col(column))
+            .groupBy(column).agg(F.max("shown_at").alias("shown_at")))

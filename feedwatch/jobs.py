@@ -9,12 +9,14 @@ session's ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.ids import POSITION_BITS
 from .operators import cleaning, delays, monitoring, quality, reports
-from .plans import exports, ingest
+from .plans import alerts, daily, exports, ingest, publication, repair
 from .plans import ledger as ledger_plan
 from .plans.store import TableStore
 from .schemas import POLL_KEY, RAIL_SOURCE, TABLES, TRAIN_FIELDS, TRIP_SOURCE, UPDATE_FIELDS
@@ -146,6 +148,21 @@ def route_delay_latest_estimates(spark, tables_dir):
     return delays.route_delay_latest_estimates(_t(spark, tables_dir, "updates"))
 
 
+def arrival_prediction_error(spark, tables_dir):
+    return delays.arrival_prediction_error(_t(spark, tables_dir, "minute_updates"))
+
+
+def train_lateness(spark, tables_dir):
+    return delays.train_lateness(_t(spark, tables_dir, "trains"))
+
+
+def route_delay_under_alert(spark, tables_dir):
+    """Route delays with and without a service alert in force, over the landed alert polls."""
+    decoded = alerts.decoded_alerts(_t(spark, tables_dir, "alert_files"))
+    return delays.route_delay_under_alert(_t(spark, tables_dir, "updates"), decoded.where("decode_error is null"),
+                                          gtfs_realtime.alert_rows(decoded))
+
+
 # Monitoring.
 
 def latest_quality_status(spark, tables_dir):
@@ -256,6 +273,15 @@ def landing_latency(spark, tables_dir):
     return landing.landing_latency(_listing(spark, tables_dir))
 
 
+def poll_size_outliers(spark, tables_dir):
+    """Payload sizes of landed polls against their feed's recent median."""
+    listing = _listing(spark, tables_dir).withColumn("content", F.lit(None).cast("binary"))
+    files = landing.poll_files(listing).where(~F.col("raw_file_path").endswith(".err"))
+    sizes = _listing(spark, tables_dir).select(F.col("path").alias("raw_file_path"),
+                                               F.col("length").alias("payload_bytes"))
+    return monitoring.poll_size_outliers(files.join(sizes, "raw_file_path"))
+
+
 def decode_rail_xml(spark, tables_dir):
     return rail_xml.decode_rail_xml(_files(spark, tables_dir, RAIL_SOURCE))
 
@@ -281,13 +307,13 @@ def decode_vehicle_positions(spark, tables_dir):
 
 def vehicle_position_jumps(spark, tables_dir):
     """Implausible jumps between consecutive positions of a vehicle, over all landed polls."""
-    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (TRIP_SOURCE,), persist=False)
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (TRIP_SOURCE,))
     return monitoring.vehicle_position_jumps(gtfs_realtime.vehicle_rows(decoded.trips))
 
 
 def vehicle_id_reuse(spark, tables_dir):
     """Vehicle ids reported on several trips in one poll, over the distinct landed polls."""
-    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (TRIP_SOURCE,), persist=False)
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (TRIP_SOURCE,))
     return monitoring.vehicle_id_reuse(gtfs_realtime.vehicle_rows(decoded.trips))
 
 
@@ -309,7 +335,7 @@ def coerce_train_coordinates(spark, tables_dir):
 
 
 def stamp_batch_rows(spark, tables_dir):
-    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), persist=False)
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir))
     ledger = ledger_plan.assign_ledger(decoded.outcomes())
     typed = cleaning.store_train_coordinates(ingest.rail_text_rows(decoded))
     stamped = cleaning.stamp_batch_rows(typed, ledger)
@@ -320,7 +346,7 @@ def stamp_batch_rows(spark, tables_dir):
 
 def _raw_rail(spark, tables_dir):
     """Readable rail polls (one per batch_time) and their standardised raw records."""
-    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (RAIL_SOURCE,), persist=False)
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (RAIL_SOURCE,))
     polls = decoded.rail.filter(F.col("error").isNull()).select("batch_time")
     return polls, ingest.rail_raw_records(decoded)
 
@@ -347,7 +373,7 @@ def assign_batch_ledger(spark, tables_dir):
     """A fresh ledger for the landed polls, written to a new store and read back."""
     root = new_run_dir(spark, "ledger")
     exports.archive_payloads(spark, _listing(spark, tables_dir), ingest.IngestLayout(root).archive)
-    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), persist=False)
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir))
     ledger = ledger_plan.assign_ledger(decoded.outcomes(),
                                        archive_root=ingest.IngestLayout(root).archive)
     store = TableStore(spark, ingest.IngestLayout(root).tables).declare()
@@ -359,7 +385,7 @@ def record_failed_polls(spark, tables_dir):
     """Failed polls as ledger rows; their raw files are kept in a quarantine archive."""
     root = new_run_dir(spark, "failed")
     listing = _listing(spark, tables_dir)
-    decoded = ledger_plan.DecodedPolls(listing, persist=False)
+    decoded = ledger_plan.DecodedPolls(listing)
     failed = ledger_plan.failed_polls(decoded.outcomes())
     quarantined = listing.join(
         decoded.outcomes().filter(F.col("status") == "failed")
@@ -402,8 +428,8 @@ def append_fact_tables(spark, tables_dir):
 
 def archive_raw_payloads(spark, tables_dir):
     root = new_run_dir(spark, "archive")
-    archive = exports.archive_payloads(spark, _listing(spark, tables_dir), root)
-    return exports.archive_summary(archive)
+    exports.archive_payloads(spark, _listing(spark, tables_dir), root)
+    return exports.archive_summary(exports.read_archive(spark, root))
 
 
 def export_records_csv(spark, tables_dir):
@@ -441,7 +467,7 @@ def _written_result(spark, result, rows):
     path = f"{result.layout.root}/result"
     rows.write.mode("errorifexists").parquet(path)
     if result.decoded is not None:
-        result.decoded.unpersist()
+        result.decoded.delete()
     return spark.read.parquet(path)
 
 
@@ -466,6 +492,43 @@ def ingest_vehicle_positions(spark, tables_dir):
                                    "latitude", "longitude", "timestamp_utc"))
 
 
+def load_daily_polls(spark, tables_dir):
+    """Load the landed polls of each day by a run of its own; what each day added and left in the store."""
+    return daily.load_daily_polls(spark, _listing(spark, tables_dir), new_run_dir(spark, "daily"))
+
+
+def repair_stored_polls(spark, tables_dir):
+    """Repair a copy of the stored tables from the archived payloads; each poll's outcome."""
+    store = TableStore(spark, new_run_dir(spark, "repair")).declare()
+    for name in ("batches", "trains", "updates", "checks"):
+        store.write(name, _t(spark, tables_dir, name), "stored", commit=False)
+    store.commit("stored")
+    return repair.repair_polls(store, _t(spark, tables_dir, "archive_files"))
+
+
+def ingest_service_alerts(spark, tables_dir):
+    """Alert polls into the ledger and the alerts table; the stored rows with their place in the feed."""
+    rows = alerts.ingest_alerts(spark, _t(spark, tables_dir, "alert_files"), new_run_dir(spark, "alerts"))
+    return rows.select("batch_time", "entity_position", "period_position", "informed_position",
+                       *[c for c in TABLES["alerts"].names if c not in ("service_alert_id", "batch_id", "batch_time",
+                                                                        "created_at")])
+
+
+DASHBOARD_TABLES = {job.__name__: job for job in (
+    dashboard_overview_kpis, dashboard_source_summary, dashboard_quality_issue_summary, dashboard_route_delay_rank,
+    dashboard_stop_delay_rank, dashboard_rail_batch_trend, dashboard_combined_batch_trend,
+    dashboard_quality_timeline, dashboard_trip_quality_flags)}
+
+
+def publish_dashboard_tables(spark, tables_dir):
+    """Publish the nine dashboard tables at once; the row count of each, read back."""
+    root = new_run_dir(spark, "dashboard")
+    publication.publish(spark, {name: job(spark, tables_dir) for name, job in DASHBOARD_TABLES.items()}, root)
+    counts = [table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, table in publication.published(spark, root).items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _suite_job(spark, tables_dir, source, label):
     """A check suite over the stored facts, written with check ids to a fresh checks table."""
     batches = _t(spark, tables_dir, "batches")

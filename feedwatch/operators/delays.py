@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.exact import percent, round_ratio
 from ..functions.text import is_space_blank, not_space_blank
+from ..functions.times import wall_clock_micros
+from ..functions.windows import latest_before
 
 LATE_SECONDS = 300
 MIN_SAMPLE = 10
@@ -180,3 +182,84 @@ def route_delay_by_hour(updates: DataFrame, late_seconds: int = LATE_SECONDS) ->
                  _late("departure_delay_seconds", late_seconds)
                  .alias("departures_over_5_mins_late")))
     return sums
+
+
+def arrival_prediction_error(updates: DataFrame, late_seconds: int = LATE_SECONDS, step_minutes: int = 5) -> DataFrame:
+    """Per route, how far arrival predictions were from the final one, by the time left until arrival.
+
+    Rows of the same trip, service date and stop predict one arrival; the final
+    estimate is that of the latest poll.  Rows without a usable id, time or
+    prediction are left out, and so are those made after the arrival.
+    """
+    arrival = ["trip_id", "start_date", "stop_id"]
+    rows = updates.where(not_space_blank(F.col("trip_id")) & not_space_blank(F.col("route_id"))
+                         & not_space_blank(F.col("stop_id")) & F.col("batch_time").isNotNull()
+                         & (F.col("arrival_time_utc") > 0))
+    final = rows.groupBy(*arrival).agg(
+        F.max(F.struct("batch_time", "batch_id", "trip_update_id", "arrival_time_utc")).alias("final"))
+    same = [rows[c].eqNullSafe(final[c]) for c in arrival]
+    made = F.floor(wall_clock_micros(F.col("batch_time")) / 1_000_000)
+    lead = F.col("final.arrival_time_utc") - made
+    off = F.abs(F.col("arrival_time_utc") - F.col("final.arrival_time_utc"))
+    revised = F.col("batch_time") < F.col("final.batch_time")
+    step = 60 * step_minutes
+    return (rows.join(final, same).select("route_id", lead.alias("lead"), off.alias("off"), revised.alias("revised"))
+            .where("lead >= 0")
+            .groupBy("route_id", (F.floor(F.col("lead") / step) * step_minutes).alias("lead_minutes"))
+            .agg(F.count("*").alias("estimates"), F.count_if("revised").alias("revised"),
+                 F.sum(F.when(F.col("revised"), F.col("off"))).alias("_off"),
+                 F.count_if(F.col("revised") & (F.col("off") > late_seconds)).alias("over_5_mins_off"))
+            .select("route_id", "lead_minutes", "estimates", "revised",
+                    _mean("_off", "revised").alias("mean_absolute_error_seconds"), "over_5_mins_off"))
+
+
+def train_lateness(trains: DataFrame) -> DataFrame:
+    """Per train and date: its snapshots, last status and how late its public messages say it ran.
+
+    The latest lateness is that of the last snapshot that states one, not
+    necessarily of the last snapshot.  Early trains count negative minutes.
+    """
+    order = ["batch_time", "snapshot_id"]
+    late = F.nullif(F.regexp_extract("public_message", r"\((-?[0-9]{1,4}) mins late\)", 1), F.lit("")).cast("int")
+    rows = trains.where(not_space_blank(F.col("train_code")) & not_space_blank(F.col("train_date")))
+    stated = F.when(F.col("late").isNotNull(), F.struct(*order, "late"))
+    return (rows.withColumn("late", late).groupBy("train_code", "train_date")
+            .agg(F.count("*").alias("snapshots"), F.min("batch_time").alias("first_seen"),
+                 F.max("batch_time").alias("last_seen"),
+                 F.max(F.struct(*order, "train_status"))["train_status"].alias("last_status"),
+                 F.max(stated)["late"].alias("latest_minutes_late"), F.max("late").alias("max_minutes_late")))
+
+
+def route_delay_under_alert(updates: DataFrame, polls: DataFrame, alerts: DataFrame,
+                            late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per route, arrival delays while a service alert concerns the stop or route, and at other times.
+
+    ``polls`` has the ``batch_time`` of each readable alert poll and ``alerts`` its
+    rows, as ``gtfs_realtime.alert_rows`` gives them.  For an update, the latest
+    alert poll up to its own time counts; one without alerts ends all earlier ones.
+    """
+    # Updates of one poll, route and stop share their alerts, so they are added up first.
+    key = ["batch_time", "route_id", "stop_id"]
+    sums = (updates.where(F.col("batch_time").isNotNull() & not_space_blank(F.col("route_id"))).groupBy(*key)
+            .agg(F.count("*").alias("n"), F.sum("arrival_delay_seconds").alias("total"),
+                 F.count("arrival_delay_seconds").alias("stated"),
+                 _late("arrival_delay_seconds", late_seconds).alias("late")))
+    shown = latest_before(updates.select("batch_time").distinct(), polls.select("batch_time").distinct())
+    now = F.floor(wall_clock_micros(F.col("batch_time")) / 1_000_000)
+    start, end = F.col("active_start_utc"), F.col("active_end_utc")
+    in_force = start.isNull() | (((start == 0) | (start <= now)) & ((end == 0) | (now < end)))
+    concerned = (shown.join(alerts.withColumnRenamed("batch_time", "shown_at"), "shown_at")
+                 .where(in_force & ~F.col("names_trip") & ((F.col("route_id") != "") | (F.col("stop_id") != "")))
+                 .select(*key).distinct())
+    flags = []
+    for flag, names in (("_route", ["route_id"]), ("_stop", ["stop_id"]), ("_both", ["route_id", "stop_id"])):
+        others = [c for c in ("route_id", "stop_id") if c not in names]
+        own = concerned.where(" and ".join([f"{c} <> ''" for c in names] + [f"{c} = ''" for c in others]))
+        sums = sums.join(own.select("batch_time", *names, F.lit(True).alias(flag)), ["batch_time", *names], "left")
+        flags.append(F.col(flag))
+    return (sums.groupBy("route_id", F.coalesce(*flags, F.lit(False)).alias("under_alert"))
+            .agg(F.sum("n").alias("stop_update_count"), F.sum("total").alias("_total"),
+                 F.sum("stated").alias("_stated"),
+                 F.sum("late").alias("arrivals_over_5_mins_late"))
+            .select("route_id", "under_alert", "stop_update_count",
+                    _mean("_total", "_stated").alias("avg_arrival_delay_seconds"), "arrivals_over_5_mins_late"))

@@ -141,6 +141,26 @@ def batch_volume_anomaly(batches: DataFrame, history: int = HISTORY) -> DataFram
     return volume_columns(framed)
 
 
+def poll_size_outliers(polls: DataFrame, history: int = HISTORY) -> DataFrame:
+    """Each poll's payload size against the median of up to ``history`` earlier polls of its feed.
+
+    ``polls`` has the feed, ``batch_time`` and ``payload_bytes`` of each payload file; of
+    copies the largest counts.  Limits and labels are those of the record counts.
+    """
+    def trailing(df: DataFrame, w) -> DataFrame:
+        earlier = F.array_sort(F.collect_list("payload_bytes").over(w.rowsBetween(-history, -1)))
+        return df.withColumn("_earlier", earlier)
+
+    sizes = polls.groupBy(*FEED, "batch_time").agg(F.max("payload_bytes").alias("payload_bytes"))
+    n = F.size("_earlier")
+    middle = F.when(n > 0, F.get("_earlier", F.floor((n - 1) / 2).cast("int"))
+                    + F.get("_earlier", F.floor(n / 2).cast("int")))  # twice the median
+    framed = split_window(sizes, FEED, ["batch_time"], history, F.to_date("batch_time"), trailing)
+    return framed.select(*FEED, "batch_time", "payload_bytes", (middle / 2).alias("previous_median_bytes"),
+                         volume_verdict(F.col("payload_bytes"), middle, F.when(n > 0, 2).otherwise(0))
+                         .alias("size_status"))
+
+
 def operational_monitoring_summary(batches: DataFrame, checks: DataFrame, as_of=None,
                                    source: str = RAIL_SOURCE) -> DataFrame:
     """Per poll of the feed: health, the feed's current freshness and the poll's volume verdict."""

@@ -3,10 +3,9 @@
 For a listing of landed files: archive every payload, decode each distinct
 poll once, give new polls ledger ids, write train snapshots, stop-time
 updates and vehicle positions with ids, compute the check suites from the
-written facts, export per-poll CSV files, and write the ledger last, so a
-ledger row never points at facts that are not there.  Every table write is
-tagged with a run label and replaces only that run's files, so a rerun of the
-same run (a retried job or a replayed micro-batch) writes the same rows once.
+written facts, export per-poll CSV files, and commit the run.  Readers see
+either all of a run or nothing of it, so a stopped run can be repeated, and a
+replayed micro-batch that was committed before changes nothing.
 """
 
 from __future__ import annotations
@@ -118,48 +117,48 @@ def ingest_polls(spark: SparkSession, listing: DataFrame, root: str, run_id: str
 
     Polls already in the store's ledger (same source, endpoint and time) are
     skipped with their facts and checks; new polls get ids above the current
-    maximum.  Each call is a run of its own, added to what the store holds;
-    rerunning with a ``run_id`` given before replaces that run's rows.
+    maximum.  All tables of a run become visible together.  A run that was
+    stopped leaves nothing to be seen and can be repeated; one that is committed
+    under its ``run_id`` is not done again.  If another run commits first, the
+    rows are made anew on top of it.
     """
     run_id = run_id or f"run-{uuid.uuid4().hex}"
     layout = IngestLayout(root.rstrip("/"))
     store = TableStore(spark, layout.tables).declare()
     created = created_at if created_at is not None else F.localtimestamp()
-
-    exports.archive_payloads(spark, listing, layout.archive)
-    decoded = DecodedPolls(listing, feeds)
+    done = run_id in store.runs()
+    decoded = DecodedPolls(listing, feeds) if keep_decoded or not done else None
     try:
-        outcomes = decoded.outcomes().filter(F.col("source_name").isin(*feeds))
-        existing = store.read("batches", with_run=True).filter(F.col(RUN_COLUMN) != run_id)
-        base = store.max_id("batches", exclude_run=run_id)
-        processed = F.concat(F.lit(f"{layout.exports}/records/"), F.col("source_name"),
-                             F.lit("/poll="), poll_label(F.col("batch_time")))
-        ledger = assign_ledger(outcomes, existing, base, layout.archive,
-                               processed if exports_on else None)
-        # Pin the ids: the ledger is small, and every write below joins it.
-        ledger = ledger.withColumn("created_at", created).checkpoint(eager=True)
-
-        trains = train_rows(decoded, ledger, created)
-        updates = update_rows(decoded, ledger, created)
-        vehicles = vehicle_position_rows(decoded, ledger, created)
-        store.write("trains", trains, run_id)
-        store.write("updates", updates, run_id)
-        store.write("vehicles", vehicles, run_id)
-
-        run_trains = store.read("trains", with_run=True).filter(F.col(RUN_COLUMN) == run_id)
-        run_updates = store.read("updates", with_run=True).filter(F.col(RUN_COLUMN) == run_id)
-        checks = suite_checks(ledger, run_trains, run_updates).withColumn("created_at", created)
-        store.write("checks", checks, run_id)
-
-        if exports_on:
-            export_poll_csvs(spark, decoded, ledger, checks, layout)
-        store.write("batches", ledger, run_id)
+        if not done:
+            exports.archive_payloads(spark, listing, layout.archive)
+            store.run_alone(run_id, lambda: _write_run(store, decoded, feeds, layout, run_id, created, exports_on))
     finally:
-        if not keep_decoded:
-            decoded.unpersist()
+        if decoded is not None and not keep_decoded:
+            decoded.delete()
+    ledger = store.read("batches", with_run=True).filter(F.col(RUN_COLUMN) == run_id).drop(RUN_COLUMN)
     return IngestResult(ledger, store, layout, run_id, decoded if keep_decoded else None)
 
 
+def _write_run(store: TableStore, decoded: DecodedPolls, feeds: tuple[str, ...], layout: IngestLayout,
+               run_id: str, created: Column, exports_on: bool) -> None:
+    """Write one run's ledger rows, facts, checks and CSV files, not yet committed."""
+    outcomes = decoded.outcomes().filter(F.col("source_name").isin(*feeds))
+    processed = F.concat(F.lit(f"{layout.exports}/records/"), F.col("source_name"),
+                         F.lit("/poll="), poll_label(F.col("batch_time")))
+    ledger = assign_ledger(outcomes, store.read("batches"), store.max_id("batches"), layout.archive,
+                           processed if exports_on else None)
+    store.write("batches", ledger.withColumn("created_at", created), run_id, commit=False)
+    ledger = store.read_run("batches", run_id)  # every write below joins these ids
+
+    store.write("trains", train_rows(decoded, ledger, created), run_id, commit=False)
+    store.write("updates", update_rows(decoded, ledger, created), run_id, commit=False)
+    store.write("vehicles", vehicle_position_rows(decoded, ledger, created), run_id, commit=False)
+    checks = suite_checks(ledger, store.read_run("trains", run_id), store.read_run("updates", run_id))
+    store.write("checks", checks.withColumn("created_at", created), run_id, commit=False)
+    if exports_on:
+        export_poll_csvs(decoded, ledger, checks, layout)
+
+
 RAIL_CSV_DDL = ", ".join(f"{c} string" for c in TRAIN_FIELDS)
 TRIP_CSV_COLUMNS = UPDATE_FIELDS
 TRIP_CSV_DDL = ("entity_id string, trip_id string, route_id string, start_time string, "
@@ -172,8 +171,8 @@ CHECK_CSV_DDL = ("check_id bigint, batch_id bigint, source_name string, check_na
                  "issue_count bigint, status string, details string, batch_time timestamp_ntz")
 
 
-def export_poll_csvs(spark: SparkSession, decoded: DecodedPolls, ledger: DataFrame,
-                     checks: DataFrame, layout: IngestLayout) -> None:
+def export_poll_csvs(decoded: DecodedPolls, ledger: DataFrame, checks: DataFrame,
+                     layout: IngestLayout) -> None:
     """Per-poll CSV files of parsed records (raw text) and of check results."""
     ok = ledger.filter(F.col("status") == "success").select(*POLL_KEY)
     rail_polls = ok.filter(F.col("source_name") == RAIL_SOURCE).withColumn(
@@ -196,7 +195,7 @@ def export_records(spark: SparkSession, listing: DataFrame, root: str) -> DataFr
     Rail records keep their raw text (no coordinate parsing); trip polls are
     exported with their flattened stop-time update columns.
     """
-    decoded = DecodedPolls(listing, persist=False)
+    decoded = DecodedPolls(listing)
     rail_polls = (decoded.rail.filter(F.col("error").isNull())
                   .select(*POLL_KEY, poll_label(F.col("batch_time")).alias("poll")))
     rail = rail_text_rows(decoded).withColumn("poll", poll_label(F.col("batch_time")))
@@ -221,7 +220,7 @@ def validate_polls(spark: SparkSession, listing: DataFrame, root: str) -> DataFr
     arrived, and of the check log, and an error report of unreadable polls; the run carries on past
     them.  Returns the check log read back from its CSV files.
     """
-    decoded = DecodedPolls(listing, (RAIL_SOURCE,), persist=False)
+    decoded = DecodedPolls(listing, (RAIL_SOURCE,))
     readable = decoded.rail.filter(F.col("error").isNull())
     polls = readable.select("batch_time", poll_label(F.col("batch_time")).alias("poll"))
     records = rail_raw_records(decoded)

@@ -7,12 +7,16 @@ not decode; an empty but well-formed feed is a success with 0 records.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import consecutive_ids
 from ..schemas import POLL_KEY, RAIL_SOURCE, TRIP_SOURCE
+from ..session import new_run_dir
 from ..sources import gtfs_realtime, landing, rail_xml
+from ..tables import written
 from .exports import archive_location
 
 OUTCOME_COLUMNS = [*POLL_KEY, "landed_path", "status", "record_count", "error_message"]
@@ -21,27 +25,36 @@ LEDGER_COLUMNS = ["batch_id", *POLL_KEY, "raw_file_path", "processed_file_path",
 
 
 class DecodedPolls:
-    """Both feeds' distinct polls of a listing, decoded once.
+    """Both feeds' distinct polls of a listing, decoded once and written to the shared folder.
 
     ``rail`` has one row per rail poll with ``records`` and ``error``;
     ``trips`` one row per trip poll with the nested GTFS-Realtime entities
-    and ``decode_error``.  Copies of one poll are reduced to one first.
+    and ``decode_error``.  Copies of one poll are reduced to one first, unless ``copies`` is set.
     """
 
-    def __init__(self, listing: DataFrame,
-                 feeds: tuple[str, ...] = (RAIL_SOURCE, TRIP_SOURCE), persist: bool = True):
-        polls = landing.scan_landed_files(landing.distinct_listing(listing))
-        polls = polls.filter(F.col("source_name").isin(*feeds))
-        self.rail = rail_xml.parse_rail_payloads(landing.feed_payloads(polls, RAIL_SOURCE))
-        self.trips = gtfs_realtime.decode_gtfs_payloads(landing.feed_payloads(polls, TRIP_SOURCE))
-        if persist:
-            # Decoding feeds the ledger, the facts and the exports; keep it.
-            self.rail = self.rail.persist()
-            self.trips = self.trips.persist()
-
-    def unpersist(self) -> None:
-        self.rail.unpersist()
-        self.trips.unpersist()
+    def __init__(self, listing: DataFrame, feeds: tuple[str, ...] = (RAIL_SOURCE, TRIP_SOURCE),
+                 copies: bool = False):
+        self.spark = listing.sparkSession
+        self.folder = new_run_dir(self.spark, "decoded")
+        polls = landing.scan_landed_files(listing if copies else landing.distinct_listing(listing))
+        self.rail = self._once(rail_xml.parse_rail_payloads(landing.feed_payloads(polls, RAIL_SOURCE)),
+                               "rail", RAIL_SOURCE in feeds)
+        self.trips = self._once(gtfs_realtime.decode_gtfs_payloads(landing.feed_payloads(polls, TRIP_SOURCE)),
+                                "trips", TRIP_SOURCE in feeds)
+
+    def _once(self, decoded: DataFrame, name: str, wanted: bool) -> DataFrame:
+        return written(decoded, f"{self.folder}/{name}") if wanted else decoded.where(F.lit(False))
+
+    def only(self, paths: DataFrame) -> "DecodedPolls":
+        """These polls, but just those from the files ``raw_file_path`` in ``paths``."""
+        some = copy(self)
+        some.rail, some.trips = (polls.join(paths, "raw_file_path", "left_semi") for polls in (self.rail, self.trips))
+        return some
+
+    def delete(self) -> None:
+        """Delete the written polls; nothing derived from them can be computed after that."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
     def outcomes(self) -> DataFrame:
         """Per poll: landed_path, status, record_count (0 when failed) and error_message."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The two feeds: (source_name, endpoint_name) and the file-name stem of a poll.
+# The feeds: (source_name, endpoint_name) and the file-name stem of a poll.
 RAIL_SOURCE, RAIL_ENDPOINT, RAIL_STEM = "rail_api", "current_trains_xml", "rail_current_trains"
 TRIP_SOURCE, TRIP_ENDPOINT, TRIP_STEM = "gtfsr_api", "trip_updates_v2", "trip_updates"
+ALERT_ENDPOINT, ALERT_STEM = "service_alerts_v2", "service_alerts"  # of the same source as trip updates
 
 POLL_KEY = ["source_name", "endpoint_name", "batch_time"]
 

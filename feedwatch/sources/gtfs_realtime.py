@@ -34,7 +34,8 @@ _MESSAGES = {
     "FeedHeader": [(1, "gtfs_realtime_version", 2, 9, None), (2, "incrementality", 1, 14, "Incrementality"),
                    (3, "timestamp", 1, 4, None)],
     "FeedEntity": [(1, "id", 2, 9, None), (2, "is_deleted", 1, 8, None),
-                   (3, "trip_update", 1, 11, "TripUpdate"), (4, "vehicle", 1, 11, "VehiclePosition")],
+                   (3, "trip_update", 1, 11, "TripUpdate"), (4, "vehicle", 1, 11, "VehiclePosition"),
+                   (5, "alert", 1, 11, "Alert")],
     "TripUpdate": [(1, "trip", 2, 11, "TripDescriptor"), (2, "stop_time_update", 3, 11, "StopTimeUpdate"),
                    (3, "vehicle", 1, 11, "VehicleDescriptor"), (4, "timestamp", 1, 4, None),
                    (5, "delay", 1, 5, None)],
@@ -50,11 +51,21 @@ _MESSAGES = {
                         (7, "stop_id", 1, 9, None), (8, "vehicle", 1, 11, "VehicleDescriptor")],
     "Position": [(1, "latitude", 2, 2, None), (2, "longitude", 2, 2, None), (3, "bearing", 1, 2, None),
                  (4, "odometer", 1, 1, None), (5, "speed", 1, 2, None)],
+    "Alert": [(1, "active_period", 3, 11, "TimeRange"), (5, "informed_entity", 3, 11, "EntitySelector"),
+              (6, "cause", 1, 5, None), (7, "effect", 1, 5, None), (8, "url", 1, 11, "TranslatedString"),
+              (10, "header_text", 1, 11, "TranslatedString"), (11, "description_text", 1, 11, "TranslatedString")],
+    "TimeRange": [(1, "start", 1, 4, None), (2, "end", 1, 4, None)],
+    "EntitySelector": [(1, "agency_id", 1, 9, None), (2, "route_id", 1, 9, None), (3, "route_type", 1, 5, None),
+                       (4, "trip", 1, 11, "TripDescriptor"), (5, "stop_id", 1, 9, None)],
+    "TranslatedString": [(1, "translation", 3, 11, "Translation")],
+    "Translation": [(1, "text", 2, 9, None), (2, "language", 1, 9, None)],
 }
 # Enum values of the format.
 _ENUMS = {
     "Incrementality": [("FULL_DATASET", 0), ("DIFFERENTIAL", 1)],
 }
+# Cause and effect of an alert that states none: unknown.
+UNKNOWN_CAUSE, UNKNOWN_EFFECT = 1, 8
 _PACKAGE = "feedwatch.gtfs_realtime"
 
 
@@ -119,6 +130,20 @@ DECODED_DDL = (
     "route_id:string, start_time:string, start_date:string, schedule_relationship:string, "
     "vehicle_id:string, latitude:double, longitude:double, timestamp_utc:bigint>>")
 
+_ALERT = pa.struct([("entity_position", pa.int32()), ("earlier_rows", pa.int64()), ("entity_id", pa.string()),
+                    ("cause", pa.string()), ("effect", pa.string()), ("header_text", pa.string()),
+                    ("description_text", pa.string()), ("url", pa.string()),
+                    ("periods", pa.list_(pa.struct([("active_start_utc", pa.int64()),
+                                                    ("active_end_utc", pa.int64())]))),
+                    ("informed", pa.list_(pa.struct([("route_id", pa.string()), ("stop_id", pa.string()),
+                                                     ("trip_id", pa.string()), ("names_trip", pa.bool_())])))])
+ALERT_FIELDS = [("decode_error", pa.string()), ("row_count", pa.int64()), ("alerts", pa.list_(_ALERT))]
+ALERT_DDL = (
+    "decode_error string, row_count bigint, alerts array<struct<entity_position:int, earlier_rows:bigint, "
+    "entity_id:string, cause:string, effect:string, header_text:string, description_text:string, url:string, "
+    "periods:array<struct<active_start_utc:bigint, active_end_utc:bigint>>, "
+    "informed:array<struct<route_id:string, stop_id:string, trip_id:string, names_trip:boolean>>>>")
+
 
 def _trip(t) -> dict:
     return {"trip_id": t.trip_id, "route_id": t.route_id, "start_time": t.start_time,
@@ -132,26 +157,28 @@ def _event(stu, name):
     return ev.delay, ev.time
 
 
-def decode_feed(data: bytes) -> dict:
+def decode_feed(data: bytes, plain_values=None, fields: list | None = None) -> dict:
     """Decode one FeedMessage payload into plain values; errors are returned, not raised.
 
+    ``plain_values`` turns the message into the values ``fields``: by default those of trips and vehicles.
+
     Text that is not UTF-8 and numbers beyond their column's type are errors of
     the payload too.
     """
     from google.protobuf.message import DecodeError
 
     try:
-        decoded = _plain_values(data)
-        for name, kind in DECODED_FIELDS:
+        feed = feed_message_class()()
+        feed.ParseFromString(data)
+        decoded = (plain_values or _plain_values)(feed)
+        for name, kind in fields or DECODED_FIELDS:
             pa.array([decoded[name]], type=kind)
     except (DecodeError, ValueError, RuntimeError, OverflowError, pa.ArrowException) as exc:
         return {"decode_error": f"not a GTFS-Realtime FeedMessage: {exc}"}
     return decoded
 
 
-def _plain_values(data: bytes) -> dict:
-    feed = feed_message_class()()
-    feed.ParseFromString(data)
+def _plain_values(feed) -> dict:
     trip_updates, vehicles = [], []
     ordinal = 0
     for pos, entity in enumerate(feed.entity, start=1):
@@ -178,15 +205,38 @@ def _plain_values(data: bytes) -> dict:
             "entity_count": len(feed.entity), "trip_updates": trip_updates, "vehicles": vehicles}
 
 
-def _decoder(keys: list[str]):
+def _first_text(translated) -> str:
+    return translated.translation[0].text if translated.translation else ""
+
+
+def _alert_values(feed) -> dict:
+    """The alerts of a feed; a missing list of periods or informed entities stays empty, but counts as one row."""
+    alerts, rows = [], 0
+    for pos, entity in enumerate(feed.entity, start=1):
+        if entity.HasField("alert"):
+            a = entity.alert
+            alerts.append({
+                "entity_position": pos, "earlier_rows": rows, "entity_id": entity.id,
+                "cause": str(a.cause if a.HasField("cause") else UNKNOWN_CAUSE),
+                "effect": str(a.effect if a.HasField("effect") else UNKNOWN_EFFECT),
+                "header_text": _first_text(a.header_text), "description_text": _first_text(a.description_text),
+                "url": _first_text(a.url),
+                "periods": [{"active_start_utc": p.start, "active_end_utc": p.end} for p in a.active_period],
+                "informed": [{"route_id": i.route_id, "stop_id": i.stop_id, "trip_id": i.trip.trip_id,
+                              "names_trip": i.HasField("trip")} for i in a.informed_entity]})
+            rows += max(len(a.active_period), 1) * max(len(a.informed_entity), 1)
+    return {"decode_error": None, "row_count": rows, "alerts": alerts}
+
+
+def _decoder(keys: list[str], plain_values, fields: list):
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             decoded = []
             for data in batch.column("payload").to_pylist():
-                decoded.append({"decode_error": "no payload"} if not data else decode_feed(data))
+                decoded.append({"decode_error": "no payload"} if not data else decode_feed(data, plain_values, fields))
             arrays = [batch.column(k) for k in keys]
             names = list(keys)
-            for name, typ in DECODED_FIELDS:
+            for name, typ in fields:
                 arrays.append(pa.array([d.get(name) for d in decoded], type=typ))
                 names.append(name)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
@@ -200,10 +250,19 @@ def decode_gtfs_payloads(payloads: DataFrame) -> DataFrame:
     Payload bytes enter Python once per file; the key columns pass through the
     same Arrow batch, so no join or shuffle is needed to put them back.
     """
+    return _decoded(payloads, _plain_values, DECODED_FIELDS, DECODED_DDL)
+
+
+def decode_alert_payloads(payloads: DataFrame) -> DataFrame:
+    """Per alert poll file: its payload columns (bytes dropped) plus decode_error, row_count and nested alerts."""
+    return _decoded(payloads, _alert_values, ALERT_FIELDS, ALERT_DDL)
+
+
+def _decoded(payloads: DataFrame, plain_values, fields: list, ddl: str) -> DataFrame:
     keys = [c for c in payloads.columns if c != "payload"]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                         for f in payloads.schema.fields if f.name in keys)
-    return payloads.mapInArrow(_decoder(keys), f"{key_ddl}, {DECODED_DDL}")
+    return payloads.mapInArrow(_decoder(keys, plain_values, fields), f"{key_ddl}, {ddl}")
 
 
 def record_count(decoded: DataFrame) -> F.Column:
@@ -245,3 +304,25 @@ def feed_header_rows(decoded: DataFrame) -> DataFrame:
     """Header timestamp and entity count of each readable poll file."""
     return (decoded.filter(F.col("decode_error").isNull())
             .select("raw_file_path", "batch_time", "feed_timestamp", "entity_count"))
+
+
+def alert_rows(decoded: DataFrame) -> DataFrame:
+    """One row per pair of active period and informed entity of each alert of readable polls.
+
+    Without periods the times are NULL; without informed entities the ids are ''.
+    ``ordinal`` numbers a poll's rows, and ``names_trip`` tells entities that name a trip.
+    """
+    keys = [c for c in decoded.columns if c not in ("decode_error", "row_count", "alerts", "fetch_error")]
+    alerts = (decoded.filter(F.col("decode_error").isNull()).select(*keys, F.explode("alerts").alias("a"))
+              .select(*keys, "a", F.posexplode_outer("a.periods").alias("_period", "p"))
+              .select(*keys, "a", "_period", "p", F.posexplode_outer("a.informed").alias("_informed", "i")))
+    period, informed = (F.coalesce(c, F.lit(0)) for c in ("_period", "_informed"))
+    ordinal = F.col("a.earlier_rows") + period * F.greatest(F.size("a.informed"), F.lit(1)) + informed + 1
+    return alerts.select(
+        *keys, ordinal.alias("ordinal"), F.col("a.entity_position").alias("entity_position"),
+        (period + 1).alias("period_position"), (informed + 1).alias("informed_position"),
+        *[F.col(f"a.{c}").alias(c) for c in ("entity_id", "cause", "effect")],
+        "p.active_start_utc", "p.active_end_utc",
+        *[F.coalesce(f"i.{c}", F.lit("")).alias(c) for c in ("route_id", "stop_id", "trip_id")],
+        *[F.col(f"a.{c}").alias(c) for c in ("header_text", "description_text", "url")],
+        F.coalesce("i.names_trip", F.lit(False)).alias("names_trip"))

@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import minutes_between
-from ..schemas import (POLL_KEY, RAIL_ENDPOINT, RAIL_SOURCE, RAIL_STEM, TRIP_ENDPOINT,
-                       TRIP_SOURCE, TRIP_STEM)
+from ..functions.times import minutes_between, utc_wall_clock
+from ..schemas import (ALERT_ENDPOINT, ALERT_STEM, POLL_KEY, RAIL_ENDPOINT, RAIL_SOURCE, RAIL_STEM,
+                       TRIP_ENDPOINT, TRIP_SOURCE, TRIP_STEM)
+from ..session import shared_dir
 
 # (stem, payload suffix, source_name, endpoint_name) of each feed.
 FEEDS = [(RAIL_STEM, "xml", RAIL_SOURCE, RAIL_ENDPOINT),
          (TRIP_STEM, "pb", TRIP_SOURCE, TRIP_ENDPOINT)]
+ALERT_FEED = [(ALERT_STEM, "pb", TRIP_SOURCE, ALERT_ENDPOINT)]
+# Up to so many paths are sent to every executor to pick files of a listing.
+BROADCAST_PATHS = 200_000
 _NAME = r"^([a-z_]+)_([0-9]{8}_[0-9]{6})\.([a-z]+)$"
 EMPTY_PAYLOAD = "empty payload"
 
@@ -31,14 +35,14 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
             .select("path", F.col("modificationTime").alias("modified_at"), "length", "content"))
 
 
-def scan_landed_files(listing: DataFrame) -> DataFrame:
+def scan_landed_files(listing: DataFrame, feeds: list[tuple] = FEEDS) -> DataFrame:
     """One payload row per poll file of a listing; other files are ignored.
 
     Columns: source_name, endpoint_name, batch_time, raw_file_path, payload
     (NULL for .err files) and fetch_error (the .err text, or 'empty payload'
     for a zero-byte payload file).
     """
-    return poll_files(listing).drop("content")
+    return poll_files(listing, feeds).drop("content")
 
 
 def stamp_time(stamp: F.Column) -> F.Column:
@@ -54,7 +58,7 @@ def stamp_time(stamp: F.Column) -> F.Column:
                                            part(12, 2), part(14, 2)))
 
 
-def _poll_key(name: F.Column) -> list[F.Column]:
+def _poll_key(name: F.Column, feeds: list[tuple] = FEEDS) -> list[F.Column]:
     """source_name, endpoint_name, batch_time, _suffix and _feed (recognised) from a file name."""
     stem = F.regexp_extract(name, _NAME, 1)
     stamp = F.regexp_extract(name, _NAME, 2)
@@ -62,7 +66,7 @@ def _poll_key(name: F.Column) -> list[F.Column]:
     source = F.lit(None).cast("string")
     endpoint = F.lit(None).cast("string")
     recognised = F.lit(False)
-    for feed_stem, payload_suffix, src, ep in FEEDS:
+    for feed_stem, payload_suffix, src, ep in feeds:
         is_feed = (stem == feed_stem) & suffix.isin(payload_suffix, "err")
         source = F.when(is_feed, F.lit(src)).otherwise(source)
         endpoint = F.when(is_feed, F.lit(ep)).otherwise(endpoint)
@@ -73,10 +77,10 @@ def _poll_key(name: F.Column) -> list[F.Column]:
             (recognised & batch_time.isNotNull()).alias("_feed")]
 
 
-def poll_files(listing: DataFrame) -> DataFrame:
+def poll_files(listing: DataFrame, feeds: list[tuple] = FEEDS) -> DataFrame:
     """scan_landed_files plus ``content``, the file's bytes whatever its kind."""
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    keyed = listing.select("path", "length", "content", *_poll_key(name)).filter(F.col("_feed"))
+    keyed = listing.select("path", "length", "content", *_poll_key(name, feeds)).filter(F.col("_feed"))
     is_err = F.col("_suffix") == "err"
     fetch_error = (F.when(is_err, F.make_valid_utf8(F.col("content").cast("string")))
                    .when(F.col("length") == 0, F.lit(EMPTY_PAYLOAD)))
@@ -86,29 +90,37 @@ def poll_files(listing: DataFrame) -> DataFrame:
                         fetch_error.alias("fetch_error"), "content")
 
 
-def distinct_listing(listing: DataFrame) -> DataFrame:
+def distinct_listing(listing: DataFrame, feeds: list[tuple] = FEEDS) -> DataFrame:
     """The listing with one file per poll (source, endpoint, batch_time).
 
     Of several copies of a poll, a non-empty payload file is preferred over a
     failed fetch (.err) or an empty file, then the smallest path.  The choice
-    reads only the path and length columns of polls landed more than once,
-    and the copies not chosen are removed with an anti-join against that
-    small set, which adaptive execution broadcasts after measuring it; payload
-    bytes are never shuffled or read twice for deduplication.
+    reads only paths and lengths.  The paths of copies not chosen are written
+    first, counted, and sent to every executor, so payload bytes stay where they are
+    read; only more than ``BROADCAST_PATHS`` copies are removed by a shuffle.
     """
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     keys = (listing.select("path", "length")
-            .select("path", "length", *_poll_key(name)).filter(F.col("_feed")))
+            .select("path", "length", *_poll_key(name, feeds)).filter(F.col("_feed")))
     rank = F.when((F.col("_suffix") == "err") | (F.col("length") == 0), 1).otherwise(0)
     meta = keys.select(*POLL_KEY, "path", rank.alias("_rank"))
     repeated = (meta.groupBy(*POLL_KEY)
                 .agg(F.count(F.lit(1)).alias("_copies"),
                      F.min(F.struct("_rank", "path"))["path"].alias("_keep"))
                 .filter(F.col("_copies") > 1))
-    rejected = (meta.join(repeated, POLL_KEY)
-                .filter(F.col("path") != F.col("_keep"))
-                .select("path"))
-    return listing.join(rejected, "path", "left_anti")
+    shared_dir(listing.sparkSession)  # where the checkpoint goes
+    rejected = (meta.join(repeated, POLL_KEY).filter(F.col("path") != F.col("_keep"))
+                .select("path").checkpoint())
+    return listing.join(_if_few(rejected), "path", "left_anti")
+
+
+def only_files(listing: DataFrame, paths: DataFrame) -> DataFrame:
+    """The rows of the listing whose ``path`` is in the written table ``paths``."""
+    return listing.join(_if_few(paths), "path", "left_semi")
+
+
+def _if_few(paths: DataFrame) -> DataFrame:
+    return F.broadcast(paths) if paths.count() <= BROADCAST_PATHS else paths
 
 
 def feed_payloads(payloads: DataFrame, source: str) -> DataFrame:
@@ -124,11 +136,7 @@ def landing_latency(listing: DataFrame, zone: str = "Europe/Dublin") -> DataFram
     """
     files = listing.select("path", "modified_at", *_poll_key(
         F.regexp_extract("path", r"([^/]*)$", 1))).filter(F.col("_feed"))
-    # The landing instant as UTC wall clock, then as wall clock in the zone;
-    # neither step depends on the session time zone.
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros("modified_at"),
-                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    landed = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    landed = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(F.col("modified_at")))
     delay = minutes_between(F.col("batch_time"), landed)
     return files.select("source_name", "endpoint_name", "batch_time",
                         F.col("path").alias("raw_file_path"), landed.alias("landed_at"),

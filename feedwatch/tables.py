@@ -12,3 +12,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that it is computed once."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

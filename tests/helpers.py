@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "feedwatch" / "operators" / "sql"
-TABLES = ["batches", "trains", "updates", "checks", "landed_files"]
+TABLES = ["batches", "trains", "updates", "checks", "landed_files", "minute_updates"]
 
 
 def normal(v):
