@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import row_id
 from ..operators import cleaning, quality
 from ..schemas import POLL_KEY, RAIL_SOURCE, TRAIN_FIELDS, TRIP_SOURCE, UPDATE_FIELDS
+from ..session import together
 from ..sources import gtfs_realtime, rail_xml
 from . import exports
 from .exports import poll_label
@@ -150,13 +152,13 @@ def _write_run(store: TableStore, decoded: DecodedPolls, feeds: tuple[str, ...],
     store.write("batches", ledger.withColumn("created_at", created), run_id, commit=False)
     ledger = store.read_run("batches", run_id)  # every write below joins these ids
 
-    store.write("trains", train_rows(decoded, ledger, created), run_id, commit=False)
-    store.write("updates", update_rows(decoded, ledger, created), run_id, commit=False)
-    store.write("vehicles", vehicle_position_rows(decoded, ledger, created), run_id, commit=False)
+    facts = {"trains": train_rows(decoded, ledger, created), "updates": update_rows(decoded, ledger, created),
+             "vehicles": vehicle_position_rows(decoded, ledger, created)}
+    together(*(partial(store.write, name, rows, run_id, commit=False) for name, rows in facts.items()))
     checks = suite_checks(ledger, store.read_run("trains", run_id), store.read_run("updates", run_id))
     store.write("checks", checks.withColumn("created_at", created), run_id, commit=False)
     if exports_on:
-        export_poll_csvs(decoded, ledger, checks, layout)
+        export_poll_csvs(decoded, ledger, store.read_run("checks", run_id), layout)
 
 
 RAIL_CSV_DDL = ", ".join(f"{c} string" for c in TRAIN_FIELDS)
@@ -180,13 +182,13 @@ def export_poll_csvs(decoded: DecodedPolls, ledger: DataFrame, checks: DataFrame
     trip_polls = ok.filter(F.col("source_name") == TRIP_SOURCE).withColumn(
         "poll", poll_label(F.col("batch_time")))
     rail = rail_text_rows(decoded).join(rail_polls, POLL_KEY)
-    exports.export_csv(rail, "poll", TRAIN_FIELDS, "position",
-                       f"{layout.exports}/records/{RAIL_SOURCE}", groups=rail_polls)
     trips = gtfs_realtime.trip_update_rows(decoded.trips).join(trip_polls, POLL_KEY)
-    exports.export_csv(trips, "poll", TRIP_CSV_COLUMNS, "ordinal",
-                       f"{layout.exports}/records/{TRIP_SOURCE}", groups=trip_polls)
-    exports.export_csv(checks.withColumn("batch", F.col("batch_id")), "batch",
-                       CHECK_CSV_COLUMNS, CHECK_ORDINAL, f"{layout.exports}/checks")
+    together(lambda: exports.export_csv(rail, "poll", TRAIN_FIELDS, "position",
+                                        f"{layout.exports}/records/{RAIL_SOURCE}", groups=rail_polls),
+             lambda: exports.export_csv(trips, "poll", TRIP_CSV_COLUMNS, "ordinal",
+                                        f"{layout.exports}/records/{TRIP_SOURCE}", groups=trip_polls),
+             lambda: exports.export_csv(checks.withColumn("batch", F.col("batch_id")), "batch",
+                                        CHECK_CSV_COLUMNS, "check_id", f"{layout.exports}/checks"))
 
 
 def export_records(spark: SparkSession, listing: DataFrame, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import consecutive_ids
 from ..schemas import POLL_KEY, RAIL_SOURCE, TRIP_SOURCE
-from ..session import new_run_dir
+from ..session import new_run_dir, together
 from ..sources import gtfs_realtime, landing, rail_xml
 from ..tables import written
 from .exports import archive_location
@@ -37,10 +37,10 @@ class DecodedPolls:
         self.spark = listing.sparkSession
         self.folder = new_run_dir(self.spark, "decoded")
         polls = landing.scan_landed_files(listing if copies else landing.distinct_listing(listing))
-        self.rail = self._once(rail_xml.parse_rail_payloads(landing.feed_payloads(polls, RAIL_SOURCE)),
-                               "rail", RAIL_SOURCE in feeds)
-        self.trips = self._once(gtfs_realtime.decode_gtfs_payloads(landing.feed_payloads(polls, TRIP_SOURCE)),
-                                "trips", TRIP_SOURCE in feeds)
+        rail = rail_xml.parse_rail_payloads(landing.feed_payloads(polls, RAIL_SOURCE))
+        trips = gtfs_realtime.decode_gtfs_payloads(landing.feed_payloads(polls, TRIP_SOURCE))
+        self.rail, self.trips = together(lambda: self._once(rail, "rail", RAIL_SOURCE in feeds),
+                                         lambda: self._once(trips, "trips", TRIP_SOURCE in feeds))
 
     def _once(self, decoded: DataFrame, name: str, wanted: bool) -> DataFrame:
         return written(decoded, f"{self.folder}/{name}") if wanted else decoded.where(F.lit(False))

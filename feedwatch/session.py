@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/feedwatch/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that small ones share the cluster; returns their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [done.result() for done in [pool.submit(action) for action in actions]]
