@@ -2,7 +2,9 @@
 
 Documents with equal shingle sets count as one node.  Nodes that agree on
 min-hashes or shingles are compared with a central node of their kind, which ties large
-families of near copies together in linear work.  The resulting groups form a
+families of near copies together in linear work.  Copies edited too much to be
+similar to the centre can only be similar to each other if they share edits, so
+within a family only edits are searched.  The resulting groups form a
 token-group matrix: each group's union of shingles.  A document can only be
 similar to a member of another group if enough of its own shingles lie in that
 group's union, so only such groups are opened and their members compared
@@ -92,22 +94,75 @@ def _sets(n: int):
     return lambda: apply
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of the node pairs ``a, b`` whose whole shingle sets are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    """The node pairs ``a, b`` with the sizes of their whole shingle sets and what they have in ``common``."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    with stored_meanwhile(_whole_sets(wanted, texts, nodes, n), "sets") as sets:
+        return stored(pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
+                      .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
+                      .select("a", "b", F.size("x").alias("size_a"), F.size("y").alias("size_b"),
+                              F.size(F.array_intersect("x", "y")).alias("common")), "compared")
+
+
+def _whole_sets(wanted: DataFrame, texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    """``node, tokens``: all shingles of the ``wanted`` nodes."""
     wanted = stored(wanted.join(nodes, "node").select("node", "first_id"), "wanted")
     some = texts.join(if_small(wanted.select(F.col("first_id").alias("doc_id")).distinct()),
                       "doc_id", "left_semi")
-    needed = (map_texts(some, _sets(n), "node long, tokens array<long>")
-              .join(if_small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]))
-    with stored_meanwhile(needed, "sets") as sets:
-        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
-                .withColumn("common", F.size(F.array_intersect("x", "y"))))
-        return stored(both.where(100 * F.col("common")
-                                 >= percent * (F.size("x") + F.size("y") - F.col("common")))
-                      .select("a", "b"), "links")
+    return (map_texts(some, _sets(n), "node long, tokens array<long>")
+            .join(if_small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]))
+
+
+def _enough(common, size_a, size_b, percent: int):
+    """Whether sets with so much in common are similar enough."""
+    return (100 + percent) * common >= percent * (size_a + size_b)
+
+
+def _linked(compared: DataFrame, percent: int) -> DataFrame:
+    return compared.where(_enough(F.col("common"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+
+
+def _families(compared: DataFrame, texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    """``node, centre, size, inner, edits``: each compared node in the family of its centre.
+
+    That is the central node that most others were compared with, so copies of one
+    text nearly always have the same.  ``inner`` counts the shingles that a node
+    shares with its centre, ``edits`` are its others.
+    """
+    every = compared.select("a", "b").union(compared.select(F.col("b").alias("a"), "b")).distinct()
+    many = every.groupBy("b").agg(F.count("*").alias("many"))
+    members = stored(every.join(many, "b").groupBy(F.col("a").alias("node"))
+                     .agg(F.max(F.struct("many", "b"))["b"].alias("centre")), "families")
+    with stored_meanwhile(_whole_sets(members.select("node"), texts, nodes, n), "sets") as sets:
+        core = (members.select(F.col("centre").alias("node")).distinct().join(sets, "node")
+                .select(F.col("node").alias("centre"), F.col("tokens").alias("core")))
+        edits = F.array_except("tokens", "core")
+        core = if_small(stored(core, "centres"), "core")
+        return stored(members.join(sets, "node").join(core, "centre").withColumn("edits", edits).select(
+            "node", "centre", F.size("tokens").alias("size"), (F.size("tokens") - F.size("edits")).alias("inner"),
+            "edits"), "edits")
+
+
+def _edits_decide(inner, others_inner, size, others_size, percent: int):
+    """Whether two nodes of one family can only be similar if they also share edits."""
+    return ~_enough(F.least(inner, others_inner), size, others_size, percent)
+
+
+def _pairs_by_edits(families: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one family and different groups that have enough edits in common."""
+    edits = (families.join(grouped, "node", "left")
+             .select("centre", "node", "inner", "size", F.coalesce("root", "node").alias("own"),
+                     F.explode("edits").alias("token")))
+    across = (edits.groupBy("centre", "token").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+              .where("low <> high").select("centre", "token"))
+    edits = stored(edits.join(across, ["centre", "token"]), "shared-edits")
+    others = edits.select("centre", "token", *(F.col(c).alias(f"other_{c}") for c in ("node", "inner", "size", "own")))
+    most = F.least("inner", "other_inner") + F.col("hits")
+    return (edits.join(others, ["centre", "token"]).where("node < other_node and own <> other_own")
+            .groupBy("node", "other_node", "inner", "other_inner", "size", "other_size").agg(F.count("*").alias("hits"))
+            .where(_enough(most, F.col("size"), F.col("other_size"), percent))
+            .select(F.col("node").alias("a"), F.col("other_node").alias("b")))
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -135,9 +190,9 @@ def _tokens_across(rows: DataFrame) -> DataFrame:
 
 
 def _shared_prefixes(texts: DataFrame, grouped: DataFrame, n: int, percent: int) -> DataFrame:
-    """``node, size, length, least, own, token, early``: prefix shingles that more than one group has.
+    """``node, size, length, least, own, token, at, early``: prefix shingles that more than one group has.
 
-    ``own`` is the node's group and ``length`` its whole prefix's.  Similar
+    ``own`` is the node's group, ``length`` its whole prefix's and ``at`` the shingle's place in it.  Similar
     nodes have ``least`` of these shingles in common, and those are ``early``
     in the smaller node: a partner of at least its own size shares more of it.
     """
@@ -155,50 +210,59 @@ def _shared_prefixes(texts: DataFrame, grouped: DataFrame, n: int, percent: int)
     least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / EXTRA_EVERY)
     with stored_meanwhile(cut, "prefixes") as prefixes:
         rows = (prefixes.select("node", first.alias("first"), F.posexplode("tokens").alias("at", "token"))
-                .select("node", "token", (F.col("at") < F.col("first")).alias("early")))
+                .select("node", "token", "at", (F.col("at") < F.col("first")).alias("early")))
         repeated = rows.groupBy("token").agg(F.count("*").alias("many")).where("many > 1").select("token")
         sizes = prefixes.select("node", "size", F.size("tokens").alias("length"), least.alias("least"))
         rows = stored(rows.join(repeated, "token").join(sizes, "node").join(grouped, "node", "left")
                       .select("node", "size", "length", "least", F.coalesce("root", "node").alias("own"),
-                              "token", "early"), "repeated-shingles")
+                              "token", "at", "early"), "repeated-shingles")
     return stored(rows.join(_tokens_across(rows), "token").select(rows.columns), "matrix")
 
 
-def _pairs_across(rows: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(rows: DataFrame, grouped: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of different groups that the token-group matrix does not rule out.
 
-    Prefix shingles that no other group has cannot be common to a pair, so the
-    rest of a node (``most``) bounds its overlap.  A group keeps the best bound
-    and the smallest size of the members behind each entry of its union.  A
-    node looks for members no larger than itself, so the union needs only
-    their early shingles.
+    Pairs of one family that only their edits can make similar are left to ``_pairs_by_edits``.
+
+    Similar nodes share the first ``least`` of their common shingles within their
+    prefixes.  Whatever comes before these in a node and is in no other group's
+    prefix cannot be common, so the rest of the node (``most``) bounds its
+    overlap.  A group keeps the best bound and the smallest size of the members
+    behind each entry of its union.  A node looks for members no larger than
+    itself, so the union needs only their early shingles.
     """
     rows = (rows.drop("own").join(grouped, "node", "left")
             .withColumn("own", F.coalesce("root", "node")).drop("root"))
-    hits = F.count("*").over(Window.partitionBy("node"))
-    rows = stored(rows.join(_tokens_across(rows), "token").withColumn("hits", hits)
-                  .withColumn("most", F.expr("size - length + hits"))
-                  .where((F.col("hits") >= F.col("least"))
-                         & (100 * F.col("most") >= percent * F.col("size"))).drop("hits"), "matrix")
-
-    def possible(most, size):
-        return ((F.col(size) <= F.col("size"))
-                & ((100 + percent) * F.least("most", most) >= percent * (F.col("size") + F.col(size))))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("at"))
+    rest = F.when(F.col("place") == F.col("least"), F.expr("size - at + least - 1"))
+    rows = stored(rows.join(_tokens_across(rows), "token").withColumn("place", place)
+                  .withColumn("most", F.max(rest).over(Window.partitionBy("node"))).drop("place")
+                  .where(100 * F.col("most") >= percent * F.col("size"))
+                  .join(families.select("node", "centre", "inner"), "node", "left"), "matrix")
+
+    def possible(prefix):
+        most, size, centre, inner = (F.col(f"{prefix}_{c}") for c in ("most", "size", "centre", "inner"))
+        elsewhere = (F.col("centre") == centre) & _edits_decide(F.col("inner"), inner, F.col("size"), size, percent)
+        return ((size <= F.col("size")) & _enough(F.least("most", most), F.col("size"), size, percent)
+                & ~F.coalesce(elsewhere, F.lit(False)))
 
     early = rows.where("early")
-    matrix = early.groupBy("token", F.col("own").alias("group")).agg(
-        F.max("most").alias("groups_most"), F.min("size").alias("groups_size"))
-    opened = (rows.join(matrix, "token").where("own <> group")
-              .where(possible("groups_most", "groups_size"))
-              .groupBy("node", "size", "most", "least", "group").agg(F.collect_list("token").alias("tokens"))
+    matrix = early.groupBy("token", F.col("own").alias("group"), F.col("centre").alias("groups_centre")).agg(
+        F.max("most").alias("groups_most"), F.min("size").alias("groups_size"), F.max("inner").alias("groups_inner"))
+    opened = (rows.join(matrix, "token").where("own <> group").where(possible("groups"))
+              .groupBy("node", "size", "most", "least", "centre", "inner", "group")
+              .agg(F.collect_set(F.struct("token", "at")).alias("tokens"))
               .where(F.size("tokens") >= F.col("least")))
-    opened = stored(opened, "opened").withColumn("token", F.explode("tokens")).drop("tokens")
+    opened = stored(opened, "opened").select("*", F.inline("tokens")).drop("tokens")
     members = early.select("token", F.col("own").alias("group"), F.col("node").alias("member"),
-                          F.col("size").alias("members_size"), F.col("most").alias("members_most"))
+                          *(F.col(c).alias(f"members_{c}") for c in ("size", "most", "centre", "inner", "at")))
+    # After the last shared shingle of the prefixes, all that is left may be common.
+    bound = F.col("hits") + F.least(F.expr("size - last - 1"), F.expr("members_size - members_last - 1"))
     return (opened.join(members, ["token", "group"])
-            .where(possible("members_most", "members_size"))
-            .groupBy("node", "member", "least").agg(F.count("*").alias("hits"))
-            .where("hits >= least")
+            .where(possible("members"))
+            .groupBy("node", "member", "least", "size", "members_size")
+            .agg(F.count("*").alias("hits"), F.max("at").alias("last"), F.max("members_at").alias("members_last"))
+            .where((F.col("hits") >= F.col("least")) & _enough(bound, F.col("size"), F.col("members_size"), percent))
             .select(F.least("node", "member").alias("a"), F.greatest("node", "member").alias("b"))
             .distinct())
 
@@ -223,12 +287,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     nodes = stored(nodes, "nodes")
     hashes = nodes.select("node", F.lit(MIN_HASHES).alias("keys"),
                           F.explode("hashes").alias("key"), F.lit(MIN_HASHES // 2).alias("least"))
-    near = _linked(_central_pairs(hashes), texts, nodes, n, percent)
-    rows = _shared_prefixes(texts, stored(components(near), "groups"), n, percent)
+    first = _compared(_central_pairs(hashes), texts, nodes, n)
+    rows = _shared_prefixes(texts, stored(components(_linked(first, percent)), "groups"), n, percent)
     keys = rows.select("node", F.col("length").alias("keys"), F.col("token").alias("key"), "least")
-    near = near.union(_linked(_central_pairs(keys), texts, nodes, n, percent))
-    rest = _linked(_pairs_across(rows, stored(components(near), "groups"), percent),
-                   texts, nodes, n, percent)
+    central = first.union(_compared(_central_pairs(keys), texts, nodes, n)).distinct()
+    near, families = _linked(central, percent), _families(central, texts, nodes, n)
+    groups = stored(components(near), "groups")
+    pairs = _pairs_across(rows, groups, families, percent).union(_pairs_by_edits(families, groups, percent)).distinct()
+    rest = _linked(_compared(pairs, texts, nodes, n), percent)
     final = stored(components(near.union(rest)), "components")
     named = (nodes.join(final, "node", "left")
              .select("node", F.coalesce("root", "node").alias("root"), "named"))

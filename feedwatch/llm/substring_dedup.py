@@ -24,7 +24,7 @@ from .words import mixed, run_hashes, words_of
 
 ANCHOR_WORDS = 12
 SHARD_WORDS = 400_000  # words of text in an index, on average
-PACKED = 3  # words that the suffix sort compares at first; it doubles them until they exceed a window
+PACKED = 3  # most words that the suffix sort compares at first; it doubles them until they exceed a window
 
 
 class WaveletTree:
@@ -64,10 +64,10 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, times: np.ndarray, si
     """
     kinds, symbols = np.unique(text, return_inverse=True)
     end, bits = len(text), int(len(kinds)).bit_length()
-    following = np.zeros(end + PACKED, np.int64)
+    depth = min(PACKED, 63 // bits)  # their numbers have to fit into 63 bits
+    following = np.zeros(end + depth, np.int64)
     following[:end] = symbols + 1
-    packed = sum(following[k:k + end] << bits * (PACKED - 1 - k) for k in range(PACKED))
-    depth = PACKED
+    packed = sum(following[k:k + end] << bits * (depth - 1 - k) for k in range(depth))
     while True:  # rank suffixes by ever more of their first words
         order = np.argsort(packed)
         rises = np.flatnonzero(np.diff(packed[order], prepend=-1))

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _ODD = 0x9E3779B97F4A7C15
+_BLOCK = 1 << 19  # bytes of text whose words are hashed together
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -37,8 +38,17 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-@cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of an odd number and of its inverse."""
+    return _block_powers() if size <= _BLOCK else _new_powers(size)
+
+
+@cache
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(_BLOCK)
+
+
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_ODD, -1, 2**64)
     out = []
     for base in (_ODD, inverse):
@@ -75,11 +85,17 @@ def words_of(texts: pa.Array, lower: bool) -> Words:
     space = _SPACES[data]
     edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
     starts, ends = edge[::2], edge[1::2]
-    size = 1 << max(21, int(len(data)).bit_length())
-    power, inverse = _powers(size)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(lower)[data] * power[:len(data)], out=total[1:])
-    hashes = mixed((total[ends] - total[starts]) * inverse[starts])
+    hashes, done = np.empty(len(starts), np.uint64), 0
+    while done < len(starts):  # a block holds whole words, at least one
+        first = starts[done]
+        last = max(done + 1, int(np.searchsorted(ends, first + _BLOCK, side="right")))
+        size = int(ends[last - 1] - first)
+        power, inverse = _powers(size)
+        total = np.zeros(size + 1, np.uint64)
+        np.cumsum(_byte_values(lower)[data[first:first + size]] * power[:size], out=total[1:])
+        a, b = starts[done:last] - first, ends[done:last] - first
+        hashes[done:last] = mixed((total[b] - total[a]) * inverse[a])
+        done = last
     return Words(data, begins, starts, ends, hashes, np.searchsorted(starts, begins))
 
 
