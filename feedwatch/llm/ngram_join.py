@@ -30,6 +30,8 @@ FREQUENT_SHINGLES = 1 << 18
 # Prefixes are longer than needed for one shared shingle, so that one more has
 # to be shared for each so many shingles of a document.
 EXTRA_EVERY = 32
+# In families of fewer nodes, edits are not told apart: the general search has few pairs there.
+LEAST_FAMILY = 20
 _NO_ID = -2**63  # stands for a missing doc_id in joins
 
 
@@ -124,7 +126,7 @@ def _linked(compared: DataFrame, percent: int) -> DataFrame:
 
 
 def _families(compared: DataFrame, texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """``node, centre, size, inner, edits``: each compared node in the family of its centre.
+    """``node, centre, size, inner, edits``: the nodes of each large family around one centre.
 
     That is the central node that most others were compared with, so copies of one
     text nearly always have the same.  ``inner`` counts the shingles that a node
@@ -133,7 +135,8 @@ def _families(compared: DataFrame, texts: DataFrame, nodes: DataFrame, n: int) -
     every = compared.select("a", "b").union(compared.select(F.col("b").alias("a"), "b")).distinct()
     many = every.groupBy("b").agg(F.count("*").alias("many"))
     members = stored(every.join(many, "b").groupBy(F.col("a").alias("node"))
-                     .agg(F.max(F.struct("many", "b"))["b"].alias("centre")), "families")
+                     .agg(F.max(F.struct("many", "b")).alias("best")).where(F.col("best.many") >= LEAST_FAMILY)
+                     .select("node", F.col("best.b").alias("centre")), "families")
     with stored_meanwhile(_whole_sets(members.select("node"), texts, nodes, n), "sets") as sets:
         core = (members.select(F.col("centre").alias("node")).distinct().join(sets, "node")
                 .select(F.col("node").alias("centre"), F.col("tokens").alias("core")))
