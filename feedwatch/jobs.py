@@ -152,6 +152,24 @@ def arrival_prediction_error(spark, tables_dir):
     return delays.arrival_prediction_error(_t(spark, tables_dir, "minute_updates"))
 
 
+def headway_regularity(spark, tables_dir):
+    return delays.headway_regularity(_t(spark, tables_dir, "minute_updates"))
+
+
+def delay_gain_by_segment(spark, tables_dir):
+    return delays.delay_gain_by_segment(_t(spark, tables_dir, "minute_updates"))
+
+
+def feed_content_changes(spark, tables_dir):
+    return delays.feed_content_changes(_t(spark, tables_dir, "minute_updates"))
+
+
+def trip_cancellations(spark, tables_dir):
+    """Cancelled and added trips by the final report of each, over the distinct landed polls."""
+    decoded = ledger_plan.DecodedPolls(_listing(spark, tables_dir), (TRIP_SOURCE,))
+    return delays.trip_cancellations(gtfs_realtime.trip_reports(decoded.trips))
+
+
 def train_lateness(spark, tables_dir):
     return delays.train_lateness(_t(spark, tables_dir, "trains"))
 

@@ -7,13 +7,13 @@ holding a tenth of all rows costs one partial row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import percent, round_ratio
 from ..functions.text import is_space_blank, not_space_blank
 from ..functions.times import wall_clock_micros
-from ..functions.windows import latest_before
+from ..functions.windows import latest_before, split_window
 
 LATE_SECONDS = 300
 MIN_SAMPLE = 10
@@ -184,6 +184,107 @@ def route_delay_by_hour(updates: DataFrame, late_seconds: int = LATE_SECONDS) ->
     return sums
 
 
+def _predictions(updates: DataFrame) -> DataFrame:
+    """Updates that predict an arrival: with trip, route, stop, poll time and arrival time."""
+    return updates.where(not_space_blank(F.col("trip_id")) & not_space_blank(F.col("route_id"))
+                         & not_space_blank(F.col("stop_id")) & F.col("batch_time").isNotNull()
+                         & (F.col("arrival_time_utc") > 0))
+
+
+def _poll_seconds(batch_time: F.Column) -> F.Column:
+    return F.floor(wall_clock_micros(batch_time) / 1_000_000)
+
+
+def past_arrivals(updates: DataFrame) -> DataFrame:
+    """One row per trip, service date and stop: its final estimate, if that lies before the latest poll."""
+    order = ["batch_time", "batch_id", "trip_update_id"]
+    kept = ["route_id", "arrival_time_utc", "arrival_delay_seconds", "stop_sequence"]
+    latest = updates.agg(_poll_seconds(F.max("batch_time")).alias("latest"))
+    return (_predictions(updates).groupBy("trip_id", "start_date", "stop_id")
+            .agg(F.max(F.struct(*order, *kept)).alias("final"))
+            .join(F.broadcast(latest), F.col("final.arrival_time_utc") <= F.col("latest"))
+            .select("trip_id", "start_date", "stop_id", "final.trip_update_id", *(f"final.{c}" for c in kept)))
+
+
+def headway_regularity(updates: DataFrame) -> DataFrame:
+    """Per route, service date and stop: how evenly vehicles arrived, and how long riders waited.
+
+    Riders who come at any moment meet long gaps more often than short ones, so
+    the mean wait is the sum of squared headways over twice their sum.
+    """
+    stop = ["route_id", "start_date", "stop_id"]
+    earlier = F.lag("arrival_time_utc").over(Window.partitionBy(*stop).orderBy("arrival_time_utc"))
+    gaps = past_arrivals(updates).withColumn("headway", F.col("arrival_time_utc") - earlier)
+    squares = F.sum(F.col("headway") * F.col("headway"))
+    return (gaps.groupBy(*stop)
+            .agg(F.count("*").alias("arrivals"), F.avg("headway").alias("mean_headway_seconds"),
+                 F.max("headway").alias("max_headway_seconds"),
+                 F.when(F.sum("headway") > 0, squares / (2 * F.sum("headway"))).alias("mean_wait_seconds"))
+            .where("arrivals >= 2"))
+
+
+def delay_gain_by_segment(updates: DataFrame) -> DataFrame:
+    """Per route and pair of successive stops: how much delay vehicles gained on the way, and their travel time."""
+    trip = ["route_id", "trip_id", "start_date"]
+    row = F.struct("trip_update_id", "stop_id", "arrival_time_utc", "arrival_delay_seconds")
+    stops = (past_arrivals(updates).where("arrival_delay_seconds is not null and stop_sequence <> 0")
+             .groupBy(*trip, "stop_sequence").agg(F.max(row).alias("there")))
+    passages = stops.withColumn("before", F.lag("there").over(Window.partitionBy(*trip).orderBy("stop_sequence")))
+    gain = F.col("there.arrival_delay_seconds").cast("bigint") - F.col("before.arrival_delay_seconds")
+    travel = F.col("there.arrival_time_utc") - F.col("before.arrival_time_utc")
+    return (passages.where("before is not null")
+            .groupBy("route_id", F.col("before.stop_id").alias("from_stop_id"),
+                     F.col("there.stop_id").alias("to_stop_id"))
+            .agg(F.count("*").alias("passages"), F.avg(gain).alias("mean_delay_gain_seconds"),
+                 F.max(gain).alias("max_delay_gain_seconds"), F.avg(travel).alias("mean_travel_seconds")))
+
+
+def feed_content_changes(updates: DataFrame) -> DataFrame:
+    """Per poll: how many estimates are new, gone, changed or the same since the poll before.
+
+    A feed is frozen if nothing changed at all.  The first poll has nothing to be compared with.
+    """
+    key = ["trip_id", "start_date", "stop_id"]
+    told = F.struct("trip_update_id", "arrival_time_utc", "arrival_delay_seconds", "departure_time_utc",
+                    "departure_delay_seconds")
+    rows = (updates.where(F.col("batch_time").isNotNull() & not_space_blank(F.col("trip_id"))
+                          & not_space_blank(F.col("stop_id")))
+            .groupBy("batch_time", *key).agg(F.max(told).dropFields("trip_update_id").alias("told")))
+    times = rows.select("batch_time").distinct().withColumn("feed", F.lit(1))
+    polls = split_window(times, ["feed"], ["batch_time"], 1, F.to_date("batch_time"),
+                         lambda df, w: df.withColumn("earlier", F.lag("batch_time").over(w))).drop("feed")
+    # Each estimate counts in its own poll and, as the earlier one, in the next.
+    before = (rows.join(polls.select(F.col("batch_time").alias("next"), F.col("earlier").alias("batch_time")),
+                        "batch_time").select(F.col("next").alias("batch_time"), *key, F.col("told").alias("was")))
+    both = (rows.unionByName(before, allowMissingColumns=True).groupBy("batch_time", *key)
+            .agg(F.max("told").alias("told"), F.max("was").alias("was")))
+    now, was = F.col("told").isNotNull(), F.col("was").isNotNull()
+    counts = both.groupBy("batch_time").agg(
+        F.count_if(now).alias("estimates"), F.count_if(now & ~was).alias("added"),
+        F.count_if(~now & was).alias("removed"),
+        F.count_if(now & was & (F.col("told") != F.col("was"))).alias("changed"),
+        F.count_if(now & was & (F.col("told") == F.col("was"))).alias("unchanged"))
+    frozen = (F.col("added") + F.col("removed") + F.col("changed") == 0).cast("int")
+    compared = F.col("earlier").isNotNull()
+    return counts.withColumn("frozen", frozen).join(polls, "batch_time").select(
+        "batch_time", "estimates",
+        *(F.when(compared, F.col(c)).alias(c) for c in ("added", "removed", "changed", "unchanged", "frozen")))
+
+
+def trip_cancellations(trips: DataFrame) -> DataFrame:
+    """Per route and service date: trips, and those added or cancelled by their final report.
+
+    ``trips`` has a row for each trip update of each poll, also without stops, as
+    ``gtfs_realtime.trip_reports`` gives them.
+    """
+    final = (trips.where(not_space_blank(F.col("trip_id"))).groupBy("trip_id", "start_date")
+             .agg(F.max(F.struct("batch_time", "entity_position", "route_id", "schedule_relationship")).alias("final")))
+    state = F.col("final.schedule_relationship")
+    return (final.groupBy(F.col("final.route_id").alias("route_id"), "start_date")
+            .agg(F.count("*").alias("trips"), F.count_if(state == "1").alias("added_trips"),
+                 F.count_if(state == "3").alias("cancelled_trips")))
+
+
 def arrival_prediction_error(updates: DataFrame, late_seconds: int = LATE_SECONDS, step_minutes: int = 5) -> DataFrame:
     """Per route, how far arrival predictions were from the final one, by the time left until arrival.
 
@@ -192,14 +293,11 @@ def arrival_prediction_error(updates: DataFrame, late_seconds: int = LATE_SECOND
     prediction are left out, and so are those made after the arrival.
     """
     arrival = ["trip_id", "start_date", "stop_id"]
-    rows = updates.where(not_space_blank(F.col("trip_id")) & not_space_blank(F.col("route_id"))
-                         & not_space_blank(F.col("stop_id")) & F.col("batch_time").isNotNull()
-                         & (F.col("arrival_time_utc") > 0))
+    rows = _predictions(updates)
     final = rows.groupBy(*arrival).agg(
         F.max(F.struct("batch_time", "batch_id", "trip_update_id", "arrival_time_utc")).alias("final"))
     same = [rows[c].eqNullSafe(final[c]) for c in arrival]
-    made = F.floor(wall_clock_micros(F.col("batch_time")) / 1_000_000)
-    lead = F.col("final.arrival_time_utc") - made
+    lead = F.col("final.arrival_time_utc") - _poll_seconds(F.col("batch_time"))
     off = F.abs(F.col("arrival_time_utc") - F.col("final.arrival_time_utc"))
     revised = F.col("batch_time") < F.col("final.batch_time")
     step = 60 * step_minutes
@@ -245,7 +343,7 @@ def route_delay_under_alert(updates: DataFrame, polls: DataFrame, alerts: DataFr
                  F.count("arrival_delay_seconds").alias("stated"),
                  _late("arrival_delay_seconds", late_seconds).alias("late")))
     shown = latest_before(updates.select("batch_time").distinct(), polls.select("batch_time").distinct())
-    now = F.floor(wall_clock_micros(F.col("batch_time")) / 1_000_000)
+    now = _poll_seconds(F.col("batch_time"))
     start, end = F.col("active_start_utc"), F.col("active_end_utc")
     in_force = start.isNull() | (((start == 0) | (start <= now)) & ((end == 0) | (now < end)))
     concerned = (shown.join(alerts.withColumnRenamed("batch_time", "shown_at"), "shown_at")

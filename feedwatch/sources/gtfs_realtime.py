@@ -293,6 +293,12 @@ def trip_update_rows(decoded: DataFrame) -> DataFrame:
                                                "departure_time_utc")])
 
 
+def trip_reports(decoded: DataFrame) -> DataFrame:
+    """One row per trip update of readable polls, also of trips without stop-time updates."""
+    return (decoded.filter(F.col("decode_error").isNull()).select("batch_time", F.inline("trip_updates"))
+            .drop("stop_time_updates"))
+
+
 def vehicle_rows(decoded: DataFrame) -> DataFrame:
     """One row per vehicle-position entity of readable polls."""
     keys = [c for c in decoded.columns if c not in _NESTED]

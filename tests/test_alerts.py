@@ -102,10 +102,22 @@ def test_delays_under_alert_match_row_by_row_work(spark):
     rows = spark.createDataFrame(updates, "trip_update_id long, route_id string, stop_id string, "
                                           "arrival_delay_seconds int, batch_time timestamp_ntz")
     assert set(rows.columns) <= set(UPDATES.names)
-    got = delays.route_delay_under_alert(rows, decoded.where("decode_error is null"), gtfs_realtime.alert_rows(decoded))
+    got = delays.route_delay_under_alert(rows, decoded.where("decode_error is null"),
+                                         gtfs_realtime.alert_rows(decoded))
     figures = {}
     for key, found in want.items():
         stated = [d for d in found if d is not None]
         figures[key] = (len(found), round(sum(stated) / len(stated), 6), sum(d > 300 for d in stated))
     assert {(r.route_id, r.under_alert): (r[2], round(r[3], 6), r[4]) for r in got.collect()} == figures
     assert len(figures) == 4
+
+
+def test_trips_count_by_their_final_report(spark):
+    t = dt.datetime(2024, 3, 1, 10)
+    # Made-up reports: cancelled, then reinstated; added, then cancelled later in the same poll; without an id.
+    rows = [(t, 1, "a", "r", "d", "3"), (t + dt.timedelta(minutes=1), 1, "a", "r", "d", "0"),
+            (t, 2, "b", "r", "d", "1"), (t, 3, "b", "s", "d", "3"), (t, 4, " ", "r", "d", "3"), (t, 5, "c", "", "", "1")]
+    df = spark.createDataFrame(rows, "batch_time timestamp_ntz, entity_position int, trip_id string, route_id string, "
+                                     "start_date string, schedule_relationship string")
+    assert sorted(map(tuple, delays.trip_cancellations(df).collect())) == [
+        ("", "", 1, 1, 0), ("r", "d", 1, 0, 0), ("s", "d", 1, 0, 1)]
