@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -70,12 +69,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise and pack ``docs``; the tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32)
-
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.cut_pieces(docs, path).withColumn("ids_crc32", crc32("ids")).drop("ids")
+    pieces = packing.cut_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces)
 
 
