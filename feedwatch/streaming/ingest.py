@@ -3,8 +3,8 @@
 A file-source stream of the landing listing feeds ``foreachBatch``; each
 micro-batch runs the batch ingestion with the stream and the micro-batch
 id as its run label.  The stream's checkpoint records which files were processed, the
-ledger (written last in each micro-batch) records which polls are stored,
-and a replayed micro-batch rewrites only its own run's rows, so stopping and
+ledger records which polls are stored,
+and a replayed micro-batch that was committed changes nothing, so stopping and
 restarting at any point ends with each poll stored once.
 """
 
