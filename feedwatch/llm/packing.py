@@ -38,7 +38,7 @@ class CachedTokenizer:
     Byte-level BPE never joins a word with the single space that follows it, so
     a text in which spaces only stand alone between other characters can be
     tokenised word by word.  Any other text is tokenised in one piece.
-    Strings that look like special tokens are ordinary text.
+    Strings that name special tokens become these, as in a plain call of the tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -46,7 +46,6 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:

@@ -24,6 +24,7 @@ from .words import words_of
 # doc_id; scoring always covers every document.
 TRAINING_ROWS = 40_000
 BINS, DEPTH, TREES, RATE = 64, 4, 80, 0.15
+STATISTICS = 18  # numbers that describe a document
 
 _CLASSES = np.full(256, 7, np.int64)  # 7: bytes of characters beyond ASCII
 for _k, _chars in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
@@ -42,7 +43,7 @@ def _statistics(chunk: pa.RecordBatch) -> dict:
     last = words.data[np.maximum(words.ends - 1, 0)] if len(sizes) else words.data[:0]
     odd_end = _CLASSES[last] == 6
     stops = (last == 46) | (last == 63) | (last == 33)
-    features = np.zeros((count, 18), np.float32)
+    features = np.zeros((count, STATISTICS), np.float32)
     for i, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist())):
         n = b - a
         if not n:
@@ -126,12 +127,12 @@ def grow(x: np.ndarray, y: np.ndarray) -> Trees:
 def train(features: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Trees:
     """Grow trees on labelled statistics: ``labels`` has ``doc_id`` and ``quality`` 0 or 1.
 
-    Null labels are left out.  At most ``rows`` rows reach the driver.
+    Null labels are left out; without any, every document scores one half.  At most ``rows`` rows reach the driver.
     """
     known = (features.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
              .select("features", "quality").toPandas())
-    x = np.array(known["features"].tolist(), np.float32).reshape(len(known), -1)
+    x = np.array(known["features"].tolist(), np.float32).reshape(len(known), STATISTICS)
     return grow(x, known["quality"].to_numpy(np.float64))
 
 
@@ -139,7 +140,7 @@ def score(features: DataFrame, trees: Trees) -> DataFrame:
     """``doc_id, score``: the probability that each row's document is good, empty texts too."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            x = np.array(frame["features"].tolist(), np.float32).reshape(len(frame), -1)
+            x = np.array(frame["features"].tolist(), np.float32).reshape(len(frame), STATISTICS)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": trees.score(x)})
 
     return features.select("doc_id", "features").mapInPandas(run, "doc_id long, score double")
