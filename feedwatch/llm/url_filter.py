@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from .tables import stored
 
-DAMPING, MOST_ROUNDS, SETTLED = 0.85, 20, 1e-4
+# Ranks are settled once no host's changes by more than this share of itself, or by less than the least rank.
+DAMPING, SETTLED, LEAST_RANK = 0.85, 0.01, 1e-9
 # How much of a link's exposure to blocked hosts is left one link further away.
-FADING = 0.5
+FADING, FADED = 0.5, 1e-4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 
@@ -33,22 +34,22 @@ def path_of(url: Column) -> Column:
 
 
 def _ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host, rank``: PageRank over ``source, target, weight`` that restarts at ``seeds``."""
-    start = stored(seeds.select("host", F.lit(1.0).alias("rank")), "seeds")
-    many, linked = start.count(), not links.isEmpty()
-    start = start.withColumn("rank", F.col("rank") / max(1, many))
-    ranks = start
-    for _ in range(MOST_ROUNDS if many and linked else 0):
+    """``host, rank``: what PageRank over ``source, target, weight`` that restarts at ``seeds`` brings each host by links.
+
+    Each seed gives the same, however many there are, and does not count for itself.
+    """
+    start = stored(seeds.select("host", F.lit(1 - DAMPING).alias("rank")), "seeds")
+    ranks, open_hosts = start, not (links.isEmpty() or start.isEmpty())
+    while open_hosts:
         moved = links.join(ranks.withColumnRenamed("host", "source"), "source").select(
             F.col("target").alias("host"), (DAMPING * F.col("weight") * F.col("rank")).alias("rank"))
-        newer = stored(moved.unionByName(start.withColumn("rank", (1 - DAMPING) * F.col("rank")))
-                       .groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
-        change = (newer.join(ranks.withColumnRenamed("rank", "old"), "host", "full")
-                  .agg(F.sum(F.abs(F.coalesce("rank", F.lit(0)) - F.coalesce("old", F.lit(0))))).first()[0])
+        newer = stored(moved.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
+        change = F.col("rank") - F.coalesce("old", F.lit(0.0))
+        open_hosts = not (newer.join(ranks.withColumnRenamed("rank", "old"), "host", "left")
+                          .where(change > SETTLED * F.col("rank") + LEAST_RANK).isEmpty())
         ranks = newer
-        if change < SETTLED:
-            break
-    return ranks
+    own = start.withColumnRenamed("rank", "own")
+    return ranks.join(own, "host", "left").select("host", (F.col("rank") - F.coalesce("own", F.lit(0.0))).alias("rank"))
 
 
 def _weighted(edges: DataFrame) -> DataFrame:
@@ -59,21 +60,23 @@ def _weighted(edges: DataFrame) -> DataFrame:
 
 
 def _exposures(links: DataFrame, blocked: DataFrame) -> DataFrame:
-    """``host, exposure``: the share of a host's links that lead to ``blocked`` hosts, which have 1.
+    """``host, exposure``: the share of a host's links that lead to ``blocked`` hosts.
 
     Links that lead there through other hosts count ``FADING`` times less for
     each link on the way, so the values settle within a few rounds.
     """
+    def passed(found: DataFrame) -> DataFrame:
+        return (links.join(found.withColumnRenamed("host", "target"), "target").groupBy(F.col("source").alias("host"))
+                .agg(F.sum(FADING * F.col("weight") * F.col("exposure")).alias("exposure")))
+
     fixed = stored(blocked.select("host", F.lit(1.0).alias("exposure")), "blocked")
     found, change = fixed, 0.0 if links.isEmpty() else 1.0
-    while change > SETTLED:
-        passed = (links.join(found.withColumnRenamed("host", "target"), "target").groupBy(F.col("source").alias("host"))
-                  .agg(F.sum(FADING * F.col("weight") * F.col("exposure")).alias("exposure")))
-        newer = stored(passed.join(fixed, "host", "left_anti").unionByName(fixed), "exposures")
+    while change > FADED:
+        newer = stored(passed(found).join(fixed, "host", "left_anti").unionByName(fixed), "exposures")
         change = (newer.join(found.withColumnRenamed("exposure", "old"), "host", "left")
                   .agg(F.max(F.col("exposure") - F.coalesce("old", F.lit(0.0)))).first()[0] or 0.0)
         found = newer
-    return found
+    return passed(found)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: float = 1.0,
@@ -87,7 +90,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: fl
     its trust and its exposure is at least ``least``: half the share of its links
     that lead straight to blocked hosts, a quarter of those one host further, and
     so on.  Links within the host count as harmless, and so does a page without
-    links.  Hosts that no seed reaches are allowed.  A null url, or one
+    links.  A host that a rule names for some of its paths is judged by its links
+    as well where no rule fits.  Hosts that no seed reaches are allowed.  A null url, or one
     without ``://``, has an empty host and path.  Repeated rows are judged alike
     and count as repeated links; other columns are ignored.
     """
