@@ -28,23 +28,27 @@ def _words(text: Column) -> Column:
     return F.coalesce(F.array_remove(split, ""), F.array().cast("array<string>"))
 
 
-def _windows(benchmark: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """``item_id, window, token, ahead``: each window with its rarest word and the words ahead of it."""
+def _windows(benchmark: DataFrame, texts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """``window_id, window, token, ahead``: each window with its rarest word and the words ahead of it.
+
+    Windows with equal words are one.  The second table has the ``items`` of each ``window_id``.
+    """
     items = benchmark.select("item_id", _words(F.col("text")).alias("item")).where("size(item) > 0")
-    windows = items.select("item_id", F.posexplode(F.expr(
-        f"transform(sequence(1, greatest(1, size(item) - {size - 1})), i -> slice(item, i, {size}))"))
-        .alias("at", "window")).drop("at").distinct()
-    windows = stored(windows.withColumn("id", F.xxhash64("window", "item_id")), "windows")
-    tokens = windows.select("id", F.posexplode("window").alias("ahead", "token"))
+    every = items.select(F.col("item_id").cast("string").alias("item"), F.explode(F.expr(
+        f"transform(sequence(1, greatest(1, size(item) - {size - 1})), i -> slice(item, i, {size}))")).alias("window"))
+    every = stored(every.withColumn("window_id", F.xxhash64("window")).distinct(), "item-windows")
+    windows = stored(every.select("window_id", "window").distinct(), "windows")
+    tokens = windows.select("window_id", F.posexplode("window").alias("ahead", "token"))
     used = stored(tokens.select("token").distinct(), "vocabulary")
     near = F.broadcast(used) if used.count() <= WINDOWS_AT_ONCE else used
     times = (texts.select(F.explode("words").alias("token")).join(near, "token")
              .groupBy("token").agg(F.count("*").alias("times")))
-    rarest = (tokens.join(times, "token", "left").groupBy("id")
+    rarest = (tokens.join(times, "token", "left").groupBy("window_id")
               .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "token", "ahead")).alias("r")))
     # A window with a word that no document has cannot occur.
-    return stored(windows.join(rarest.where("r.times > 0"), "id")
-                  .select("item_id", "window", "r.token", "r.ahead"), "rare-words")
+    return (stored(windows.join(rarest.where("r.times > 0"), "window_id")
+                   .select("window_id", "window", "r.token", "r.ahead"), "rare-words"),
+            every.groupBy("window_id").agg(F.collect_set("item").alias("items")))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
@@ -60,22 +64,22 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 13) ->
     """
     key = [F.coalesce("doc_id", F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("hash")]
     texts = docs.select(*key, _words(F.col("text")).alias("words"))
-    windows = _windows(benchmark, texts, size)
+    windows, items = _windows(benchmark, texts, size)
     blocks = -(-windows.count() // WINDOWS_AT_ONCE) or 1
-    block = F.pmod(F.xxhash64("token"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("window_id"), F.lit(blocks))
     begin = F.col("at") - F.col("ahead")
     placed = texts.select("id", "hash", "words", F.posexplode("words").alias("at", "token"))
     found = [placed.join(F.broadcast(windows.where(block == b)), "token")
              .where((begin >= 0) & (begin + F.size("window") <= F.size("words")))
              .where(F.slice("words", begin + 1, F.size("window")) == F.col("window"))
-             .select("id", "hash", "item_id", begin.alias("begin"), F.size("window").alias("length"))
+             .select("id", "hash", "window_id", begin.alias("begin"), F.size("window").alias("length"))
              for b in range(blocks)]
     hits = stored(reduce(DataFrame.union, found), "hits")
     places = (hits.select("id", "hash", "begin", "length").distinct()
               .select("id", "hash", F.explode(F.expr("sequence(begin, begin + length - 1)")).alias("at"))
               .distinct().groupBy("id", "hash").agg(F.count("*").alias("n_hit")))
-    items = (hits.select("id", "hash", F.col("item_id").cast("string").alias("item")).distinct()
-             .groupBy("id", "hash").agg(F.sort_array(F.collect_list("item")).alias("item_ids")))
+    items = (hits.select("id", "hash", "window_id").distinct().join(items, "window_id")
+             .groupBy("id", "hash").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids")))
     counted = docs.select("doc_id", *key, F.size(_words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (counted.join(places.join(items, ["id", "hash"]), ["id", "hash"], "left")
