@@ -11,6 +11,7 @@ character.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 from functools import cache, lru_cache
 
@@ -23,40 +24,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .tables import map_texts, stored
+from .tables import hash_share, map_texts, stored
 
 ORDER = 4
 # Numbers in one file of a model (about), and files that a Python worker keeps in
 # memory.  A larger model has more files; it never loses runs.
 FILE_VALUES, KEPT_FILES = 1 << 21, 16
-# Texts to calibrate rejection on, and the share of them to accept.
-CALIBRATION_ROWS, ACCEPTED_SHARE = 4_000, 0.995
+# Labelled texts that are held back to calibrate rejection: at most so many, and of each
+# language with enough texts this share.  Then the share of them to accept.
+CALIBRATION_ROWS, HELD_SHARE, LEAST_TEXTS, ACCEPTED_SHARE = 4_000, 0.05, 200, 0.995
 UNKNOWN = "und"
 _SPACE = 32
+_UNUSED, _UNUSED_MANY = 0xD800, 0x2100  # surrogates and private use
 
 
 @cache
-def _symbols() -> np.ndarray:
-    """Letters in lower case, and a space for anything else; 0 marks the gap between texts.
+def _symbols() -> tuple[np.ndarray, np.ndarray]:
+    """Letters in lower case, marks, and a space for anything else; 0 marks the gap between texts.
 
-    Letters beyond the basic plane share the symbol 1.
+    Letters beyond the basic plane share the symbols that no letter of it uses.
+    The second table tells which characters are marks, such as vowel signs.
     """
-    table = np.full(0x110000, _SPACE, np.uint64)
+    table, marks = np.full(0x110000, _SPACE, np.uint64), np.zeros(0x110000, bool)
     for i in range(len(table)):
-        if chr(i).isalpha():
-            table[i] = min(ord(chr(i).lower()[0]), 0xFFFF) if i < 1 << 16 else 1
+        char = chr(i)
+        if char.isalpha():
+            lower = ord(char.lower()[0])
+            table[i] = lower if lower < 1 << 16 else _UNUSED + lower % _UNUSED_MANY
+        elif unicodedata.category(char)[0] == "M":
+            table[i], marks[i] = i if i < 1 << 16 else _UNUSED + i % _UNUSED_MANY, True
     table[0] = 0
-    return table
+    return table, marks
 
 
 def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The last four symbols at each position of all texts, packed in 64 bits, and their rows.
 
-    Digits, marks, emoji and white space count as one space.
+    Marks belong to the letter before them.  Digits, emoji, white space and marks without a letter count as one space.
     """
     gap = "\0" * (ORDER - 1)
     joined = gap + gap.join((t or "").replace("\0", " ") for t in texts) + gap
-    symbols = _symbols()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
+    chars = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
+    table, marks = _symbols()
+    symbols, mark = table[chars], marks[chars]
+    bearer = symbols[np.maximum.accumulate(np.where(mark, 0, np.arange(len(chars))))]
+    symbols[mark & ((bearer == _SPACE) | (bearer == 0))] = _SPACE
     lengths = np.array([len(t or "") + ORDER - 1 for t in texts])
     rows = np.concatenate((np.zeros(ORDER - 1, np.int64), np.repeat(np.arange(len(texts)), lengths)))
     keep = np.ones(len(symbols), bool)
@@ -167,16 +179,17 @@ def _level(counts: DataFrame, order: int, shorter: DataFrame | None, model: Mode
 
     ``shorter`` has those of the order below.
     """
-    ones, twos = counts.agg(F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)).first()
-    discount = min(0.95, max(0.1, ones / max(1, ones + 2 * twos)))
+    ones, twos = F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)
+    share = F.least(F.greatest(ones / F.greatest(ones + 2 * twos, F.lit(1)), F.lit(0.1)), F.lit(0.95))
+    discounts = F.broadcast(stored(counts.groupBy("lang").agg(share.alias("discount")), "discounts"))  # a row each
     before = F.shiftrightunsigned("run", 16)
     counts = counts.withColumn("context", before)
     totals = stored(counts.groupBy("lang", "context")
-                    .agg(F.sum("times").alias("total"), F.count("*").alias("kinds")), "contexts")
-    weights = stored(_by_language(totals, "context", discount * F.col("kinds") / F.col("total"),
+                    .agg(F.sum("times").alias("total"), F.count("*").alias("kinds")).join(discounts, "lang"), "contexts")
+    weights = stored(_by_language(totals, "context", F.col("discount") * F.col("kinds") / F.col("total"),
                                   model.languages, 1.0), "weights")
     own = _by_language(counts.join(totals, ["lang", "context"]), "run",
-                       F.greatest(F.col("times") - discount, F.lit(0.0)) / F.col("total"), model.languages, 0.0)
+                       F.greatest(F.col("times") - F.col("discount"), F.lit(0.0)) / F.col("total"), model.languages, 0.0)
     runs = (own.select(F.col("key").alias("run"), F.col("values").alias("own"))
             .join(weights.select(F.col("key").alias("context"), F.col("values").alias("weight")),
                   F.col("context") == before))
@@ -194,8 +207,16 @@ def _level(counts: DataFrame, order: int, shorter: DataFrame | None, model: Mode
 
 
 def train(docs: DataFrame) -> Model:
-    """Learn the languages of ``docs`` (``doc_id, text, lang``); rows with a null are left out."""
+    """Learn the languages of ``docs`` (``doc_id, text, lang``); rows without text or lang are left out.
+
+    Some texts of languages that have enough are held back to calibrate rejection.  Others accept any text.
+    """
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    many = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    common = [x for x, n in many.items() if n >= LEAST_TEXTS]
+    share = min(HELD_SHARE, 0.95 * CALIBRATION_ROWS / max(1, sum(many.values())))
+    back = F.coalesce(F.col("lang").isin(common) & hash_share("doc_id", share), F.lit(False))
+    held, known = known.where(back), known.where(~back)
     counts = stored(map_texts(known, lambda: _counted, "lang string, run long, times long")
                     .groupBy("lang", "run").agg(F.sum("times").alias("times")), "character-runs")
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
@@ -211,8 +232,8 @@ def train(docs: DataFrame) -> Model:
     shorter = None
     for order, level in enumerate(reversed(levels), 1):
         shorter = _level(level, order, shorter, model)
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
-    scored = identify(sample, model).join(sample.select("doc_id", "lang"), "doc_id").toPandas()
+    held = stored(held.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS), "calibration")
+    scored = identify(held, model).join(held.select("doc_id", "lang"), "doc_id").toPandas()
     right = scored[scored["lang"] == scored["predicted"]].groupby("predicted")["entropy"]
     limit = right.quantile(ACCEPTED_SHARE).to_dict()
     model.limits = np.array([1.05 * limit.get(x, np.inf) for x in languages])

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import sample, stored
 
 # The parts are learned from at most this many vectors, chosen by a hash; every
 # vector is indexed.
@@ -182,8 +182,8 @@ def nearest(embeddings: DataFrame, queries: str, k: int = 20, recall: float = RE
               .select("vec_id", F.col("embedding").cast("array<double>").alias("vector")))
     common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     usable = usable.where(F.size("vector") == (common["n"] if common else 0)).dropDuplicates(["vec_id"])
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
-    x = np.stack(sample["vector"]) if len(sample) else np.zeros((0, 1))
+    some = sample(usable, "vec_id", SAMPLE_ROWS).toPandas()
+    x = np.stack(some["vector"]) if len(some) else np.zeros((0, 1))
     held, known = x[:len(x) // 8], x[len(x) // 8:]
     router = learn_router(known)
     probes = parts_to_search(router, known, held, k, recall)

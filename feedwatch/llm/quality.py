@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import map_texts
+from .tables import map_texts, sample
 from .words import words_of
 
 # Training reads at most this many labelled documents, chosen by a hash of the
@@ -129,8 +129,8 @@ def train(features: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
 
     Null labels are left out; without any, every document scores one half.  At most ``rows`` rows reach the driver.
     """
-    known = (features.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
+    some = sample(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id", rows)
+    known = (features.join(some, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
              .select("features", "quality").toPandas())
     x = np.array(known["features"].tolist(), np.float32).reshape(len(known), STATISTICS)
     return grow(x, known["quality"].to_numpy(np.float64))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +61,21 @@ def if_small(df: DataFrame, array: str | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS and (values or 0) <= BROADCAST_ELEMENTS else df
 
 
+def hash_share(key: str, share: float) -> Column:
+    """Whether a row belongs to about this share of all rows, decided by its ``key`` alone."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30))
+
+
+def sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """All rows, or of a larger table nearly ``most``, chosen by a hash of ``key``.
+
+    Tasks send on little more than the sample itself, and never more than ``most`` rows are returned.
+    """
+    rows = df.select(key).count()
+    some = df if rows <= most else df.where(hash_share(key, 0.95 * most / rows))
+    return some.orderBy(F.xxhash64(key), key).limit(most)
+
+
 def arrow_schema(columns: str | StructType) -> pa.Schema:
     """The Arrow schema of columns, such as ``doc_id long, text string``."""
     return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
