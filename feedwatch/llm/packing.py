@@ -32,6 +32,15 @@ RANKED_TOGETHER = 50_000
 _LOOSE_SPACE = re.compile(r"^ |\s | \s| $|\0")
 
 
+@cache
+def _tokenizer(path: str):
+    """The tokenizer of a file, read once in each worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class CachedTokenizer:
     """Token ids as little-endian unsigned 32-bit bytes, remembering words already seen.
 
@@ -42,10 +51,7 @@ class CachedTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = _tokenizer(path)
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -66,12 +72,6 @@ class CachedTokenizer:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
-@cache
-def _tokenizer(path: str) -> CachedTokenizer:
-    """One tokenizer for all tasks of a worker process, which share its words."""
-    return CachedTokenizer(path)
-
-
 def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id: int = 2) -> DataFrame:
     """``doc_id, piece, start, length, ids``: the token ids of every document in pieces.
 
@@ -82,7 +82,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def make():
-        tokenizer = _tokenizer(tokenizer_path)
+        tokenizer = CachedTokenizer(tokenizer_path)  # its words go when the task ends
 
         def apply(chunk: pa.RecordBatch) -> dict:
             rows: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids")}
