@@ -116,7 +116,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
             yield pa.RecordBatch.from_arrays(
                 [v.cast(f.type) if isinstance(v := out[f.name], pa.Array) else pa.array(v, f.type)
                  for f in fields], schema=fields)
-        del apply
+        apply = chunk = out = None
         pa.default_memory_pool().release_unused()  # the worker process lives on
 
     return df.mapInArrow(run, schema)
