@@ -6,6 +6,7 @@ import os
 import struct
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,6 +241,14 @@ def test_landed_trip_polls_decode_or_report(spark, data_root, folder):
     assert any(f.decode_error is not None for f in files)
 
 
+def test_polls_of_one_batch_are_decoded_one_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"poll": ["a", "b", "c"], "payload": [_feed(), b"\xff", _feed()]})
+    decode = gtfs_realtime._decoder(["poll"], None, gtfs_realtime.DECODED_FIELDS)
+    parts = [part.to_pylist() for part in decode(iter([batch]))]
+    assert [[row["poll"] for row in part] for part in parts] == [["a"], ["b"], ["c"]]
+    assert [part[0]["decode_error"] is None for part in parts] == [True, False, True]
+
+
 def test_landing_latency(spark):
     import datetime as dt
     from feedwatch.schemas import LISTING
