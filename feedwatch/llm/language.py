@@ -16,23 +16,24 @@ from dataclasses import dataclass
 from functools import cache, lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .tables import hash_share, map_texts, stored
+from .tables import map_texts, stored
 
 ORDER = 4
 # Numbers in one file of a model (about), and files that a Python worker keeps in
 # memory.  A larger model has more files; it never loses runs.
 FILE_VALUES, KEPT_FILES = 1 << 21, 16
-# Labelled texts that are held back to calibrate rejection: at most so many, and of each
-# language with enough texts this share.  Then the share of them to accept.
-CALIBRATION_ROWS, HELD_SHARE, LEAST_TEXTS, ACCEPTED_SHARE = 4_000, 0.05, 200, 0.995
+# Rejection is calibrated for languages with so many labelled texts, to accept this share of
+# them; their fits are counted in so many steps per nat.
+LEAST_TEXTS, ACCEPTED_SHARE, STEPS = 200, 0.995, 1_000
 UNKNOWN = "und"
 _SPACE = 32
 _UNUSED, _UNUSED_MANY = 0xD800, 0x2100  # surrogates and private use
@@ -153,7 +154,7 @@ class Model:
         total, many = np.zeros((len(texts), len(self.languages))), np.bincount(rows, minlength=len(texts))
         lettered = np.bincount(rows, (codes & np.uint64(0xFFFF)) != _SPACE, len(texts)) > 0
         if len(codes):
-            runs, which = np.unique(codes, return_inverse=True)
+            which, runs = pd.factorize(codes)
             bits, first = -np.log(self.chance(runs))[which], np.flatnonzero(np.diff(rows, prepend=-1))
             total[rows[first]] = np.add.reduceat(bits, first, axis=0, dtype=np.float64)
         return total / np.maximum(many, 1)[:, None], lettered
@@ -206,19 +207,8 @@ def _level(counts: DataFrame, order: int, shorter: DataFrame | None, model: Mode
     return chances
 
 
-def train(docs: DataFrame) -> Model:
-    """Learn the languages of ``docs`` (``doc_id, text, lang``); rows without text or lang are left out.
-
-    Some texts of languages that have enough are held back to calibrate rejection.  Others accept any text.
-    """
-    known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    many = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
-    common = [x for x, n in many.items() if n >= LEAST_TEXTS]
-    share = min(HELD_SHARE, 0.95 * CALIBRATION_ROWS / max(1, sum(many.values())))
-    back = F.coalesce(F.col("lang").isin(common) & hash_share("doc_id", share), F.lit(False))
-    held, known = known.where(back), known.where(~back)
-    counts = stored(map_texts(known, lambda: _counted, "lang string, run long, times long")
-                    .groupBy("lang", "run").agg(F.sum("times").alias("times")), "character-runs")
+def _fitted(counts: DataFrame) -> Model:
+    """The models of all languages in the stored ``lang, run, times``."""
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
     model = Model(languages, [], [], 1.0)
     if not languages:
@@ -232,11 +222,51 @@ def train(docs: DataFrame) -> Model:
     shorter = None
     for order, level in enumerate(reversed(levels), 1):
         shorter = _level(level, order, shorter, model)
-    held = stored(held.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS), "calibration")
-    scored = identify(held, model).join(held.select("doc_id", "lang"), "doc_id").toPandas()
-    right = scored[scored["lang"] == scored["predicted"]].groupby("predicted")["entropy"]
-    limit = right.quantile(ACCEPTED_SHARE).to_dict()
-    model.limits = np.array([1.05 * limit.get(x, np.inf) for x in languages])
+    return model
+
+
+def _limits(texts: DataFrame, halves: Model) -> dict[str, float]:
+    """The nats per character that nearly all ``texts`` of each language stay below.
+
+    Languages are named with the half of the texts before them, and every text is
+    judged by the models of the half that it is not in.
+    """
+    def judge(chunk: pa.RecordBatch) -> dict:
+        known = np.array(chunk.column("lang").to_pylist(), object)
+        entropy, _ = halves.entropies(chunk.column("text").to_pylist())
+        entropy[np.array([x[0] for x in known])[:, None] == np.array([x[0] for x in halves.languages])] = np.inf
+        best, least = entropy.argmin(1), entropy.min(1)
+        judged = np.isfinite(least)  # not if the other half has no texts
+        right = [halves.languages[b][1:] == x[1:] for b, x in zip(best, known)]
+        return {"lang": [x[1:] for x in known], "right": judged & right,
+                "step": np.ceil(STEPS * np.where(judged, least, 0)).astype(np.int64)}
+
+    steps = (map_texts(texts, lambda: judge, "lang string, right boolean, step long").where("right")
+             .groupBy("lang", "step").agg(F.count("*").alias("texts")))
+    whole = Window.partitionBy("lang")  # a row for each step
+    below = F.sum("texts").over(whole.orderBy("step")) >= ACCEPTED_SHARE * F.sum("texts").over(whole)
+    rows = steps.withColumn("below", below).where("below").groupBy("lang").agg(F.min("step")).collect()
+    return {lang: step / STEPS for lang, step in rows}
+
+
+def train(docs: DataFrame) -> Model:
+    """Learn the languages of ``docs`` (``text, lang``); rows without text or lang are left out.
+
+    The models count every text.  To calibrate rejection, each half of the texts is
+    also judged by models of the other half.  Languages with few texts accept any text.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("string")  # copies of a text are in the same half
+    known = (docs.where("text is not null and lang is not null")
+             .select("text", F.concat(half, "lang").alias("lang")))
+    of_halves = stored(map_texts(known, lambda: _counted, "lang string, run long, times long")
+                       .groupBy("lang", "run").agg(F.sum("times").alias("times")), "character-runs")
+    language = F.substring("lang", 2, 1 << 30)
+    model = _fitted(stored(of_halves.groupBy(language.alias("lang"), "run").agg(F.sum("times").alias("times")),
+                           "character-runs"))
+    many = known.groupBy(language.alias("lang")).count().where(F.col("count") >= LEAST_TEXTS)
+    if common := [r.lang for r in many.collect()]:
+        limit = _limits(known.where(language.isin(common)), _fitted(of_halves))
+        model.limits = np.array([1.05 * limit.get(x, np.inf) for x in model.languages])
     return model
 
 
