@@ -249,6 +249,15 @@ def test_polls_of_one_batch_are_decoded_one_at_a_time():
     assert [part[0]["decode_error"] is None for part in parts] == [True, False, True]
 
 
+def test_a_listing_is_written_in_parts_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 100)
+    rows = [(f"landing/{i}", 50, b"x" * 50, f"day {i % 2}") for i in range(60)]
+    listing = spark.createDataFrame(rows, "path string, length long, content binary, day string").coalesce(1)
+    landing.write_parts(listing, "day", f"{tmp_path}/parts")
+    assert all(len(list((tmp_path / "parts").glob(f"day=day*{i}/*.parquet"))) > 3 for i in range(2))
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/parts").collect())) == sorted(rows)
+
+
 def test_landing_latency(spark):
     import datetime as dt
     from feedwatch.schemas import LISTING
