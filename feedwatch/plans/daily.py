@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_wall_clock
 from ..schemas import RAIL_ENDPOINT, RAIL_SOURCE, TRIP_ENDPOINT, TRIP_SOURCE
+from ..session import new_run_dir
 from ..sources import landing
 from .ingest import IngestLayout, ingest_polls
 from .store import RUN_COLUMN, TableStore
@@ -31,11 +30,11 @@ def load_daily_polls(spark: SparkSession, listing: DataFrame, root: str) -> Data
     days = (landed.groupBy("load_date").agg(F.sum(F.xxhash64("raw_file_path").cast("decimal(38,0)")).alias("files"))
             .orderBy("load_date").collect())
     runs = {day.load_date: f"landed-{day.load_date}-{int(day.files) % 2**64:016x}" for day in days}
+    by_day = new_run_dir(spark, "landed-by-day")
+    landing.write_parts(listing.withColumn("load_date", F.to_date(utc_wall_clock(F.col("modified_at")))),
+                        "load_date", by_day)
     for day, run_id in runs.items():
-        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        own = listing.where((F.col("modified_at") >= F.lit(start))
-                            & (F.col("modified_at") < F.lit(start + dt.timedelta(days=1))))
-        ingest_polls(spark, own, root, run_id)
+        ingest_polls(spark, spark.read.schema(listing.schema).parquet(f"{by_day}/load_date={day}"), root, run_id)
     store = TableStore(spark, IngestLayout(root.rstrip("/")).tables)
     loads = spark.createDataFrame(list(runs.items()), f"load_date date, {RUN_COLUMN} string")
     return daily_report(store, landed.select("load_date", *FEED).distinct().join(F.broadcast(loads), "load_date"))
