@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import tracemalloc
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -249,6 +250,41 @@ def test_polls_of_one_batch_are_decoded_one_at_a_time():
     assert [part[0]["decode_error"] is None for part in parts] == [True, False, True]
 
 
+def _made_up_feed(trips: int) -> bytes:
+    feed = gtfs_realtime.feed_message_class()()
+    feed.header.gtfs_realtime_version = "2.0"
+    for i in range(trips):
+        entity = feed.entity.add(id=str(i))
+        if i % 5 == 4:
+            entity.vehicle.vehicle.id = f"bus {i}"
+            continue
+        entity.trip_update.trip.trip_id = f"trip {i}"
+        for stop in range(i % 4):
+            entity.trip_update.stop_time_update.add(stop_id=f"stop {stop}").arrival.delay = i
+    return feed.SerializeToString()
+
+
+def test_large_feeds_take_no_more_python_objects_than_small_ones():
+    def peak(trips):
+        data = _made_up_feed(trips)
+        tracemalloc.start()
+        gtfs_realtime.decode_feed(data)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+    peak(10)  # whatever the first call loads
+    assert peak(16_000) < 2 * peak(2_000)
+
+
+def test_entities_keep_their_places_across_blocks(monkeypatch):
+    whole = {k: v.to_pylist() for k, v in gtfs_realtime.decode_feed(_made_up_feed(23)).items()}
+    monkeypatch.setattr(gtfs_realtime, "ENTITIES_TOGETHER", 3)
+    assert {k: v.to_pylist() for k, v in gtfs_realtime.decode_feed(_made_up_feed(23)).items()} == whole
+    stops = [s for t in whole["trip_updates"][0] for s in t["stop_time_updates"]]
+    assert [s["ordinal"] for s in stops] == list(range(1, len(stops) + 1))
+    assert [v["entity_position"] for v in whole["vehicles"][0]] == [5, 10, 15, 20]
+
+
 def test_a_listing_is_written_in_parts_that_tasks_can_share(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "PART_BYTES", 100)
     rows = [(f"landing/{i}", 50, b"x" * 50, f"day {i % 2}") for i in range(60)]
