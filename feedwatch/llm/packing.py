@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,9 @@ RANKED_TOGETHER = 50_000
 
 
 # A space at either end or beside other white space; NUL marks the cuts.
-_LOOSE_SPACE = re.compile(r"^ |\s | \s| $|\0")
+_LOOSE_SPACE = re.compile(r" (?:\s|$|(?<=^ )|(?<=\s ))|\0")
+# So many new words are tokenised as one text.
+WORDS_TOGETHER = 1000
 
 
 @cache
@@ -41,6 +44,15 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@cache
+def _begins_word(path: str) -> np.ndarray:
+    """For each token id, whether the token begins with a space, which byte-level BPE writes as a G with a dot."""
+    vocabulary = _tokenizer(path).get_vocab()
+    begins = np.zeros(max(vocabulary.values()) + 1, bool)
+    begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+    return begins
+
+
 class CachedTokenizer:
     """Token ids as little-endian unsigned 32-bit bytes, remembering words already seen.
 
@@ -51,23 +63,39 @@ class CachedTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = _tokenizer(path)
+        self._tokenizer, self._begins = _tokenizer(path), _begins_word(path)
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words.
+
+        Words with their space in front are tokenised many at a time: where a
+        token begins with a space, the next word begins.
+        """
+        joined = [w for w in words if w.startswith(" ") and not w[-1].isspace()]
+        alone = list(words.difference(joined))
+        blocks = [joined[i:i + WORDS_TOGETHER] for i in range(0, len(joined), WORDS_TOGETHER)]
+        for block, ids in zip(blocks, self._encode(["".join(b) for b in blocks])):
+            starts = np.flatnonzero(self._begins[np.frombuffer(ids, "<u4")]) * 4
+            if len(starts) == len(block):
+                self._known.update(zip(block, (ids[a:b] for a, b in pairwise([*starts.tolist(), len(ids)]))))
+            else:  # a special token holds a space
+                alone += block
+        self._known.update(zip(alone, self._encode(alone)))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         split: list[list[str]] = []
         for text in texts:
             split.append([text] if _LOOSE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0"))
-        wanted = {w for words in split for w in words} - self._known.keys()
+        wanted = {w for words in split for w in words if w not in self._known}
         if len(self._known) + len(wanted) > CACHED_WORDS:
             self._known.clear()
             wanted = {w for words in split for w in words}
-        new = list(wanted)
-        self._known.update(zip(new, self._encode(new)))
+        self._learn(wanted)
         known = self._known
         return [b"".join([known[w] for w in words]) for words in split]
 
