@@ -2,9 +2,9 @@
 
 Documents with equal shingle sets count as one node.  Nodes that agree on
 min-hashes or shingles are compared with a central node of their kind, which ties large
-families of near copies together in linear work.  Copies edited too much to be
-similar to the centre can only be similar to each other if they share edits, so
-within a family only edits are searched.  The resulting groups form a
+families of near copies together in linear work.  Nodes of one family that are
+not near what most of it has can only be similar if they differ from that in the
+same shingles, so within a family only such changes are searched.  The resulting groups form a
 token-group matrix: each group's union of shingles.  A document can only be
 similar to a member of another group if enough of its own shingles lie in that
 group's union, so only such groups are opened and their members compared
@@ -30,7 +30,7 @@ FREQUENT_SHINGLES = 1 << 18
 # Prefixes are longer than needed for one shared shingle, so that one more has
 # to be shared for each so many shingles of a document.
 EXTRA_EVERY = 32
-# In families of fewer nodes, edits are not told apart: the general search has few pairs there.
+# In families of fewer nodes, changes are not told apart: the general search has few pairs there.
 LEAST_FAMILY = 20
 _NO_ID = -2**63  # stands for a missing doc_id in joins
 
@@ -125,12 +125,14 @@ def _linked(compared: DataFrame, percent: int) -> DataFrame:
     return compared.where(_enough(F.col("common"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
-def _families(compared: DataFrame, texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """``node, centre, size, inner, edits``: the nodes of each large family around one centre.
+def _families(compared: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
+    """``node, centre, size, changes, far``: the nodes of each large family around one centre.
 
     That is the central node that most others were compared with, so copies of one
-    text nearly always have the same.  ``inner`` counts the shingles that a node
-    shares with its centre, ``edits`` are its others.
+    text nearly always have the same.  The family's core is the set of shingles that more
+    than half of its nodes have, and ``changes`` are those that only one of node and core has.
+    Two nodes are similar exactly if the sum of their ``far`` is at most
+    2 * (100 + ``percent``) for each change they have in common.
     """
     every = compared.select("a", "b").union(compared.select(F.col("b").alias("a"), "b")).distinct()
     many = every.groupBy("b").agg(F.count("*").alias("many"))
@@ -138,34 +140,60 @@ def _families(compared: DataFrame, texts: DataFrame, nodes: DataFrame, n: int) -
                      .agg(F.max(F.struct("many", "b")).alias("best")).where(F.col("best.many") >= LEAST_FAMILY)
                      .select("node", F.col("best.b").alias("centre")), "families")
     with stored_meanwhile(_whole_sets(members.select("node"), texts, nodes, n), "sets") as sets:
-        core = (members.select(F.col("centre").alias("node")).distinct().join(sets, "node")
-                .select(F.col("node").alias("centre"), F.col("tokens").alias("core")))
-        edits = F.array_except("tokens", "core")
-        core = if_small(stored(core, "centres"), "core")
-        return stored(members.join(sets, "node").join(core, "centre").withColumn("edits", edits).select(
-            "node", "centre", F.size("tokens").alias("size"), (F.size("tokens") - F.size("edits")).alias("inner"),
-            "edits"), "edits")
-
-
-def _edits_decide(inner, others_inner, size, others_size, percent: int):
-    """Whether two nodes of one family can only be similar if they also share edits."""
-    return ~_enough(F.least(inner, others_inner), size, others_size, percent)
-
-
-def _pairs_by_edits(families: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one family and different groups that have enough edits in common."""
-    edits = (families.join(grouped, "node", "left")
-             .select("centre", "node", "inner", "size", F.coalesce("root", "node").alias("own"),
-                     F.explode("edits").alias("token")))
-    across = (edits.groupBy("centre", "token").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-              .where("low <> high").select("centre", "token"))
-    edits = stored(edits.join(across, ["centre", "token"]), "shared-edits")
-    others = edits.select("centre", "token", *(F.col(c).alias(f"other_{c}") for c in ("node", "inner", "size", "own")))
-    most = F.least("inner", "other_inner") + F.col("hits")
-    return (edits.join(others, ["centre", "token"]).where("node < other_node and own <> other_own")
-            .groupBy("node", "other_node", "inner", "other_inner", "size", "other_size").agg(F.count("*").alias("hits"))
-            .where(_enough(most, F.col("size"), F.col("other_size"), percent))
-            .select(F.col("node").alias("a"), F.col("other_node").alias("b")))
+        whole = members.join(sets, "node")
+        core = (whole.select("centre", F.explode("tokens").alias("token"))
+                .groupBy("centre", "token").agg(F.count("*").alias("many"))
+                .join(members.groupBy("centre").agg(F.count("*").alias("all")), "centre").where("2 * many > all")
+                .groupBy("centre").agg(F.collect_list("token").alias("core")))
+        core = if_small(stored(core, "cores"), "core")
+        changes = F.when(F.col("core").isNull(), F.col("tokens")).otherwise(
+            F.concat(F.array_except("tokens", "core"), F.array_except("core", "tokens")))
+        far = (100 + percent) * F.size("changes").cast("long") - (100 - percent) * F.col("size")
+        return stored(whole.join(core, "centre", "left")
+                      .select("node", "centre", F.size("tokens").alias("size"), changes.alias("changes"))
+                      .withColumn("far", far), "changes")
+
+
+def _nearest(families: DataFrame) -> DataFrame:
+    """``centre, nearest, nearest_node``: the node of each family that is nearest to its core, and how ``far`` it is."""
+    least = families.groupBy("centre").agg(F.min(F.struct("far", "node")).alias("least"))
+    return if_small(stored(least.select("centre", F.col("least.far").alias("nearest"),
+                                        F.col("least.node").alias("nearest_node")), "nearest"))
+
+
+def _links_to_nearest(families: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Links between each family's nearest node and those similar to it whatever their changes are."""
+    return (families.join(nearest, "centre").where("far + nearest <= 0 and node <> nearest_node")
+            .select(F.col("node").alias("a"), F.col("nearest_node").alias("b")))
+
+
+def _pairs_by_changes(families: DataFrame, nearest: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one family and different groups that may have enough changes in common.
+
+    A node's changes are in order, those of the fewest nodes first, and ``left`` counts them from each one on.
+    The first that similar nodes share has enough left in both, so the frequent ones at the end are not searched.
+    Nodes linked to the nearest one are in its group and only looked for by others.
+    """
+    each = 2 * (100 + percent)
+    rows = (families.join(nearest, "centre").join(grouped, "node", "left")
+            .select("centre", "nearest", "node", "far", F.coalesce("root", "node").alias("own"),
+                    (percent * F.size("changes") - (100 - percent) * F.col("size")).alias("beyond"),
+                    F.explode("changes").alias("token")))
+    across = (rows.groupBy("centre", "token")
+              .agg(F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("many"))
+              .where("low <> high").select("centre", "token", "many"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("many"), "token"))
+    rows = stored(rows.join(across, ["centre", "token"]).withColumn("left", place)
+                  .where(F.col("beyond") <= percent * F.col("left")).drop("many", "beyond"), "shared-changes")
+    outer = rows.where("far + nearest > 0").where(F.col("far") + F.col("nearest") <= each * F.col("left"))
+    others = (rows.where(F.col("far") + F.abs("nearest") <= each * F.col("left"))
+              .select("centre", "token", *(F.col(c).alias(f"other_{c}") for c in ("node", "far", "own", "left"))))
+    left, apart = F.least("left", "other_left"), F.col("far") + F.col("other_far")
+    return (outer.join(others, ["centre", "token"])
+            .where("own <> other_own and (node < other_node or other_far + nearest <= 0)").where(apart <= each * left)
+            .groupBy("node", "other_node", apart.alias("apart"))
+            .agg((F.count("*") - 1 + F.min(left)).alias("most")).where(F.col("apart") <= each * F.col("most"))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")))
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -225,7 +253,7 @@ def _shared_prefixes(texts: DataFrame, grouped: DataFrame, n: int, percent: int)
 def _pairs_across(rows: DataFrame, grouped: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of different groups that the token-group matrix does not rule out.
 
-    Pairs of one family that only their edits can make similar are left to ``_pairs_by_edits``.
+    Pairs of one family are left to ``_pairs_by_changes``.
 
     Similar nodes share the first ``least`` of their common shingles within their
     prefixes.  Whatever comes before these in a node and is in no other group's
@@ -241,24 +269,23 @@ def _pairs_across(rows: DataFrame, grouped: DataFrame, families: DataFrame, perc
     rows = stored(rows.join(_tokens_across(rows), "token").withColumn("place", place)
                   .withColumn("most", F.max(rest).over(Window.partitionBy("node"))).drop("place")
                   .where(100 * F.col("most") >= percent * F.col("size"))
-                  .join(families.select("node", "centre", "inner"), "node", "left"), "matrix")
+                  .join(families.select("node", "centre"), "node", "left"), "matrix")
 
     def possible(prefix):
-        most, size, centre, inner = (F.col(f"{prefix}_{c}") for c in ("most", "size", "centre", "inner"))
-        elsewhere = (F.col("centre") == centre) & _edits_decide(F.col("inner"), inner, F.col("size"), size, percent)
+        most, size, centre = (F.col(f"{prefix}_{c}") for c in ("most", "size", "centre"))
         return ((size <= F.col("size")) & _enough(F.least("most", most), F.col("size"), size, percent)
-                & ~F.coalesce(elsewhere, F.lit(False)))
+                & ~F.coalesce(F.col("centre") == centre, F.lit(False)))
 
     early = rows.where("early")
     matrix = early.groupBy("token", F.col("own").alias("group"), F.col("centre").alias("groups_centre")).agg(
-        F.max("most").alias("groups_most"), F.min("size").alias("groups_size"), F.max("inner").alias("groups_inner"))
+        F.max("most").alias("groups_most"), F.min("size").alias("groups_size"))
     opened = (rows.join(matrix, "token").where("own <> group").where(possible("groups"))
-              .groupBy("node", "size", "most", "least", "centre", "inner", "group")
+              .groupBy("node", "size", "most", "least", "centre", "group")
               .agg(F.collect_set(F.struct("token", "at")).alias("tokens"))
               .where(F.size("tokens") >= F.col("least")))
     opened = stored(opened, "opened").select("*", F.inline("tokens")).drop("tokens")
     members = early.select("token", F.col("own").alias("group"), F.col("node").alias("member"),
-                          *(F.col(c).alias(f"members_{c}") for c in ("size", "most", "centre", "inner", "at")))
+                          *(F.col(c).alias(f"members_{c}") for c in ("size", "most", "centre", "at")))
     # After the last shared shingle of the prefixes, all that is left may be common.
     bound = F.col("hits") + F.least(F.expr("size - last - 1"), F.expr("members_size - members_last - 1"))
     return (opened.join(members, ["token", "group"])
@@ -294,9 +321,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     rows = _shared_prefixes(texts, stored(components(_linked(first, percent)), "groups"), n, percent)
     keys = rows.select("node", F.col("length").alias("keys"), F.col("token").alias("key"), "least")
     central = first.union(_compared(_central_pairs(keys), texts, nodes, n)).distinct()
-    near, families = _linked(central, percent), _families(central, texts, nodes, n)
+    families = _families(central, texts, nodes, n, percent)
+    nearest = _nearest(families)
+    near = _linked(central, percent).union(_links_to_nearest(families, nearest))
     groups = stored(components(near), "groups")
-    pairs = _pairs_across(rows, groups, families, percent).union(_pairs_by_edits(families, groups, percent)).distinct()
+    pairs = (_pairs_across(rows, groups, families, percent)
+             .union(_pairs_by_changes(families, nearest, groups, percent)).distinct())
     rest = _linked(_compared(pairs, texts, nodes, n), percent)
     final = stored(components(near.union(rest)), "components")
     named = (nodes.join(final, "node", "left")
